@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space removed around names: ASCII white space, next line, no-break
+# space and the other Unicode space and line separators.
+WHITESPACE = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0                　"
+
 
 def strip(value: Column) -> Column:
-    """Remove leading and trailing white space (Unicode aware)."""
-    return F.regexp_replace(value, r"(?U)^\s+|\s+$", "")
+    """Remove leading and trailing white space."""
+    return F.btrim(value, F.lit(WHITESPACE))
 
 
 def source_name(value: Column) -> Column:

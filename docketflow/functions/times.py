@@ -21,25 +21,22 @@ def parse_event_time(text: Column) -> Column:
     """Timestamp for accepted time text, microsecond precision; null otherwise.
 
     Fractions beyond microseconds are cut off.  Impossible dates and times
-    (30 February, 25:00, second 60) give null.
+    (30 February, 25:00, second 60) give null.  Once the text matches the
+    pattern, date and clock fields sit at fixed positions.
     """
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, EVENT_TIME_PATTERN, i)
-
-    fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
-    zone = F.when(part(8).isin("", "Z"), F.lit("UTC")).otherwise(part(8))
-    built = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-        zone,
-    )
-    accepted = text.rlike(EVENT_TIME_PATTERN) & (part(6).cast("int") < 60)
+    def digits(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).try_cast("int")
+
+    fraction = F.rpad(F.substring(F.regexp_extract(text, r"\.(\d+)", 1), 1, 6), 6, "0")
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), fraction).try_cast("decimal(8,6)")
+    offset = F.substring(text, -6, 6)
+    zone = F.when(
+        (F.length(text) >= 25) & F.substring(text, -6, 1).isin("+", "-"),
+        offset,
+    ).otherwise(F.lit("UTC"))
+    built = F.try_make_timestamp(digits(1, 4), digits(6, 2), digits(9, 2), digits(12, 2), digits(15, 2), seconds, zone)
+    accepted = text.rlike(EVENT_TIME_PATTERN) & (digits(18, 2) < 60)
     return F.when(accepted, built)
 
 

@@ -25,6 +25,7 @@ from docketflow import schema as S
 from docketflow.functions import payload as P
 from docketflow.functions.text import source_name
 from docketflow.functions.times import epoch_micros, parse_event_time, truncate_to_second
+from docketflow.operators.observe import observed
 
 
 @dataclass(frozen=True, eq=False)
@@ -96,12 +97,14 @@ def map_payload_columns(
         mappings,
         lambda m: _all([P.nonempty_string(v, p) for p in m.key_paths.values()]),
     )
-    staged = parsed.select(
+    # Separate projections keep each parsed value computed once per row.
+    texts = parsed.select(*carried, src, v, time_text.alias("_time_text"), keys_ok.alias("_keys_ok"))
+    staged = texts.select(
         *carried,
         src,
         v,
-        parse_event_time(time_text).alias("_time"),
-        keys_ok.alias("_keys_ok"),
+        parse_event_time(F.col("_time_text")).alias("_time"),
+        "_keys_ok",
     )
     t = F.col("_time")
     reason = (
@@ -145,11 +148,12 @@ def map_payload_columns(
         ),
         "version": _per_source(src, mappings, version_of),
     }
-    return staged.select(
+    mapped = staged.select(
         *carried,
         *[columns[c].cast(S.EVENTS_SCHEMA[c].dataType).alias(c) for c in S.EVENT_COLUMNS],
         reason.alias("reason"),
     )
+    return observed(mapped, "payload-mapping", F.count(F.col("reason")).alias("failures"))
 
 
 def _all(conditions: Sequence[Column]) -> Column:

@@ -119,9 +119,8 @@ def repeat_reminders(
 ) -> DataFrame:
     """Due reminders restricted to cases carrying the repeat signal."""
     signals = repeat_signals(events)
-    return due_reminders(events, ledger, intervals, as_of).join(
-        signals, ["case_id", "client_id", "attorney_email"], "left_semi"
-    )
+    due = due_reminders(events, ledger, intervals, as_of)
+    return due.join(signals, ["case_id", "client_id", "attorney_email"], "left_semi").select(*S.MESSAGE_COLUMNS)
 
 
 def superseded_reminders(ledger: DataFrame, events: DataFrame) -> DataFrame:

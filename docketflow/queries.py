@@ -15,18 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from docketflow import schema as S
 from docketflow.operators import marks as M
 from docketflow.operators import normalize as N
+from docketflow.operators import records as REC
 from docketflow.operators import reminders as R
+from docketflow.operators import reports as RP
 from docketflow.operators import state as ST
+from docketflow.operators import timeline as TL
 from docketflow.operators import wrap as W
-from docketflow.session import use_utc
+from docketflow.session import configure_session
 from docketflow.sources.tables import Tables
 
 # The moment the packaged reminder queries are evaluated at.
 AS_OF = datetime(2025, 8, 24, tzinfo=timezone.utc)
+# "Now" for the future-dated record check.
+PRESENT = datetime(2025, 9, 1, tzinfo=timezone.utc)
+# The period the packaged schedule replay covers.
+REPLAY_START = datetime(2025, 8, 1, tzinfo=timezone.utc)
+REPLAY_END = datetime(2025, 8, 24, tzinfo=timezone.utc)
 
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
-    use_utc(spark)
+    configure_session(spark)
     return Tables(spark, folder)
 
 
@@ -321,3 +329,154 @@ def dedup_versions(spark: SparkSession, folder: str) -> DataFrame:
 
     t = _tables(spark, folder)
     return write_snapshot(ST.dedup_versions(t.case_events), new_work_dir(spark, "versions"), S.STORAGE_KEY)
+
+
+# --- reports ------------------------------------------------------------------
+
+
+def daily_event_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical activity per UTC day, source and type."""
+    return RP.daily_event_counts(_tables(spark, folder).case_events)
+
+
+def dead_letter_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine per failure reason and day."""
+    return RP.dead_letter_summary(_tables(spark, folder).failed_payloads)
+
+
+def mark_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the canonical history trails the landing table, per source."""
+    t = _tables(spark, folder)
+    return RP.mark_lag(t.landing_events, t.case_events)
+
+
+def ingest_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed rows per source, day and mapping outcome."""
+    return RP.ingest_quality_report(_tables(spark, folder).landing_events)
+
+
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields each source sends in its payloads, and how often."""
+    return RP.payload_field_profile(_tables(spark, folder).landing_events)
+
+
+def unlanded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents behind the landing mark that never landed."""
+    t = _tables(spark, folder)
+    return RP.unlanded_documents(t.case_documents, t.landing_events)
+
+
+def future_dated_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Source records dated after the present."""
+    t = _tables(spark, folder)
+    return RP.future_dated_records(t.case_documents, t.crm_records, PRESENT)
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream records delivered in more than one batch."""
+    return RP.duplicate_deliveries(REC.stream_records(_tables(spark, folder).stream_batches))
+
+
+def failed_sends_pending(spark: SparkSession, folder: str) -> DataFrame:
+    """Reminder keys whose every send failed and that are not in the ledger."""
+    t = _tables(spark, folder)
+    return RP.failed_sends_pending(t.send_attempts, t.reminder_ledger)
+
+
+def send_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily delivery report of the mail sender."""
+    return RP.send_outcomes(_tables(spark, folder).send_attempts)
+
+
+def reminder_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate minutes from event to first delivered reminder, per type."""
+    return RP.reminder_latency_quantiles(_tables(spark, folder).send_attempts)
+
+
+def weekly_active_cases_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct active cases per attorney and week."""
+    return RP.weekly_active_cases_approx(_tables(spark, folder).case_events)
+
+
+def attorney_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attorney: open keys, cases, reminders due now, oldest quiet key."""
+    t = _tables(spark, folder)
+    return RP.attorney_workload(t.case_events, t.reminder_ledger, t.reminder_intervals, AS_OF)
+
+
+def reassigned_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases handled under more than one attorney e-mail."""
+    return RP.reassigned_cases(_tables(spark, folder).case_events)
+
+
+def attorney_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """CRM attorney ids with current e-mail, record count and last activity."""
+    return RP.attorney_directory(_tables(spark, folder).crm_records)
+
+
+def case_activity_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each case's activity times with the quiet gap before each."""
+    return TL.case_activity_gaps(_tables(spark, folder).case_events)
+
+
+def reminder_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The five-minute reminder schedule replayed over August 2025."""
+    t = _tables(spark, folder)
+    return TL.reminder_replay(t.case_events, t.reminder_ledger, t.reminder_intervals, REPLAY_START, REPLAY_END)
+
+
+# --- stream records -------------------------------------------------------------
+
+
+def stream_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per delivered stream record."""
+    return REC.stream_records(_tables(spark, folder).stream_batches).drop("received_at")
+
+
+def decode_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded payload or failure reason of every stream record."""
+    return REC.decode_records(REC.stream_records(_tables(spark, folder).stream_batches))
+
+
+def land_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing rows of decodable stream records with a valid time."""
+    return REC.land_payloads(REC.stream_records(_tables(spark, folder).stream_batches))
+
+
+def _run_stream(spark: SparkSession, folder: str, job: str):
+    from docketflow.session import new_work_dir
+    from docketflow.sinks.warehouse import Warehouse
+    from docketflow.streaming.ingest import run_stream_ingest
+
+    configure_session(spark)
+    root = new_work_dir(spark, job)
+    wh = Warehouse(spark, f"{root}/tables")
+    run_stream_ingest(spark, folder, wh, f"{root}/checkpoint", pattern="stream_batches.parquet")
+    return wh
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the deliveries through landing and mapping; returns the
+    canonical rows the stream wrote."""
+    from docketflow.sinks.warehouse import EVENTS
+
+    return _run_stream(spark, folder, "stream-ingest").read(EVENTS).select(*S.EVENT_COLUMNS)
+
+
+def stream_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the deliveries; returns every failed record with its reason."""
+    from docketflow.sinks.warehouse import DEAD_LETTERS
+
+    letters = _run_stream(spark, folder, "stream-failures").read(DEAD_LETTERS)
+    return letters.select("batch_id", "position", "payload", "reason")
+
+
+def upsert_latest_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the canonical history into a latest-state table; returns it."""
+    from docketflow.session import new_work_dir
+    from docketflow.streaming.latest import read_latest_state_table, run_latest_state_upsert
+
+    configure_session(spark)
+    root = new_work_dir(spark, "latest-state")
+    run_latest_state_upsert(spark, folder, f"{root}/table", f"{root}/checkpoint", pattern="case_events.parquet")
+    return read_latest_state_table(spark, f"{root}/table")

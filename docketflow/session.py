@@ -18,9 +18,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Make UTC the session time zone; returns the session."""
+def configure_session(spark: SparkSession) -> SparkSession:
+    """Apply the session settings the jobs rely on; returns the session.
+
+    UTC is the session time zone.  Case mapping uses the JVM's rules rather
+    than ICU: the results for source names are the same, and it avoids
+    loading ICU's break-iterator data on the first non-ASCII string.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.icu.caseMappings.enabled", "false")
     return spark
 
 
@@ -35,6 +41,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "docke
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.icu.caseMappings.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
