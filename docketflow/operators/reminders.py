@@ -130,3 +130,53 @@ def superseded_reminders(ledger: DataFrame, events: DataFrame) -> DataFrame:
     return sent.join(latest, S.BUSINESS_KEY).where(F.col("latest_at") > F.col("reminded_at")).select(
         *S.BUSINESS_KEY, "reminded_at", "latest_at"
     )
+
+
+def purchase_suppressions(events: DataFrame, purchase_types: tuple[str, ...] = ("payment",)) -> DataFrame:
+    """Business keys whose client made a purchase after the key's latest event.
+
+    Reminders for these keys are suppressed.  Purchases are events of a
+    purchase type; they are reduced to the latest purchase per client before
+    the join, so the join carries one row per client.
+    """
+    purchases = (
+        events.where(F.col("type").isin(list(purchase_types)))
+        .groupBy("client_id")
+        .agg(F.max("event_timestamp").alias("last_purchase_at"))
+    )
+    latest = latest_state(events).select(*S.BUSINESS_KEY, "event_timestamp")
+    return latest.join(purchases, "client_id").where(F.col("last_purchase_at") > F.col("event_timestamp")).select(
+        *S.BUSINESS_KEY, "event_timestamp", "last_purchase_at"
+    )
+
+
+def suppress_purchases(messages: DataFrame, events: DataFrame, purchase_types: tuple[str, ...] = ("payment",)) -> DataFrame:
+    """Reminder messages without those of clients who purchased since."""
+    return messages.join(purchase_suppressions(events, purchase_types), S.BUSINESS_KEY, "left_anti")
+
+
+def recurring_reminders(
+    events: DataFrame,
+    ledger: DataFrame,
+    intervals: DataFrame,
+    as_of: datetime,
+    sent_occurrences: DataFrame | None = None,
+) -> DataFrame:
+    """Reminders that repeat each time another full delay passes quietly.
+
+    ``occurrence`` = quiet time div delay (1 for the first reminder).  A
+    reminder key plus occurrence is sent once: ``sent_occurrences`` holds
+    the sent (reminder key, occurrence) pairs; a plain ledger row counts as
+    occurrence 1.
+    """
+    due = due_candidates(events, intervals, as_of).withColumn(
+        "occurrence",
+        (F.col("age_seconds") / (F.col("interval_minutes").cast("long") * 60)).cast("long"),
+    )
+    sent = ledger.select(*S.REMINDER_KEY).withColumn("occurrence", F.lit(1).cast("long"))
+    if sent_occurrences is not None:
+        sent = sent.unionByName(sent_occurrences.select(*S.REMINDER_KEY, F.col("occurrence").cast("long")))
+    open_ = due.join(sent, [*S.REMINDER_KEY, "occurrence"], "left_anti")
+    return build_messages(open_).join(
+        open_.select(*S.REMINDER_KEY, "occurrence"), S.REMINDER_KEY
+    ).select(*S.REMINDER_KEY, "occurrence", "sender", "recipient", "subject", "body")

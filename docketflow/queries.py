@@ -480,3 +480,46 @@ def upsert_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "latest-state")
     run_latest_state_upsert(spark, folder, f"{root}/table", f"{root}/checkpoint", pattern="case_events.parquet")
     return read_latest_state_table(spark, f"{root}/table")
+
+
+# --- follow-up policies and privacy ---------------------------------------------------
+
+
+def purchase_suppression(spark: SparkSession, folder: str) -> DataFrame:
+    """Business keys whose client purchased after the key's latest event;
+    their reminders are suppressed."""
+    return R.purchase_suppressions(_tables(spark, folder).case_events)
+
+
+def recurring_reminders(spark: SparkSession, folder: str) -> DataFrame:
+    """Reminders due again each time another full delay passes without activity."""
+    t = _tables(spark, folder)
+    return R.recurring_reminders(t.case_events, t.reminder_ledger, t.reminder_intervals, AS_OF)
+
+
+def mask_personal_data(spark: SparkSession, folder: str, key: str = "docketflow-masking") -> DataFrame:
+    """Canonical events with e-mails pseudonymised and notes redacted."""
+    from docketflow.operators.privacy import mask_events
+
+    return mask_events(_tables(spark, folder).case_events, key)
+
+
+def hybrid_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed the sources by batch pull and by stream into one history; returns
+    the distinct canonical rows this run added."""
+    from docketflow.plans.hybrid import hybrid_ingest as run
+    from docketflow.sinks.warehouse import EVENTS, Warehouse
+
+    t = _tables(spark, folder)
+    wh = _warehouse(spark, folder, "hybrid", source_event="landing_events", attorney_events="case_events")
+    staging = Warehouse(spark, f"{wh.root}/stream-staging")
+    batch_load, stream_load = run(
+        wh,
+        staging,
+        t.case_documents,
+        t.crm_records,
+        folder,
+        f"{wh.root}/stream-checkpoint",
+        pattern="stream_batches.parquet",
+    )
+    return wh.read_load(EVENTS, batch_load).unionByName(wh.read_load(EVENTS, stream_load))

@@ -86,12 +86,16 @@ class Warehouse:
             ensure_dir(self.spark, self.path(t))
         return self
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of a table: base segments and every load."""
+    def read(self, table: str, skip_loads: str | None = None) -> DataFrame:
+        """All rows of a table: base segments and every load, except loads
+        whose id starts with ``skip_loads`` (pruned by folder, not scanned)."""
         schema = SCHEMAS[table]
         parts = [conform(self.spark.read.parquet(p), schema) for p in self.base.get(table, ())]
         if path_exists(self.spark, self.path(table)):
-            parts.append(conform(self.spark.read.schema(schema).parquet(self.path(table)), schema))
+            loads = self.spark.read.parquet(self.path(table))
+            if skip_loads:
+                loads = loads.where(~F.col("load_id").startswith(skip_loads))
+            parts.append(conform(loads, schema))
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
