@@ -19,7 +19,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from docketflow import schema as S
 from docketflow.session import ensure_dir, path_exists
@@ -92,7 +92,8 @@ class Warehouse:
         schema = SCHEMAS[table]
         parts = [conform(self.spark.read.parquet(p), schema) for p in self.base.get(table, ())]
         if path_exists(self.spark, self.path(table)):
-            loads = self.spark.read.parquet(self.path(table))
+            with_load = StructType([*schema.fields, StructField("load_id", StringType())])
+            loads = self.spark.read.schema(with_load).parquet(self.path(table))
             if skip_loads:
                 loads = loads.where(~F.col("load_id").startswith(skip_loads))
             parts.append(conform(loads, schema))
