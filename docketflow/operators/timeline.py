@@ -2,10 +2,10 @@
 
 A window partitioned by a key sends every row of that key to one task, and
 one case may hold a large share of all events.  ``neighbour_times`` instead
-range-partitions the distinct (key, time) points, so a hot key is spread
-over many tasks, computes previous/next times inside each range, and fixes
-the first and last point of every range from a small per-range summary
-(one row per range and key).
+cuts each key's distinct (key, time) points into fixed time slices, so a hot
+key is spread over many tasks, computes previous/next times inside each
+slice, and fixes the first and last point of every slice from a small
+summary (one row per key and slice).
 """
 
 from __future__ import annotations
@@ -21,28 +21,38 @@ from docketflow.functions.times import micros_of
 from docketflow.operators.reminders import attach_intervals
 
 
-def neighbour_times(points: DataFrame, keys: Sequence[str], ts: str, partitions: int | None = None) -> DataFrame:
+def neighbour_times(points: DataFrame, keys: Sequence[str], ts: str, slice_seconds: int = 3600) -> DataFrame:
     """Add ``prev_time`` and ``next_time`` to distinct (keys, ts) points.
 
     ``points`` must hold each (keys, ts) once and no null ``ts``; other
-    columns are carried along.
+    columns are carried along.  Points are cut into fixed time slices of
+    ``slice_seconds`` per key; the slice is a pure function of the time, so
+    every evaluation (and every retried task) cuts the same way.
     """
     keys = list(keys)
-    n = partitions or int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = points.repartitionByRange(n, *keys, ts).withColumn("_range", F.spark_partition_id())
-    inner = Window.partitionBy("_range", *keys).orderBy(ts)
-    local = ranged.withColumn("_prev", F.lag(ts).over(inner)).withColumn("_next", F.lead(ts).over(inner))
-    edges = ranged.groupBy("_range", *keys).agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-    across = Window.partitionBy(*keys).orderBy("_range")
-    edges = edges.select(
-        "_range",
-        *keys,
-        F.lag("_hi").over(across).alias("_prev_hi"),
-        F.lead("_lo").over(across).alias("_next_lo"),
+    width = F.lit(int(slice_seconds) * 1_000_000)
+    micros = F.unix_micros(ts)
+    sliced = points.withColumn("_slice", ((micros - F.pmod(micros, width)) / width).cast("long"))
+    inner = Window.partitionBy(*keys, "_slice").orderBy(ts)
+    local = sliced.withColumn("_prev", F.lag(ts).over(inner)).withColumn("_next", F.lead(ts).over(inner))
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    edges = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
+        .select(
+            *[F.col(k).alias(f"_e_{k}") for k in keys],
+            F.col("_slice").alias("_e_slice"),
+            F.lag("_hi").over(across).alias("_prev_hi"),
+            F.lead("_lo").over(across).alias("_next_lo"),
+        )
     )
-    carried = [c for c in points.columns]
-    return local.join(edges, ["_range", *keys]).select(
-        *carried,
+    # Keys compare null-safely: a null key part is a key of its own.
+    same = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys] + [F.col("_slice") == F.col("_e_slice")]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    return local.join(edges, cond).select(
+        *points.columns,
         F.coalesce(F.col("_prev"), F.col("_prev_hi")).alias("prev_time"),
         F.coalesce(F.col("_next"), F.col("_next_lo")).alias("next_time"),
     )

@@ -25,7 +25,7 @@ def test_neighbour_times_match_a_sorted_scan_with_a_hot_key(spark):
     pdf = pd.DataFrame(sorted(points), columns=["key", "t"])
     df = spark.createDataFrame(pdf).select("key", F.timestamp_seconds("t").alias("ts"))
     got = (
-        neighbour_times(df, ["key"], "ts", partitions=16)
+        neighbour_times(df, ["key"], "ts", slice_seconds=86_400)
         .select("key", F.unix_seconds("ts").alias("t"), F.unix_seconds("prev_time").alias("p"),
                 F.unix_seconds("next_time").alias("n"))
         .toPandas()
