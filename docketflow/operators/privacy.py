@@ -1,9 +1,15 @@
 """Protection of personal data in landed and canonical events.
 
 E-mail addresses become stable pseudonyms (a keyed SHA-256 of the exact
-text), so distinct addresses stay distinct and joins on them still work,
-while the address itself is gone.  Free-text notes have e-mail addresses
-and phone-like numbers redacted.  Raw payload text gets the same treatment.
+text), so distinct addresses stay distinct and joins and groupings on them
+still work, while the address itself is gone.  The attorney e-mail field is
+replaced whole; inside free-text notes every e-mail address is replaced by
+its pseudonym and phone-like numbers by ``[phone]``.
+
+Landed payloads get the same treatment in place: only the value of the
+``attorney_email`` field and the values of the note fields change, so the
+payload still maps, and mapping a masked payload gives the masked canonical
+row.  Case ids, times and other fields are left as they are.
 """
 
 from __future__ import annotations
@@ -18,6 +24,14 @@ from docketflow import schema as S
 EMAIL_PATTERN = r"[A-Za-z0-9._%+'-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 PHONE_PATTERN = r"\+?\d[\d ().-]{5,}\d"
 
+# A JSON string value (escapes allowed) and the payload fields that hold
+# the attorney's address and free-text notes.  The string pattern repeats
+# once per escape, not per character, so long values do not exhaust the
+# regex engine's stack.
+JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+EMAIL_FIELD = r'"attorney_email"\s*:\s*' + JSON_STRING
+NOTE_FIELD = r'"(?:case_last_action|Case_last_action)"\s*:\s*' + JSON_STRING
+
 
 def pseudonym(email: Column, key: str) -> Column:
     """Stable stand-in address for an e-mail; null stays null."""
@@ -25,18 +39,21 @@ def pseudonym(email: Column, key: str) -> Column:
     return F.when(email.isNotNull(), F.concat(F.lit("person-"), F.substring(digest, 1, 20), F.lit("@masked.invalid")))
 
 
-def redact(text: Column) -> Column:
-    """Text with e-mail addresses and phone numbers replaced."""
-    return F.regexp_replace(F.regexp_replace(text, EMAIL_PATTERN, "[email]"), PHONE_PATTERN, "[phone]")
+def mask_text(text: Column, key: str) -> Column:
+    """Free text with each e-mail address replaced by its pseudonym and
+    phone numbers by ``[phone]``."""
+    addresses = F.array_distinct(F.regexp_extract_all(text, F.lit(EMAIL_PATTERN), 0))
+    pseudonymised = F.aggregate(addresses, text, lambda acc, a: F.replace(acc, a, pseudonym(a, key)))
+    return F.regexp_replace(pseudonymised, PHONE_PATTERN, "[phone]")
 
 
 def mask_events(events: DataFrame, key: str) -> DataFrame:
-    """Canonical events with pseudonymous e-mails and redacted notes."""
+    """Canonical events with pseudonymous e-mails and masked notes."""
     return events.select(
         *[
             pseudonym(F.col(c), key).alias(c)
             if c == "attorney_email"
-            else redact(F.col(c)).alias(c)
+            else mask_text(F.col(c), key).alias(c)
             if c == "case_last_action"
             else F.col(c)
             for c in S.EVENT_COLUMNS
@@ -44,6 +61,56 @@ def mask_events(events: DataFrame, key: str) -> DataFrame:
     )
 
 
-def mask_landing(landing: DataFrame) -> DataFrame:
-    """Landing rows with addresses and phone numbers redacted in the payload."""
-    return landing.select("source_system", "event_time", redact(F.col("event")).alias("event"))
+def _json_text(raw: Column) -> Column:
+    """The text a JSON string literal (without its quotes) stands for."""
+    return F.get_json_object(F.concat(F.lit('{"v":"'), raw, F.lit('"}')), "$.v")
+
+
+def _json_literal(text: Column) -> Column:
+    """``text`` written as a JSON string literal, quotes included."""
+    return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
+
+
+def _masked_field(field: Column, pattern: str, mask) -> Column:
+    """A ``"name": "value"`` fragment with its value masked and re-encoded;
+    a value that does not decode is masked as it stands."""
+    name = F.regexp_extract(field, r'^"([^"]*)"', 1)
+    raw = F.regexp_extract(field, pattern, 1)
+    value = F.coalesce(_json_literal(mask(_json_text(raw))), F.concat(F.lit('"'), mask(raw), F.lit('"')))
+    return F.concat(F.lit('"'), name, F.lit('": '), value)
+
+
+def mask_payload(payload: Column, key: str) -> Column:
+    """A landed JSON payload with the attorney address pseudonymised and
+    the notes masked; everything else is unchanged."""
+
+    def masked(text: Column, pattern: str, mask) -> Column:
+        fields = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
+        return F.aggregate(fields, text, lambda acc, f: F.replace(acc, f, _masked_field(f, pattern, mask)))
+
+    with_emails = masked(payload, EMAIL_FIELD, lambda v: pseudonym(v, key))
+    return masked(with_emails, NOTE_FIELD, lambda v: mask_text(v, key))
+
+
+def mask_landing(landing: DataFrame, key: str) -> DataFrame:
+    """Landing rows with the personal data in each payload masked."""
+    return landing.select("source_system", "event_time", mask_payload(F.col("event"), key).alias("event"))
+
+
+def masked_records(landing: DataFrame, events: DataFrame, key: str) -> DataFrame:
+    """Every landed and canonical event with personal data masked, as one
+    table: the table it came from, its source, its time and the record as
+    JSON text (the landed payload, or the canonical row)."""
+    landed = mask_landing(landing, key).select(
+        F.lit("landing").alias("table"),
+        "source_system",
+        F.col("event_time").alias("event_time"),
+        F.col("event").alias("record"),
+    )
+    canonical = mask_events(events, key).select(
+        F.lit("canonical").alias("table"),
+        "source_system",
+        F.col("event_timestamp").alias("event_time"),
+        F.to_json(F.struct(*S.EVENT_COLUMNS), {"ignoreNullFields": "false"}).alias("record"),
+    )
+    return landed.unionByName(canonical)

@@ -498,10 +498,11 @@ def recurring_reminders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mask_personal_data(spark: SparkSession, folder: str, key: str = "docketflow-masking") -> DataFrame:
-    """Canonical events with e-mails pseudonymised and notes redacted."""
-    from docketflow.operators.privacy import mask_events
+    """Landed and canonical events with e-mails pseudonymised and notes masked."""
+    from docketflow.operators.privacy import masked_records
 
-    return mask_events(_tables(spark, folder).case_events, key)
+    t = _tables(spark, folder)
+    return masked_records(t.landing_events, t.case_events, key)
 
 
 def hybrid_ingest(spark: SparkSession, folder: str) -> DataFrame:
