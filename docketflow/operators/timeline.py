@@ -19,10 +19,19 @@ from pyspark.sql import functions as F
 from docketflow import schema as S
 from docketflow.functions.times import micros_of
 from docketflow.operators.reminders import attach_intervals
+from docketflow.operators.state import winner
 
 
-def neighbour_times(points: DataFrame, keys: Sequence[str], ts: str, slice_seconds: int = 3600) -> DataFrame:
-    """Add ``prev_time`` and ``next_time`` to distinct (keys, ts) points.
+def neighbour_times(
+    points: DataFrame,
+    keys: Sequence[str],
+    ts: str,
+    slice_seconds: int = 3600,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``prev_time`` and ``next_time`` to distinct (keys, ts) points,
+    and ``prev_<c>`` / ``next_<c>`` for every column ``c`` in ``carry``
+    (taken from the neighbouring points).
 
     ``points`` must hold each (keys, ts) once and no null ``ts``; other
     columns are carried along.  Points are cut into fixed time slices of
@@ -30,15 +39,21 @@ def neighbour_times(points: DataFrame, keys: Sequence[str], ts: str, slice_secon
     every evaluation (and every retried task) cuts the same way.
     """
     keys = list(keys)
+    carry = list(carry)
     width = F.lit(int(slice_seconds) * 1_000_000)
     micros = F.unix_micros(ts)
-    sliced = points.withColumn("_slice", ((micros - F.pmod(micros, width)) / width).cast("long"))
+    # A point's time and carried values travel as one struct; times are
+    # distinct per key, so the struct orders like the time.
+    row = F.struct(F.col(ts).alias("t"), *[F.col(c).alias(c) for c in carry]) if carry else F.col(ts)
+    sliced = points.withColumn("_slice", ((micros - F.pmod(micros, width)) / width).cast("long")).withColumn(
+        "_row", row
+    )
     inner = Window.partitionBy(*keys, "_slice").orderBy(ts)
-    local = sliced.withColumn("_prev", F.lag(ts).over(inner)).withColumn("_next", F.lead(ts).over(inner))
+    local = sliced.withColumn("_prev", F.lag("_row").over(inner)).withColumn("_next", F.lead("_row").over(inner))
     across = Window.partitionBy(*keys).orderBy("_slice")
     edges = (
         sliced.groupBy(*keys, "_slice")
-        .agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
+        .agg(F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
         .select(
             *[F.col(k).alias(f"_e_{k}") for k in keys],
             F.col("_slice").alias("_e_slice"),
@@ -51,10 +66,19 @@ def neighbour_times(points: DataFrame, keys: Sequence[str], ts: str, slice_secon
     cond = same[0]
     for c in same[1:]:
         cond = cond & c
-    return local.join(edges, cond).select(
+    joined = local.join(edges, cond).select(
+        *points.columns,
+        F.coalesce(F.col("_prev"), F.col("_prev_hi")).alias("_p"),
+        F.coalesce(F.col("_next"), F.col("_next_lo")).alias("_n"),
+    )
+    if not carry:
+        return joined.withColumnRenamed("_p", "prev_time").withColumnRenamed("_n", "next_time")
+    return joined.select(
         *points.columns,
-        F.coalesce(F.col("_prev"), F.col("_prev_hi")).alias("prev_time"),
-        F.coalesce(F.col("_next"), F.col("_next_lo")).alias("next_time"),
+        F.col("_p.t").alias("prev_time"),
+        F.col("_n.t").alias("next_time"),
+        *[F.col(f"_p.{c}").alias(f"prev_{c}") for c in carry],
+        *[F.col(f"_n.{c}").alias(f"next_{c}") for c in carry],
     )
 
 
@@ -71,6 +95,30 @@ def case_activity_gaps(events: DataFrame) -> DataFrame:
     )
 
 
+def case_status_transitions(events: DataFrame) -> DataFrame:
+    """Each change of a case's status between consecutive event times.
+
+    A case's status at an event time is the status of its winning row at
+    that time (the order used for the latest state).  A row is returned for
+    every event time whose status differs (nulls included) from the status
+    at the case's previous event time.
+    """
+    at_time = (
+        events.where(F.col("event_timestamp").isNotNull())
+        .groupBy("case_id", "event_timestamp")
+        .agg(F.max(winner()).alias("_w"))
+        .select("case_id", "event_timestamp", F.col("_w.status").alias("status"))
+    )
+    timed = neighbour_times(at_time, ["case_id"], "event_timestamp", carry=["status"])
+    return timed.where(F.col("prev_time").isNotNull() & ~F.col("prev_status").eqNullSafe(F.col("status"))).select(
+        "case_id",
+        F.col("event_timestamp").alias("changed_at"),
+        F.col("prev_status").alias("from_status"),
+        F.col("status").alias("to_status"),
+        F.col("prev_time").alias("previous_at"),
+    )
+
+
 def reminder_replay(
     events: DataFrame,
     ledger: DataFrame,

@@ -419,6 +419,11 @@ def case_activity_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return TL.case_activity_gaps(_tables(spark, folder).case_events)
 
 
+def case_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a case's status between consecutive event times."""
+    return TL.case_status_transitions(_tables(spark, folder).case_events)
+
+
 def reminder_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The five-minute reminder schedule replayed over August 2025."""
     t = _tables(spark, folder)

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from docketflow import schema as S
-from docketflow.operators.timeline import case_activity_gaps, neighbour_times, reminder_replay
+from docketflow.operators.timeline import case_activity_gaps, case_status_transitions, neighbour_times, reminder_replay
 from tests.util import at, events, intervals, ledger
 
 
@@ -99,3 +99,54 @@ def test_replay_matches_running_every_tick(spark):
     want = sorted((k, int(ts.timestamp()), int(t.timestamp())) for k, ts, t in expected)
     assert got == want
     assert len(want) > 5
+
+
+def test_carried_values_match_a_sorted_scan_with_a_hot_key(spark):
+    rng = random.Random(11)
+    base = int(at("2025-01-01 00:00:00").timestamp())
+    statuses = ["Open", "Closed", None, "Likely to Repeat"]
+    points = {}
+    for _ in range(2000):
+        points[("hot", base + rng.randrange(0, 2_000_000))] = rng.choice(statuses)
+    for k in range(100):
+        for _ in range(rng.randrange(1, 5)):
+            points[(f"k{k}", base + rng.randrange(0, 2_000_000))] = rng.choice(statuses)
+    pdf = pd.DataFrame([(k, t, s) for (k, t), s in sorted(points.items())], columns=["key", "t", "status"])
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None)).select(
+        "key", F.timestamp_seconds("t").alias("ts"), "status"
+    )
+    got = (
+        neighbour_times(df, ["key"], "ts", slice_seconds=3_600, carry=["status"])
+        .select("key", F.unix_seconds("ts").alias("t"), "prev_status", "next_status",
+                F.unix_seconds("prev_time").alias("p"))
+        .toPandas()
+        .sort_values(["key", "t"])
+        .reset_index(drop=True)
+    )
+    expected = pdf.sort_values(["key", "t"]).reset_index(drop=True)
+    expected["prev_status"] = expected.groupby("key")["status"].shift(1)
+    expected["next_status"] = expected.groupby("key")["status"].shift(-1)
+    expected["p"] = expected.groupby("key")["t"].shift(1)
+    assert len(got) == len(expected)
+    assert list(got["prev_status"].fillna("-")) == list(expected["prev_status"].fillna("-"))
+    assert list(got["next_status"].fillna("-")) == list(expected["next_status"].fillna("-"))
+    assert (got["p"].fillna(-1).astype("int64") == expected["p"].fillna(-1).astype("int64")).all()
+
+
+def test_status_transitions_skip_repeats_and_pick_the_winner_at_a_time(spark):
+    ev = events(
+        spark,
+        [
+            {"event_timestamp": "2025-01-01 10:00:00", "status": "Open", "version": 1},
+            {"event_timestamp": "2025-01-01 11:00:00", "status": "Open", "version": 2},
+            {"event_timestamp": "2025-01-01 12:00:00", "status": "Closed", "version": 1},
+            {"event_timestamp": "2025-01-01 12:00:00", "status": "Reopened", "version": 5},
+            {"event_timestamp": "2025-01-01 13:00:00", "status": None, "version": 6},
+            {"event_timestamp": "2025-01-01 09:00:00", "case_id": "CASE-2", "status": "Open"},
+        ],
+    )
+    rows = sorted(
+        (r.case_id, r.changed_at.hour, r.from_status, r.to_status, r.previous_at.hour)
+        for r in case_status_transitions(ev).collect()
+    )
+    assert rows == [("CASE-1", 12, "Open", "Reopened", 11), ("CASE-1", 13, "Reopened", None, 12)]
