@@ -4,8 +4,8 @@ A window partitioned by a key sends every row of that key to one task, and
 one case may hold a large share of all events.  ``neighbour_times`` instead
 cuts each key's distinct (key, time) points into fixed time slices, so a hot
 key is spread over many tasks, computes previous/next times inside each
-slice, and fixes the first and last point of every slice from a small
-summary (one row per key and slice).
+slice, and then fixes the first and last point of every slice in a second
+window where a key's edge points (at most two per slice) meet in one group.
 """
 
 from __future__ import annotations
@@ -50,26 +50,19 @@ def neighbour_times(
     )
     inner = Window.partitionBy(*keys, "_slice").orderBy(ts)
     local = sliced.withColumn("_prev", F.lag("_row").over(inner)).withColumn("_next", F.lead("_row").over(inner))
-    across = Window.partitionBy(*keys).orderBy("_slice")
-    edges = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.min("_row").alias("_lo"), F.max("_row").alias("_hi"))
-        .select(
-            *[F.col(k).alias(f"_e_{k}") for k in keys],
-            F.col("_slice").alias("_e_slice"),
-            F.lag("_hi").over(across).alias("_prev_hi"),
-            F.lead("_lo").over(across).alias("_next_lo"),
-        )
-    )
-    # Keys compare null-safely: a null key part is a key of its own.
-    same = [F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys] + [F.col("_slice") == F.col("_e_slice")]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    joined = local.join(edges, cond).select(
+    # Points with both neighbours in their own slice are done.  The others
+    # (at most the first and last of each slice) find the missing neighbour
+    # among themselves: ordered by time per key, the point before a slice's
+    # first point is the previous slice's last one, and likewise forwards.
+    # One window does both: edge points of a key share one group (bucket
+    # null), every other point stays in its slice's group.
+    edge = F.col("_prev").isNull() | F.col("_next").isNull()
+    bucketed = local.withColumn("_bucket", F.when(~edge, F.col("_slice")))
+    across = Window.partitionBy(*keys, "_bucket").orderBy(ts)
+    joined = bucketed.select(
         *points.columns,
-        F.coalesce(F.col("_prev"), F.col("_prev_hi")).alias("_p"),
-        F.coalesce(F.col("_next"), F.col("_next_lo")).alias("_n"),
+        F.coalesce(F.col("_prev"), F.lag("_row").over(across)).alias("_p"),
+        F.coalesce(F.col("_next"), F.lead("_row").over(across)).alias("_n"),
     )
     if not carry:
         return joined.withColumnRenamed("_p", "prev_time").withColumnRenamed("_n", "next_time")
