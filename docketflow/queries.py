@@ -187,6 +187,29 @@ def _warehouse(spark: SparkSession, folder: str, job: str, **base: str):
     return Warehouse(spark, new_work_dir(spark, job), {table: [t.path(name)] for table, name in base.items()})
 
 
+def create_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the warehouse's tables and its latest-state view if absent.
+
+    The landing table, the history, the ledger and the quarantine start
+    from the folder's tables, so they exist already; the outbox and the send
+    results are created empty.  Returns one row per table and view with
+    whether this run created it, its column count and its row count.
+    """
+    _tables(spark, folder)
+    wh = _warehouse(
+        spark,
+        folder,
+        "create-tables",
+        source_event="landing_events",
+        attorney_events="case_events",
+        attorney_reminder="reminder_ledger",
+        dead_letters="failed_payloads",
+    )
+    made = wh.create_missing()
+    wh.register_views()
+    return wh.describe(made)
+
+
 def append_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land the new records of both sources; returns the whole landing table."""
     from docketflow.plans.ingest import land_extracts

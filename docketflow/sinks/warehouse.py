@@ -30,6 +30,7 @@ LEDGER = "attorney_reminder"
 DEAD_LETTERS = "dead_letters"
 OUTBOX = "outbox"
 SEND_RESULTS = "send_results"
+LATEST_VIEW = "vw_reminder_ready"
 
 SCHEMAS: dict[str, StructType] = {
     LANDING: S.LANDING_SCHEMA,
@@ -80,10 +81,21 @@ class Warehouse:
     def load_path(self, table: str, load_id: str) -> str:
         return f"{self.path(table)}/load_id={load_id}"
 
+    def exists(self, table: str) -> bool:
+        """Whether the table has a base segment or a folder of loads."""
+        return bool(self.base.get(table)) or path_exists(self.spark, self.path(table))
+
+    def create_missing(self, tables: Sequence[str] = tuple(SCHEMAS)) -> list[str]:
+        """Create the folders of the tables that do not exist yet; returns
+        the names of the tables this call created."""
+        made = [t for t in tables if not self.exists(t)]
+        for t in made:
+            ensure_dir(self.spark, self.path(t))
+        return made
+
     def create(self, tables: Sequence[str] = tuple(SCHEMAS)) -> Warehouse:
         """Create the table folders that do not exist yet."""
-        for t in tables:
-            ensure_dir(self.spark, self.path(t))
+        self.create_missing(tables)
         return self
 
     def read(self, table: str, skip_loads: str | None = None) -> DataFrame:
@@ -134,7 +146,33 @@ class Warehouse:
 
         for table in SCHEMAS:
             self.read(table).createOrReplaceTempView(table)
-        latest_state(self.read(EVENTS)).createOrReplaceTempView("vw_reminder_ready")
+        latest_state(self.read(EVENTS)).createOrReplaceTempView(LATEST_VIEW)
+
+    def describe(self, created: Sequence[str] = ()) -> DataFrame:
+        """One row per table and for the latest-state view, read through the
+        registered views: its kind, whether ``created`` names it (the view is
+        always defined afresh), its column count and its row count.
+
+        Every count is a map-side partial aggregate; the view's count groups
+        by business key like any latest-state query.
+        """
+        spark = self.spark
+        parts = []
+        for name, kind in [*[(t, "table") for t in SCHEMAS], (LATEST_VIEW, "view")]:
+            view = spark.table(name)
+            parts.append(
+                view.agg(F.count(F.lit(1)).alias("row_count")).select(
+                    F.lit(name).alias("table_name"),
+                    F.lit(kind).alias("kind"),
+                    F.lit(kind == "view" or name in created).alias("created"),
+                    F.lit(len(view.columns)).alias("column_count"),
+                    "row_count",
+                )
+            )
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
 
 def write_snapshot(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> DataFrame:

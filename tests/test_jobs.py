@@ -55,6 +55,25 @@ def test_transform_boundary_and_rerun(spark, scratch):
     assert wh.read(EVENTS).count() == 2
 
 
+def test_create_tables_only_creates_what_is_absent(spark, scratch):
+    wh = Warehouse(spark, scratch, {LANDING: [f"{scratch}/archive"]})
+    landing(spark, [("mongo", "2025-01-01 10:00:00", _doc("A", "2025-01-01 10:00:00"))]).write.parquet(
+        f"{scratch}/archive"
+    )
+    first = wh.create_missing()
+    assert LANDING not in first and EVENTS in first and SEND_RESULTS in first
+    assert wh.create_missing() == []
+    wh.append(
+        events(spark, [{"event_timestamp": "2025-01-01 10:00:00", "case_id": "A", "version": 1}]), EVENTS, "seed"
+    )
+    wh.register_views()
+    assert spark.sql("SELECT count(*) AS n FROM vw_reminder_ready").first().n == 1
+    report = {r.table_name: r for r in wh.describe(first).collect()}
+    assert report[LANDING].row_count == 1 and not report[LANDING].created
+    assert report[EVENTS].row_count == 1 and report[EVENTS].created
+    assert report["vw_reminder_ready"].kind == "view"
+
+
 def test_batch_ingest_rerun_lands_and_adds_nothing(spark, scratch, small_dir):
     t = Tables(spark, small_dir)
     wh = Warehouse(
