@@ -77,8 +77,13 @@ def build_messages(due: DataFrame, sender: str = S.SENDER, subject: str = S.SUBJ
 
 def due_candidates(events: DataFrame, intervals: DataFrame, as_of: datetime) -> DataFrame:
     """Latest state with delay and age, kept when due (no ledger check)."""
-    latest = latest_state(events).select(*S.BUSINESS_KEY, "event_timestamp")
-    return due_filter(with_age(attach_intervals(latest, intervals), as_of))
+    return due_from_latest(latest_state(events), intervals, as_of)
+
+
+def due_from_latest(latest: DataFrame, intervals: DataFrame, as_of: datetime) -> DataFrame:
+    """Latest-state rows with delay and age, kept when due (no ledger check)."""
+    keys = latest.select(*S.BUSINESS_KEY, "event_timestamp")
+    return due_filter(with_age(attach_intervals(keys, intervals), as_of))
 
 
 def due_reminders(
@@ -89,7 +94,19 @@ def due_reminders(
 ) -> DataFrame:
     """Messages for business keys that are due at ``as_of`` and have not been
     reminded for their latest event time."""
-    due = due_candidates(events, intervals, as_of)
+    return due_reminders_from_latest(latest_state(events), ledger, intervals, as_of)
+
+
+def due_reminders_from_latest(
+    latest: DataFrame,
+    ledger: DataFrame,
+    intervals: DataFrame,
+    as_of: datetime,
+) -> DataFrame:
+    """``due_reminders`` over a latest-state table kept current elsewhere
+    (such as the streaming upsert), so that a run does not aggregate the
+    whole history."""
+    due = due_from_latest(latest, intervals, as_of)
     return build_messages(unsent_candidates(due, ledger))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from docketflow import schema as S
 from docketflow.functions.messages import idempotency_key
-from docketflow.operators.reminders import due_reminders
+from docketflow.operators.reminders import due_reminders, due_reminders_from_latest
 from docketflow.sinks.warehouse import EVENTS, LEDGER, OUTBOX, SEND_RESULTS, Warehouse, new_load_id, write_snapshot
 
 # A sender gets the e-mail ({'from', 'to', 'subject', 'body'}) and the
@@ -89,16 +89,22 @@ def reminder_run(
     as_of: datetime,
     sender: Sender | None = None,
     load_id: str | None = None,
+    latest: DataFrame | None = None,
 ) -> str:
     """Run the reminder job once at ``as_of``; returns its load id.
 
     Outbox, send results and ledger rows of the run are stored as load
-    ``load_id`` of their tables.
+    ``load_id`` of their tables.  ``latest``, when given, is a latest-state
+    table kept current by the streaming upsert; the run then selects from
+    it instead of aggregating the whole canonical history every time.
     """
     load_id = load_id or new_load_id("reminders")
-    due = with_idempotency_key(
-        due_reminders(warehouse.read(EVENTS), warehouse.read(LEDGER), intervals, as_of)
-    )
+    ledger = warehouse.read(LEDGER)
+    if latest is None:
+        selected = due_reminders(warehouse.read(EVENTS), ledger, intervals, as_of)
+    else:
+        selected = due_reminders_from_latest(latest, ledger, intervals, as_of)
+    due = with_idempotency_key(selected)
     if not warehouse.append(due, OUTBOX, load_id):
         return load_id
     results = dispatch_outbox(warehouse.read_load(OUTBOX, load_id), sender)

@@ -92,3 +92,11 @@ def ensure_dir(spark: SparkSession, path: str) -> str:
     if not fs.exists(hpath):
         fs.mkdirs(hpath)
     return path
+
+
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of a folder (empty if it does not exist)."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath) if s.isDirectory())

@@ -10,10 +10,16 @@ from docketflow import schema as S
 from docketflow.operators.state import latest_state
 from docketflow.plans.ingest import batch_ingest, transform_increment
 from docketflow.plans.reminder_job import reminder_run
-from docketflow.sinks.warehouse import DEAD_LETTERS, EVENTS, LANDING, LEDGER, SEND_RESULTS, Warehouse
+from docketflow.sinks.warehouse import DEAD_LETTERS, EVENTS, LANDING, LEDGER, OUTBOX, SEND_RESULTS, Warehouse
 from docketflow.sources.tables import Tables
 from docketflow.streaming.ingest import run_stream_ingest
-from docketflow.streaming.latest import read_latest_state_table, run_latest_state_upsert
+from docketflow.streaming.latest import (
+    current_generation,
+    delta_folders,
+    read_latest_state_table,
+    run_latest_state_upsert,
+    upsert_batch,
+)
 from tests.util import at, events, intervals, landing
 
 
@@ -124,6 +130,26 @@ def test_failed_sends_stay_due_and_rerun_sends_nothing(spark, scratch):
     assert wh.read_load(LEDGER, run3).count() == 0
 
 
+def test_reminder_run_from_maintained_latest_state_matches_history(spark, scratch, small_dir):
+    ev = Tables(spark, small_dir).case_events
+    settings = Tables(spark, small_dir).reminder_intervals
+    as_of = at("2030-01-01 00:00:00")
+    ev.write.parquet(f"{scratch}/events/part")
+    table = f"{scratch}/latest"
+    run_latest_state_upsert(spark, f"{scratch}/events/part", table, f"{scratch}/ckpt", pattern="*.parquet")
+
+    from_history = Warehouse(spark, f"{scratch}/a", {EVENTS: [f"{scratch}/events/part"]})
+    from_table = Warehouse(spark, f"{scratch}/b", {EVENTS: [f"{scratch}/events/part"]})
+    run_a = reminder_run(from_history, settings, as_of)
+    run_b = reminder_run(from_table, settings, as_of, latest=read_latest_state_table(spark, table))
+
+    def outbox(wh, run):
+        return sorted(map(tuple, wh.read_load(OUTBOX, run).drop("idempotency_key").collect()))
+
+    assert outbox(from_history, run_a) == outbox(from_table, run_b)
+    assert len(outbox(from_table, run_b)) > 0
+
+
 def test_stream_restart_neither_loses_nor_doubles(spark, scratch, small_dir):
     batches = Tables(spark, small_dir).stream_batches
     ids = sorted(r.batch_id for r in batches.select("batch_id").collect())
@@ -158,9 +184,40 @@ def test_latest_state_upsert_equals_batch_result(spark, scratch, small_dir):
     ev.where(F.col("version") % 3 == 1).unionByName(ev.limit(50)).write.parquet(f"{folder}/a")
     ev.where(F.col("version") % 3 == 2).write.parquet(f"{folder}/b")
     table = f"{scratch}/latest"
+    want = sorted(map(tuple, latest_state(ev).collect()))
+    # Compacting after every second delta: the third run writes its delta
+    # on top of the first compacted snapshot.
     for part in ["c", "a", "b"]:
-        run_latest_state_upsert(spark, f"{folder}/{part}", table, f"{scratch}/ckpt-{part}", pattern="*.parquet")
+        run_latest_state_upsert(
+            spark, f"{folder}/{part}", table, f"{scratch}/ckpt-{part}", pattern="*.parquet", compact_every=2
+        )
+    assert current_generation(spark, table) == 1
+    assert len(delta_folders(spark, table, 1)) == 1
     got = sorted(map(tuple, read_latest_state_table(spark, table).collect()))
-    want = sorted(map(tuple, latest_state(ev).collect()))
     assert got == want
     assert len(got) == ev.select(*S.BUSINESS_KEY).distinct().count()
+
+
+def test_latest_state_upsert_replayed_batches_change_nothing(spark, scratch):
+    rows = [
+        {"event_timestamp": "2025-01-01 10:00:00", "case_id": "A", "version": 1, "status": "open"},
+        {"event_timestamp": "2025-01-01 11:00:00", "case_id": "A", "version": 2, "status": "closed"},
+        {"event_timestamp": "2025-01-01 09:00:00", "case_id": "B", "version": 1},
+    ]
+    first, second = events(spark, rows[:1]), events(spark, rows[1:])
+    table = f"{scratch}/latest"
+    upsert_batch(first, table, 0, "s", compact_every=3)
+    upsert_batch(first, table, 0, "s", compact_every=3)
+    assert len(delta_folders(spark, table, 0)) == 1
+    upsert_batch(second, table, 1, "s", compact_every=3)
+    # A replay after the batch was already merged into a snapshot.
+    upsert_batch(second, table, 1, "t", compact_every=2)
+    assert current_generation(spark, table) == 1
+    upsert_batch(first, table, 0, "s", compact_every=3)
+    got = sorted(map(tuple, read_latest_state_table(spark, table).collect()))
+    want = sorted(map(tuple, latest_state(first.unionByName(second)).collect()))
+    assert got == want
+    assert {r.case_id: r.status for r in read_latest_state_table(spark, table).collect()} == {
+        "A": "closed",
+        "B": "Open",
+    }
