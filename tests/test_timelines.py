@@ -150,3 +150,42 @@ def test_status_transitions_skip_repeats_and_pick_the_winner_at_a_time(spark):
         for r in case_status_transitions(ev).collect()
     )
     assert rows == [("CASE-1", 12, "Open", "Reopened", 11), ("CASE-1", 13, "Reopened", None, 12)]
+
+
+def test_dense_slices_are_cut_into_seconds_and_match_a_sorted_scan(spark):
+    rng = random.Random(5)
+    base = int(at("2025-01-01 00:00:00").timestamp()) * 1_000_000
+    points = {}
+    # One key packs thousands of points into a few seconds of one hour,
+    # with many points per second; others are sparse or only a little dense.
+    for _ in range(4000):
+        points[("dense", base + rng.randrange(0, 20_000_000))] = rng.choice(["Open", "Closed", None])
+    for _ in range(300):
+        points[("dense", base + rng.randrange(-50 * 3_600_000_000, 50 * 3_600_000_000))] = "Open"
+    for k in range(60):
+        for _ in range(rng.randrange(1, 40)):
+            points[(f"k{k}", base + rng.randrange(0, 7_200_000_000))] = rng.choice(["Open", None])
+    pdf = pd.DataFrame([(k, t, s) for (k, t), s in sorted(points.items())], columns=["key", "t", "status"])
+    df = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None)).select(
+        "key", F.timestamp_micros("t").alias("ts"), "status"
+    )
+    got = (
+        neighbour_times(df, ["key"], "ts", slice_seconds=3_600, carry=["status"], max_slice_points=25)
+        .select("key", F.unix_micros("ts").alias("t"), "prev_status", "next_status",
+                F.unix_micros("prev_time").alias("p"), F.unix_micros("next_time").alias("n"))
+        .toPandas()
+        .sort_values(["key", "t"])
+        .reset_index(drop=True)
+    )
+    expected = pdf.sort_values(["key", "t"]).reset_index(drop=True)
+    by_key = expected.groupby("key")
+    expected["prev_status"] = by_key["status"].shift(1)
+    expected["next_status"] = by_key["status"].shift(-1)
+    expected["p"] = by_key["t"].shift(1)
+    expected["n"] = by_key["t"].shift(-1)
+    assert len(got) == len(expected)
+    assert list(got["t"]) == list(expected["t"])
+    for col in ("p", "n"):
+        assert (got[col].fillna(-1).astype("int64") == expected[col].fillna(-1).astype("int64")).all()
+    for col in ("prev_status", "next_status"):
+        assert list(got[col].fillna("-")) == list(expected[col].fillna("-"))
