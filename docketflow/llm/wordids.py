@@ -1,0 +1,57 @@
+"""A table of distinct words and their token ids, filled as words turn up."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterable
+
+import numpy as np
+
+
+class WordIds:
+    """Token ids per distinct word, as little-endian 32-bit bytes.
+
+    Each new word is encoded once and kept.  Beyond ``most`` bytes the table
+    is emptied, so memory stays bounded whatever the vocabulary.
+    """
+
+    #: What a table entry takes beside its word and its ids.
+    ENTRY_BYTES = 200
+
+    def __init__(self, tokenizer_json: str, most: int = 100 << 20) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread a task
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.most, self.size, self.ids = most, 0, {}
+
+    def add(self, words: Iterable[str]) -> None:
+        """Encode the words that are not in the table yet."""
+        wanted = set(words)
+        if self.size > self.most:
+            self.ids.clear()
+            self.size = 0
+        new = [w for w in wanted if w not in self.ids]
+        for start in range(0, len(new), 10_000):
+            part = new[start : start + 10_000]
+            for word, code in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
+                self.ids[word] = found = np.array(code.ids, "<u4").tobytes()
+                self.size += len(word) + len(found) + self.ENTRY_BYTES
+
+    def join(self, words: list[str]) -> bytes:
+        """The ids of words in their order; ``add`` has seen them."""
+        return b"".join(map(self.ids.__getitem__, words))
+
+
+_tables: dict[int, WordIds] = {}
+
+
+def shared_table(tokenizer_json: str) -> WordIds:
+    """The table of this Python process: later tasks find it filled."""
+    key = hash(tokenizer_json)
+    if key not in _tables:
+        _tables.clear()
+        _tables[key] = WordIds(tokenizer_json)
+    return _tables[key]
