@@ -24,6 +24,8 @@ from docketflow.llm.batches import add_columns, bounded_sample, byte_trigrams, s
 BUCKETS = 1 << 15
 #: Trusted documents that are counted at most.
 TRUSTED_SAMPLE = 20_000
+#: Part of the corpus in the trusted multinomial, so that a trigram without trusted text counts as rare there, not as impossible.
+CORPUS_SHARE = 0.01
 #: Mean log-likelihood ratio per trigram below which a document is rejected.
 LEAST_RATIO = -0.1
 #: Fewest words, and largest percentage of words in repeated windows, of a kept document.
@@ -75,7 +77,7 @@ def measures(data: bytes) -> tuple[int, int, int, int, int]:
 
 
 def trigram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
-    """log(trusted share / corpus share) per bucket, smoothed by one half.
+    """log(trusted share / corpus share) per bucket.
 
     Counts cover every document of ``docs``; the trusted side takes at most
     ``TRUSTED_SAMPLE`` keys of ``trusted``.  With no trusted text all ratios
@@ -108,13 +110,12 @@ def trigram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", tex
         .agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
         .toPandas()  # a row per bucket at most
     )
-    both = np.full((2, BUCKETS), 0.5)
-    both[0, rows.bucket] += rows.corpus
-    both[1, rows.bucket] += rows.trusted
     if not rows.trusted.sum():
         return np.zeros(BUCKETS)
-    both /= both.sum(axis=1, keepdims=True)
-    return np.log(both[1] / both[0])
+    corpus, good = rows.corpus / rows.corpus.sum(), rows.trusted / rows.trusted.sum()
+    ratios = np.zeros(BUCKETS)
+    ratios[rows.bucket] = np.log((1 - CORPUS_SHARE) * good / corpus + CORPUS_SHARE)
+    return ratios
 
 
 def judge_quality(

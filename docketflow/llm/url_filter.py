@@ -89,7 +89,7 @@ def rejected_templates(pages: DataFrame) -> DataFrame:
         .groupBy("host", F.slice("branch", F.lit(1), F.col("depth")).alias("node"))
         .agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
     )
-    overall = counted.agg((F.sum("bad") / F.sum("labelled")).alias("rate")).first().rate or 0.0
+    overall = counted.agg(F.try_divide(F.sum("bad"), F.sum("labelled")).alias("rate")).first().rate or 0.0
     smooth = lambda bad, n: (bad + SMOOTHING * overall) / (n + SMOOTHING)
     parents = nodes.select("host", F.col("node").alias("parent"), smooth(F.col("bad"), F.col("labelled")).alias("rate"))
     child = nodes.withColumn("parent", F.slice("node", F.lit(1), F.greatest(F.size("node") - 1, F.lit(0))))

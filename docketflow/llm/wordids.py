@@ -3,16 +3,23 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 
 import numpy as np
 
+#: A word of letters that no normalisation changes but lower-casing, with its
+#: leading space, and the punctuation after it.  Tokenizers encode the two apart.
+PARTS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ſ]+)([!-/:-@\[-`{-~]*)")
+
 
 class WordIds:
     """Token ids per distinct word, as little-endian 32-bit bytes.
 
-    Each new word is encoded once and kept.  Beyond ``most`` bytes the table
-    is emptied, so memory stays bounded whatever the vocabulary.
+    Each new word is encoded once and kept, and so are the letters and the
+    punctuation it consists of, which many words share.  Beyond ``most``
+    bytes only the words of the present call stay, so memory is bounded
+    whatever the vocabulary.
     """
 
     #: What a table entry takes beside its word and its ids.
@@ -25,20 +32,38 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.most, self.size, self.ids = most, 0, {}
+        self.ignores_case = self._encode(["AQZ"]) == self._encode(["aqz"])
+        self.most, self.size, self.ids = most, 0, {"": b""}
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        codes = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [np.array(code.ids, "<u4").tobytes() for code in codes]
+
+    def _store(self, words: list[str], found: Iterable[bytes]) -> None:
+        for word, ids in zip(words, found):
+            self.ids[word] = ids
+            self.size += len(word) + len(ids) + self.ENTRY_BYTES
+
+    def _parts(self, word: str) -> tuple[str, str]:
+        match = PARTS.fullmatch(word)
+        if not match:
+            return word, ""
+        return (match[1].lower() if self.ignores_case else match[1]), match[2]
 
     def add(self, words: Iterable[str]) -> None:
         """Encode the words that are not in the table yet."""
         wanted = set(words)
         if self.size > self.most:
-            self.ids.clear()
-            self.size = 0
+            kept = [w for w in wanted if w in self.ids]
+            found, self.ids, self.size = [self.ids[w] for w in kept], {"": b""}, 0
+            self._store(kept, found)
         new = [w for w in wanted if w not in self.ids]
-        for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            for word, code in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.ids[word] = found = np.array(code.ids, "<u4").tobytes()
-                self.size += len(word) + len(found) + self.ENTRY_BYTES
+        parts = [self._parts(w) for w in new]
+        missing = [p for p in {p for pair in parts for p in pair} if p not in self.ids]
+        for start in range(0, len(missing), 10_000):
+            some = missing[start : start + 10_000]
+            self._store(some, self._encode(some))
+        self._store(new, [self.ids[a] + self.ids[b] for a, b in parts])
 
     def join(self, words: list[str]) -> bytes:
         """The ids of words in their order; ``add`` has seen them."""
