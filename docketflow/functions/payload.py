@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 
 
 def parse(text: Column) -> Column:
-    """Variant for JSON text; null when the text is not JSON."""
-    return F.try_parse_json(text)
+    """Variant for JSON text; null when the text is not JSON.
+
+    Spark's parser ignores what follows a value.  So the text is parsed as the
+    first element of an array that ends in the text's own hash: only if the
+    hash comes second is the whole text one value.
+    """
+    end = F.xxhash64(text).cast("string")
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == end, F.variant_get(both, "$[0]", "variant"))
 
 
 def kind(value: Column) -> Column:

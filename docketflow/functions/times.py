@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # Accepted time text: date, 'T' or space, time, optional fraction, optional
 # 'Z' or +HH:MM / -HH:MM offset.  Text without a zone is UTC.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 MICROS_PER_SECOND = 1_000_000
@@ -77,16 +77,6 @@ def utc_text(ts: Column) -> Column:
     return F.concat(utc_date(ts).cast("string"), F.lit(" "), clock, fraction)
 
 
-def timestamp_literal(moment: datetime) -> Column:
-    """A timestamp literal; naive datetimes are taken as UTC."""
-    from datetime import timezone
-
-    if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=timezone.utc)
-    micros = int(moment.timestamp()) * MICROS_PER_SECOND + moment.microsecond
-    return F.timestamp_micros(F.lit(micros))
-
-
 def micros_of(moment: datetime) -> int:
     from datetime import timezone
 

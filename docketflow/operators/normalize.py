@@ -111,7 +111,7 @@ def map_payload_columns(
         F.when(v.isNull(), F.lit(S.BAD_JSON))
         .when(~P.is_object(v), F.lit(S.NOT_OBJECT))
         .when(t.isNull(), F.lit(S.BAD_TIMESTAMP))
-        .when(~src.isin(known), F.lit(S.UNKNOWN_SOURCE))
+        .when(~F.coalesce(src.isin(known), F.lit(False)), F.lit(S.UNKNOWN_SOURCE))
         .when(~F.col("_keys_ok"), F.lit(S.MISSING_KEY))
     )
 

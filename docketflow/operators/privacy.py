@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow import schema as S
+from docketflow.functions import payload as P
 
 # Text that looks like an e-mail address or a phone number (7+ digits,
 # optionally grouped by spaces, dots, dashes or brackets, optional '+').
@@ -29,6 +30,8 @@ PHONE_PATTERN = r"\+?\d[\d ().-]{5,}\d"
 # once per escape, not per character, so long values do not exhaust the
 # regex engine's stack.
 JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# A protected field whose value is cut off with the payload.
+CUT_FIELD = r'(?s)"(attorney_email|case_last_action|Case_last_action)"\s*:\s*"[^"\\]*+(?:\\.[^"\\]*+)*+\\?\z'
 EMAIL_FIELD = r'"attorney_email"\s*:\s*' + JSON_STRING
 NOTE_FIELD = r'"(?:case_last_action|Case_last_action)"\s*:\s*' + JSON_STRING
 
@@ -82,14 +85,21 @@ def _masked_field(field: Column, pattern: str, mask) -> Column:
 
 def mask_payload(payload: Column, key: str) -> Column:
     """A landed JSON payload with the attorney address pseudonymised and
-    the notes masked; everything else is unchanged."""
+    the notes masked; everything else is unchanged.
+
+    A payload that is not JSON is masked like free text, and a protected value
+    that is cut off at its end is dropped, since part of an address would
+    escape every pattern.
+    """
 
     def masked(text: Column, pattern: str, mask) -> Column:
         fields = F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 0))
         return F.aggregate(fields, text, lambda acc, f: F.replace(acc, f, _masked_field(f, pattern, mask)))
 
     with_emails = masked(payload, EMAIL_FIELD, lambda v: pseudonym(v, key))
-    return masked(with_emails, NOTE_FIELD, lambda v: mask_text(v, key))
+    fields = masked(with_emails, NOTE_FIELD, lambda v: mask_text(v, key))
+    broken = mask_text(F.regexp_replace(fields, CUT_FIELD, '"$1": "[cut]'), key)
+    return F.when(P.parse(payload).isNull(), broken).otherwise(fields)
 
 
 def mask_landing(landing: DataFrame, key: str) -> DataFrame:

@@ -8,9 +8,10 @@ so it runs before the ledger anti-join to shrink that shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow import schema as S
@@ -62,8 +63,10 @@ def filter_due(with_intervals: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def build_messages(due: DataFrame, sender: str = S.SENDER, subject: str = S.SUBJECT) -> DataFrame:
-    """One e-mail per due row (needs ``age_seconds``)."""
+def build_messages(
+    due: DataFrame, sender: str = S.SENDER, subject: str = S.SUBJECT, extra: Sequence[str] = ()
+) -> DataFrame:
+    """One e-mail per due row (needs ``age_seconds``); ``extra`` columns are carried along."""
     return due.select(
         *S.REMINDER_KEY,
         F.lit(sender).alias("sender"),
@@ -72,6 +75,7 @@ def build_messages(due: DataFrame, sender: str = S.SENDER, subject: str = S.SUBJ
         reminder_body(F.col("case_id"), F.col("client_id"), F.col("attorney_email"), F.col("age_seconds")).alias(
             "body"
         ),
+        *extra,
     )
 
 
@@ -167,9 +171,32 @@ def purchase_suppressions(events: DataFrame, purchase_types: tuple[str, ...] = (
     )
 
 
-def suppress_purchases(messages: DataFrame, events: DataFrame, purchase_types: tuple[str, ...] = ("payment",)) -> DataFrame:
-    """Reminder messages without those of clients who purchased since."""
-    return messages.join(purchase_suppressions(events, purchase_types), S.BUSINESS_KEY, "left_anti")
+def purchases_since(messages: DataFrame, purchases: DataFrame, as_of: datetime) -> DataFrame:
+    """Reminder messages with ``purchased_at``: the client's first purchase
+    after the triggering event and up to ``as_of``, or null.
+
+    ``purchases`` holds ``client_id`` and ``purchased_at``.  Times are reduced
+    to one sorted list per client before the join.
+    """
+    until = F.timestamp_micros(F.lit(micros_of(as_of)))
+    known = (
+        purchases.where(F.col("client_id").isNotNull() & (F.col("purchased_at") <= until))
+        .groupBy("client_id")
+        .agg(F.sort_array(F.collect_set("purchased_at")).alias("_times"))
+    )
+    later = F.filter("_times", lambda t: t > F.col("event_timestamp"))
+    return messages.join(known, "client_id", "left").select(
+        *[messages[c] for c in messages.columns], F.get(later, F.lit(0)).alias("purchased_at")
+    )
+
+
+def occurrence() -> Column:
+    """How many full delays have passed since the event; with a delay of zero
+    or less, one as soon as the event has happened."""
+    age, delay = F.col("age_seconds"), F.col("interval_minutes").cast("long") * 60
+    return F.when(delay > 0, F.expr("age_seconds div greatest(interval_minutes * 60L, 1L)")).otherwise(
+        (age >= 0).cast("long")
+    )
 
 
 def recurring_reminders(
@@ -186,14 +213,11 @@ def recurring_reminders(
     the sent (reminder key, occurrence) pairs; a plain ledger row counts as
     occurrence 1.
     """
-    due = due_candidates(events, intervals, as_of).withColumn(
-        "occurrence",
-        (F.col("age_seconds") / (F.col("interval_minutes").cast("long") * 60)).cast("long"),
-    )
+    due = due_candidates(events, intervals, as_of).withColumn("occurrence", occurrence())
     sent = ledger.select(*S.REMINDER_KEY).withColumn("occurrence", F.lit(1).cast("long"))
     if sent_occurrences is not None:
         sent = sent.unionByName(sent_occurrences.select(*S.REMINDER_KEY, F.col("occurrence").cast("long")))
     open_ = due.join(sent, [*S.REMINDER_KEY, "occurrence"], "left_anti")
-    return build_messages(open_).join(
-        open_.select(*S.REMINDER_KEY, "occurrence"), S.REMINDER_KEY
-    ).select(*S.REMINDER_KEY, "occurrence", "sender", "recipient", "subject", "body")
+    return build_messages(open_, extra=("occurrence",)).select(
+        *S.REMINDER_KEY, "occurrence", "sender", "recipient", "subject", "body"
+    )

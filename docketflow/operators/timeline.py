@@ -7,12 +7,8 @@ key is spread over many tasks, computes previous/next times inside each
 slice, and then fixes the first and last point of every slice in a second
 window where a key's edge points (at most two per slice) meet in one group.
 
-A single slice may still be dense.  Slices holding more than a bound of
-points are found with one aggregation and cut again into one-second
-slices; a key's times are distinct to the microsecond, so a second holds at
-most a million points.  The edges of those seconds are then fixed inside
-their slice (at most two per second) before the slice edges are fixed per
-key.
+Canonical times are whole seconds, so an hour's slice of one key holds at
+most 3,600 distinct points.
 """
 
 from __future__ import annotations
@@ -26,7 +22,6 @@ from pyspark.sql import functions as F
 from docketflow import schema as S
 from docketflow.functions.times import micros_of
 from docketflow.operators.reminders import attach_intervals
-from docketflow.operators.sizing import broadcast_if_small
 from docketflow.operators.state import winner
 
 
@@ -41,7 +36,6 @@ def neighbour_times(
     ts: str,
     slice_seconds: int = 3600,
     carry: Sequence[str] = (),
-    max_slice_points: int = 1_000_000,
 ) -> DataFrame:
     """Add ``prev_time`` and ``next_time`` to distinct (keys, ts) points,
     and ``prev_<c>`` / ``next_<c>`` for every column ``c`` in ``carry``
@@ -50,8 +44,7 @@ def neighbour_times(
     ``points`` must hold each (keys, ts) once and no null ``ts``; other
     columns are carried along.  Points are cut into fixed time slices of
     ``slice_seconds`` per key; the slice is a pure function of the time, so
-    every evaluation (and every retried task) cuts the same way.  Slices
-    with more than ``max_slice_points`` points are cut into seconds.
+    every evaluation (and every retried task) cuts the same way.
     """
     keys = list(keys)
     carry = list(carry)
@@ -61,35 +54,8 @@ def neighbour_times(
     # distinct per key, so the struct orders like the time.
     row = F.struct(F.col(ts).alias("t"), *[F.col(c).alias(c) for c in carry]) if carry else F.col(ts)
     sliced = points.withColumn("_slice", _cut(micros, width)).withColumn("_row", row)
-    # Dense slices: at most (points / max_slice_points) rows, so the size
-    # check nearly always broadcasts them; without any, the plan is unchanged.
-    dense = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > F.lit(int(max_slice_points)))
-        .select(*keys, "_slice", F.lit(True).alias("_dense"))
-    )
-    refine = width > 1_000_000 and dense.limit(1).count() > 0
-    if refine:
-        sliced = sliced.join(broadcast_if_small(dense), [*keys, "_slice"], "left").withColumn(
-            "_second", F.when(F.col("_dense"), _cut(micros, 1_000_000))
-        )
-    else:
-        sliced = sliced.withColumn("_second", F.lit(None).cast("long"))
-    inner = Window.partitionBy(*keys, "_slice", "_second").orderBy(ts)
+    inner = Window.partitionBy(*keys, "_slice").orderBy(ts)
     local = sliced.withColumn("_prev", F.lag("_row").over(inner)).withColumn("_next", F.lead("_row").over(inner))
-    if refine:
-        # Inside a dense slice, the first and last point of each second find
-        # their missing neighbour among the slice's other second edges.  A
-        # point of a sparse slice keeps its slice's group (second null),
-        # which gives it the same neighbours again.
-        open_end = F.col("_prev").isNull() | F.col("_next").isNull()
-        within = Window.partitionBy(*keys, "_slice", "_sub").orderBy(ts)
-        local = (
-            local.withColumn("_sub", F.when(~open_end, F.col("_second")))
-            .withColumn("_prev", F.coalesce(F.col("_prev"), F.lag("_row").over(within)))
-            .withColumn("_next", F.coalesce(F.col("_next"), F.lead("_row").over(within)))
-        )
     # Points with both neighbours in their own slice are done.  The others
     # (at most the first and last of each slice) find the missing neighbour
     # among themselves: ordered by time per key, the point before a slice's

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from docketflow import schema as S
 from docketflow.functions import codec
@@ -71,11 +72,12 @@ def transform_increment(
     canonical history.
 
     Rows equal in all eleven columns to a history row at or after the mark
-    are skipped, so a rerun adds nothing.  Rows that fail mapping are
+    are skipped, so a rerun adds nothing.  A retry under the same load id
+    leaves that load out of the comparison and writes it anew.  Rows that fail mapping are
     quarantined once per (payload, reason).
     """
     load_id = load_id or new_load_id("transform")
-    history = warehouse.read(EVENTS)
+    history = warehouse.read(EVENTS, without_load=load_id)
     mark_by_source = M.collect_marks(M.event_marks(history, sources))
     scan = M.scan_landing(warehouse.read(LANDING), mark_by_source)
     mapped = N.split_landing(scan, mappings).persist(StorageLevel.MEMORY_AND_DISK)
@@ -83,7 +85,7 @@ def transform_increment(
         good = mapped.where(F.col("reason").isNull()).select(*S.EVENT_COLUMNS)
         fresh = good.join(_boundary_rows(history, mark_by_source), S.EVENT_COLUMNS, "left_anti")
         failures = mapped.where(F.col("reason").isNotNull()).select("event", "reason")
-        letters = dead_letter_rows(new_letters(failures, warehouse.read(DEAD_LETTERS)))
+        letters = dead_letter_rows(new_letters(failures, warehouse.read(DEAD_LETTERS, without_load=load_id)))
         result = LoadResult(load_id)
         result.wrote_events = warehouse.append(fresh, EVENTS, load_id)
         result.wrote_letters = warehouse.append(letters, DEAD_LETTERS, load_id)
@@ -99,7 +101,7 @@ def land_extracts(
     load_id: str,
 ) -> bool:
     """Pull both sources past their landing marks and land them raw, in one load."""
-    mark = M.collect_marks(M.landing_marks(warehouse.read(LANDING)))
+    mark = M.collect_marks(M.landing_marks(warehouse.read(LANDING, without_load=load_id)))
     docs = M.extract_documents(documents, mark[S.MONGO])
     crm = M.extract_crm(crm_records, mark[S.SALESFORCE])
     raw = W.union_sources(W.wrap_documents(docs), W.wrap_crm(crm))
@@ -127,33 +129,24 @@ def rebuild_events(
 ) -> tuple[DataFrame, DataFrame]:
     """Replay the whole landing table into a fresh canonical table.
 
-    Writes ``<out_path>/events`` (replacing an earlier rebuild) and
-    ``<out_path>/dead_letters``; returns both, read back.  The result
-    depends only on the landing rows.
+    One pass writes ``out_path`` (replacing an earlier rebuild), parted by
+    whether a row failed; returns the events and the dead letters, read back.
+    The result depends only on the landing rows.
     """
     spark = landing.sparkSession
-    mapped = N.split_landing(landing, mappings).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        events_path = f"{out_path.rstrip('/')}/events"
-        letters_path = f"{out_path.rstrip('/')}/dead_letters"
-        (
-            mapped.where(F.col("reason").isNull())
-            .select(*S.EVENT_COLUMNS)
-            .sortWithinPartitions(*S.STORAGE_KEY, "event_timestamp")
-            .write.mode("overwrite")
-            .parquet(events_path)
-        )
-        (
-            mapped.where(F.col("reason").isNotNull())
-            .select(F.col("event").alias("payload"), "reason")
-            .write.mode("overwrite")
-            .parquet(letters_path)
-        )
-    finally:
-        mapped.unpersist()
-    events = spark.read.schema(S.EVENTS_SCHEMA).parquet(events_path)
-    letters = spark.read.parquet(letters_path)
-    return events, letters
+    failed = F.col("reason").isNotNull()
+    (
+        N.split_landing(landing, mappings)
+        .select(*S.EVENT_COLUMNS, F.when(failed, F.col("event")).alias("payload"), "reason", failed.alias("failed"))
+        .sortWithinPartitions("failed", *S.STORAGE_KEY, "event_timestamp")
+        .write.mode("overwrite")
+        .partitionBy("failed")
+        .parquet(out_path)
+    )
+    fields = [*S.EVENTS_SCHEMA.fields, *(StructField(n, StringType()) for n in ("payload", "reason"))]
+    rows = spark.read.schema(StructType([*fields, StructField("failed", BooleanType())])).parquet(out_path)
+    events = rows.where(~F.col("failed")).select(*S.EVENT_COLUMNS)
+    return events, rows.where("failed").select("payload", "reason")
 
 
 def decode_letter_payloads(letters: DataFrame) -> DataFrame:

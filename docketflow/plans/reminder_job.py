@@ -5,7 +5,8 @@ message is sent, the send results are written once, and the ledger is
 appended from those written results, so the ledger (an input of the
 selection) is never read and written by the same plan.
 
-Delivery is at least once: a crash between sending and recording sends
+Every attempt is a load of its own, so a retry never replaces what an earlier
+attempt recorded.  Delivery is at least once: a crash while sending can send
 again on the next run.  Every message carries an idempotency key derived
 from its reminder key so that the mail service can drop repeats.
 """
@@ -21,12 +22,33 @@ from pyspark.sql import functions as F
 
 from docketflow import schema as S
 from docketflow.functions.messages import idempotency_key
-from docketflow.operators.reminders import due_reminders, due_reminders_from_latest
-from docketflow.sinks.warehouse import EVENTS, LEDGER, OUTBOX, SEND_RESULTS, Warehouse, new_load_id, write_snapshot
+from docketflow.operators.reminders import (
+    attach_intervals,
+    build_messages,
+    due_reminders,
+    due_reminders_from_latest,
+    occurrence,
+    purchases_since,
+    with_age,
+)
+from docketflow.operators.state import latest_state
+from docketflow.session import new_work_dir, path_exists
+from docketflow.sinks.warehouse import (
+    EVENTS,
+    LEDGER,
+    OCCURRENCES,
+    OUTBOX,
+    SEND_RESULTS,
+    Warehouse,
+    new_load_id,
+    write_snapshot,
+)
 
 # A sender gets the e-mail ({'from', 'to', 'subject', 'body'}) and the
-# idempotency key, and returns True when the mail service accepted it.
-Sender = Callable[[dict, str], bool]
+# idempotency key, and returns True when the mail service accepted it, or
+# False or the service's message when it did not.  'event_timestamp' of the
+# e-mail is the time of the event that it reminds of.
+Sender = Callable[[dict, str], bool | str]
 
 RESULT_DDL = (
     "type string, case_id string, client_id string, attorney_email string, "
@@ -62,14 +84,20 @@ def dispatch_outbox(outbox: DataFrame, sender: Sender | None = None) -> DataFram
             oks: list[bool] = []
             errors: list[str | None] = []
             for rec in pdf.itertuples(index=False):
-                message = {"from": rec.sender, "to": rec.recipient, "subject": rec.subject, "body": rec.body}
+                message = {
+                    "from": rec.sender,
+                    "to": rec.recipient,
+                    "subject": rec.subject,
+                    "body": rec.body,
+                    "event_timestamp": rec.event_timestamp,
+                }
                 try:
-                    ok = bool(sender(message, rec.idempotency_key))
-                    oks.append(ok)
-                    errors.append(None if ok else "rejected by sender")
+                    answer = sender(message, rec.idempotency_key)
+                    error = answer if isinstance(answer, str) else None if answer else "rejected by sender"
                 except Exception as exc:  # a raising sender is a failed send
-                    oks.append(False)
-                    errors.append(f"{type(exc).__name__}: {exc}")
+                    error = str(exc) or type(exc).__name__
+                oks.append(error is None)
+                errors.append(error)
             out = pdf[key_cols].copy()
             out["ok"] = oks
             out["error"] = errors
@@ -83,6 +111,28 @@ def confirmed_keys(results: DataFrame) -> DataFrame:
     return results.where(F.col("ok") == F.lit(True)).select(*S.REMINDER_KEY)
 
 
+def sent_keys(warehouse: Warehouse) -> DataFrame:
+    """Reminder keys known as sent: those of the ledger, and confirmed ones
+    that a crash kept out of it."""
+    return warehouse.read(LEDGER).unionByName(confirmed_keys(warehouse.read(SEND_RESULTS)))
+
+
+def _attempt_id(warehouse: Warehouse, load_id: str) -> str:
+    """``load_id``, or a new name derived from it if an earlier attempt used it."""
+    used = path_exists(warehouse.spark, warehouse.load_path(OUTBOX, load_id))
+    return new_load_id(load_id) if used else load_id
+
+
+def deliver(warehouse: Warehouse, messages: DataFrame, sender: Sender | None, load_id: str) -> bool:
+    """Write messages to the outbox, send them once, and record what was
+    confirmed in the ledger; false if there was nothing to send."""
+    if not warehouse.append(with_idempotency_key(messages), OUTBOX, load_id):
+        return False
+    warehouse.append(dispatch_outbox(warehouse.read_load(OUTBOX, load_id), sender), SEND_RESULTS, load_id)
+    warehouse.append(confirmed_keys(warehouse.read_load(SEND_RESULTS, load_id)), LEDGER, load_id)
+    return True
+
+
 def reminder_run(
     warehouse: Warehouse,
     intervals: DataFrame,
@@ -93,26 +143,103 @@ def reminder_run(
 ) -> str:
     """Run the reminder job once at ``as_of``; returns its load id.
 
-    Outbox, send results and ledger rows of the run are stored as load
-    ``load_id`` of their tables.  ``latest``, when given, is a latest-state
-    table kept current by the streaming upsert; the run then selects from
-    it instead of aggregating the whole canonical history every time.
+    Outbox, send results and ledger rows of the run are stored as that load
+    of their tables.  A retry under the same ``load_id`` gets an id of its own
+    and sends only what is still unsent.  ``latest``, when given, is a
+    latest-state table kept current by the streaming upsert; the run then
+    selects from it instead of aggregating the whole canonical history.
     """
-    load_id = load_id or new_load_id("reminders")
-    ledger = warehouse.read(LEDGER)
-    if latest is None:
-        selected = due_reminders(warehouse.read(EVENTS), ledger, intervals, as_of)
-    else:
-        selected = due_reminders_from_latest(latest, ledger, intervals, as_of)
-    due = with_idempotency_key(selected)
-    if not warehouse.append(due, OUTBOX, load_id):
-        return load_id
-    results = dispatch_outbox(warehouse.read_load(OUTBOX, load_id), sender)
-    warehouse.append(results, SEND_RESULTS, load_id)
-    warehouse.append(confirmed_keys(warehouse.read_load(SEND_RESULTS, load_id)), LEDGER, load_id)
+    load_id = _attempt_id(warehouse, load_id or new_load_id("reminders"))
+    current = latest_state(warehouse.read(EVENTS)) if latest is None else latest
+    deliver(warehouse, due_reminders_from_latest(current, sent_keys(warehouse), intervals, as_of), sender, load_id)
     return load_id
 
 
+def suppressing_reminder_run(
+    warehouse: Warehouse,
+    intervals: DataFrame,
+    purchases: DataFrame,
+    as_of: datetime,
+    sender: Sender | None = None,
+    load_id: str | None = None,
+) -> DataFrame:
+    """The reminder job without clients who purchased since the event.
+
+    Returns every due reminder with ``purchased_at``, the purchase that held
+    it back, and ``sent``.  Suppressed reminders stay out of outbox and ledger.
+    """
+    load_id = _attempt_id(warehouse, load_id or new_load_id("suppressing"))
+    due = due_reminders(warehouse.read(EVENTS), sent_keys(warehouse), intervals, as_of)
+    # Kept, because the run itself changes what is due.
+    judged = write_snapshot(purchases_since(due, purchases, as_of), new_work_dir(warehouse.spark, "judged-reminders"))
+    deliver(warehouse, judged.where(F.col("purchased_at").isNull()).drop("purchased_at"), sender, load_id)
+    sent = confirmed_keys(warehouse.read_load(SEND_RESULTS, load_id)).withColumn("sent", F.lit(True))
+    return judged.join(sent, S.REMINDER_KEY, "left").select(
+        *S.REMINDER_KEY, "purchased_at", F.coalesce("sent", F.lit(False)).alias("sent")
+    )
+
+
+def recurring_reminder_run(
+    warehouse: Warehouse,
+    intervals: DataFrame,
+    as_of: datetime,
+    sender: Sender | None = None,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Remind again after each further full delay without activity.
+
+    Every sent occurrence is recorded, and only greater ones are due later; a
+    plain ledger row counts as the first.  Returns the reminder keys and
+    occurrences that this run sent.
+    """
+    load_id = _attempt_id(warehouse, load_id or new_load_id("recurring"))
+    spark = warehouse.spark
+    recorded = (
+        sent_keys(warehouse)
+        .withColumn("occurrence", F.lit(1).cast("long"))
+        .unionByName(warehouse.read(OCCURRENCES))
+        .groupBy(*S.REMINDER_KEY)
+        .agg(F.max("occurrence").alias("recorded"))
+    )
+    keys = latest_state(warehouse.read(EVENTS)).select(*S.REMINDER_KEY)
+    counted = with_age(attach_intervals(keys, intervals), as_of).withColumn("occurrence", occurrence())
+    due = (
+        counted.where("occurrence >= 1")
+        .join(recorded, S.REMINDER_KEY, "left")
+        .where(F.col("occurrence") > F.coalesce("recorded", F.lit(0)))
+    )
+    messages = write_snapshot(build_messages(due, extra=("occurrence",)), new_work_dir(spark, "recurring-reminders"))
+    deliver(warehouse, messages.drop("occurrence"), sender, load_id)
+    confirmed = confirmed_keys(warehouse.read_load(SEND_RESULTS, load_id))
+    sent = messages.select(*S.REMINDER_KEY, "occurrence").join(confirmed, S.REMINDER_KEY, "left_semi")
+    warehouse.append(sent, OCCURRENCES, load_id)
+    return warehouse.read_load(OCCURRENCES, load_id)
+
+
+def drill_sender(attempt: int) -> Sender:
+    """A mail service for delivery drills, with failures that depend on the
+    event's seconds: below 6 it always rejects, below 12 the first attempt
+    times out, and all else is accepted."""
+
+    def send(message: dict, key: str) -> bool | str:
+        seconds = message["event_timestamp"].second
+        if 6 <= seconds < 12 and attempt == 1:
+            raise TimeoutError("timeout")
+        return "rejected" if seconds < 6 else True
+
+    return send
+
+
+def delivery_drill(warehouse: Warehouse, intervals: DataFrame, as_of: datetime) -> DataFrame:
+    """The reminder job and its one retry against the drill's mail service:
+    one row per call with ``attempt``, ``ok`` and ``error``."""
+    calls = []
+    for attempt in (1, 2):
+        load = reminder_run(warehouse, intervals, as_of, drill_sender(attempt), load_id="drill")
+        calls.append(warehouse.read_load(SEND_RESULTS, load).withColumn("attempt", F.lit(attempt)))
+    return calls[0].unionByName(calls[1]).select(*S.REMINDER_KEY, "attempt", "ok", "error")
+
+
 def append_ledger(warehouse: Warehouse, attempts: DataFrame, load_id: str | None = None) -> str:
     """Record the reminder key of every confirmed send attempt, unchanged."""
     load_id = load_id or new_load_id("ledger")

@@ -8,11 +8,13 @@ what they wrote, read back.  Times are UTC.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from docketflow import schema as S
+from docketflow.functions.times import micros_of
 from docketflow.operators import marks as M
 from docketflow.operators import normalize as N
 from docketflow.operators import records as REC
@@ -195,6 +197,8 @@ def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     results are created empty.  Returns one row per table and view with
     whether this run created it, its column count and its row count.
     """
+    from docketflow.sinks.warehouse import LATEST_VIEW
+
     _tables(spark, folder)
     wh = _warehouse(
         spark,
@@ -206,7 +210,8 @@ def create_tables(spark: SparkSession, folder: str) -> DataFrame:
         dead_letters="failed_payloads",
     )
     made = wh.create_missing()
-    wh.register_views()
+    if wh.register_views():
+        made.append(LATEST_VIEW)
     return wh.describe(made)
 
 
@@ -336,6 +341,38 @@ def dispatch_outbox(spark: SparkSession, folder: str) -> DataFrame:
     return send(wh.read_load(OUTBOX, load))
 
 
+def dispatch_outbox_with_sender(spark: SparkSession, folder: str) -> DataFrame:
+    """A delivery drill: the reminder job and its retry against a mail service
+    with known failures; one row per call."""
+    from docketflow.plans.reminder_job import delivery_drill
+
+    t = _tables(spark, folder)
+    wh = _warehouse(spark, folder, "drill", attorney_events="case_events", attorney_reminder="reminder_ledger")
+    return delivery_drill(wh, t.reminder_intervals, AS_OF)
+
+
+def suppressing_reminder_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The reminder job without clients who purchased since the event; every
+    due reminder with the purchase that held it back."""
+    from docketflow.plans.reminder_job import suppressing_reminder_run as run
+
+    t = _tables(spark, folder)
+    wh = _warehouse(spark, folder, "suppressing", attorney_events="case_events", attorney_reminder="reminder_ledger")
+    return run(wh, t.reminder_intervals, t.client_purchases, AS_OF)
+
+
+def recurring_reminder_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Three daily runs that remind again after each further full delay; one
+    row per message."""
+    from docketflow.plans.reminder_job import recurring_reminder_run as run
+
+    t = _tables(spark, folder)
+    wh = _warehouse(spark, folder, "recurring", attorney_events="case_events", attorney_reminder="reminder_ledger")
+    days = [AS_OF + timedelta(days=d) for d in (1, 2, 3)]
+    sent = [run(wh, t.reminder_intervals, day).withColumn("run_at", F.timestamp_micros(F.lit(micros_of(day)))) for day in days]
+    return sent[0].unionByName(sent[1]).unionByName(sent[2]).select("run_at", *sent[0].columns[:-1])
+
+
 def compact_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger rewritten with each reminder key once."""
     from docketflow.plans.reminder_job import compact_ledger as run
@@ -525,11 +562,18 @@ def recurring_reminders(spark: SparkSession, folder: str) -> DataFrame:
     return R.recurring_reminders(t.case_events, t.reminder_ledger, t.reminder_intervals, AS_OF)
 
 
-def mask_personal_data(spark: SparkSession, folder: str, key: str = "docketflow-masking") -> DataFrame:
-    """Landed and canonical events with e-mails pseudonymised and notes masked."""
+def mask_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed and canonical events with e-mails pseudonymised and notes masked.
+
+    The key comes from the setting ``spark.docketflow.maskingKey``.  Without
+    it, each run takes a new random key, so pseudonyms agree within a run only.
+    """
+    from secrets import token_hex
+
     from docketflow.operators.privacy import masked_records
 
     t = _tables(spark, folder)
+    key = spark.conf.get("spark.docketflow.maskingKey", None) or token_hex(32)
     return masked_records(t.landing_events, t.case_events, key)
 
 

@@ -24,9 +24,11 @@ def configure_session(spark: SparkSession) -> SparkSession:
     UTC is the session time zone.  Case mapping uses the JVM's rules rather
     than ICU: the results for source names are the same, and it avoids
     loading ICU's break-iterator data on the first non-ASCII string.
+    JSON objects may repeat a key; the last value counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.icu.caseMappings.enabled", "false")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -42,6 +44,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "docke
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.icu.caseMappings.enabled", "false")
+        .config("spark.sql.variant.allowDuplicateKeys", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
@@ -53,8 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Read from the running context (``spark.checkpoint.dir`` or an earlier
-    ``setCheckpointDir``).  If none is configured, a private temporary folder
-    is registered, which is only suitable for local runs.
+    ``setCheckpointDir``).  If none is configured, a local run registers a
+    private temporary folder, and a cluster, whose executors would each write
+    to their own disk, gets an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -62,6 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             sc.setCheckpointDir(configured)
+        elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         else:
             sc.setCheckpointDir(tempfile.mkdtemp(prefix="docketflow-checkpoints-"))
         root = sc.getCheckpointDir()
@@ -94,6 +100,12 @@ def ensure_dir(spark: SparkSession, path: str) -> str:
     return path
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of a folder (empty if it does not exist)."""
     fs, hpath = _hadoop_path(spark, path)

@@ -19,10 +19,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from docketflow import schema as S
-from docketflow.session import ensure_dir, path_exists
+from docketflow.session import ensure_dir, path_exists, remove_dir
 
 LANDING = "source_event"
 EVENTS = "attorney_events"
@@ -30,6 +30,7 @@ LEDGER = "attorney_reminder"
 DEAD_LETTERS = "dead_letters"
 OUTBOX = "outbox"
 SEND_RESULTS = "send_results"
+OCCURRENCES = "sent_occurrences"
 LATEST_VIEW = "vw_reminder_ready"
 
 SCHEMAS: dict[str, StructType] = {
@@ -40,6 +41,9 @@ SCHEMAS: dict[str, StructType] = {
     OUTBOX: S.OUTBOX_SCHEMA,
     SEND_RESULTS: S.SEND_RESULT_SCHEMA,
 }
+#: Tables that are set up in every warehouse; the others appear with their first load.
+CORE_TABLES = tuple(SCHEMAS)
+SCHEMAS[OCCURRENCES] = StructType([*S.LEDGER_SCHEMA.fields, StructField("occurrence", LongType())])
 
 SORT_KEYS: dict[str, list[str]] = {
     LANDING: ["source_system", "event_time"],
@@ -48,6 +52,7 @@ SORT_KEYS: dict[str, list[str]] = {
     DEAD_LETTERS: ["reason"],
     OUTBOX: [*S.BUSINESS_KEY, "event_timestamp"],
     SEND_RESULTS: [*S.BUSINESS_KEY, "event_timestamp"],
+    OCCURRENCES: [*S.BUSINESS_KEY, "event_timestamp"],
 }
 
 
@@ -85,7 +90,7 @@ class Warehouse:
         """Whether the table has a base segment or a folder of loads."""
         return bool(self.base.get(table)) or path_exists(self.spark, self.path(table))
 
-    def create_missing(self, tables: Sequence[str] = tuple(SCHEMAS)) -> list[str]:
+    def create_missing(self, tables: Sequence[str] = CORE_TABLES) -> list[str]:
         """Create the folders of the tables that do not exist yet; returns
         the names of the tables this call created."""
         made = [t for t in tables if not self.exists(t)]
@@ -93,14 +98,19 @@ class Warehouse:
             ensure_dir(self.spark, self.path(t))
         return made
 
-    def create(self, tables: Sequence[str] = tuple(SCHEMAS)) -> Warehouse:
+    def create(self, tables: Sequence[str] = CORE_TABLES) -> Warehouse:
         """Create the table folders that do not exist yet."""
         self.create_missing(tables)
         return self
 
-    def read(self, table: str, skip_loads: str | None = None) -> DataFrame:
+    def read(self, table: str, skip_loads: str | None = None, without_load: str | None = None) -> DataFrame:
         """All rows of a table: base segments and every load, except loads
-        whose id starts with ``skip_loads`` (pruned by folder, not scanned)."""
+        whose id starts with ``skip_loads`` and the load ``without_load``
+        (both pruned by folder, not scanned).
+
+        A job leaves out its own load, so that a retry sees the table as its
+        first attempt did and rebuilds the whole load.
+        """
         schema = SCHEMAS[table]
         parts = [conform(self.spark.read.parquet(p), schema) for p in self.base.get(table, ())]
         if path_exists(self.spark, self.path(table)):
@@ -108,6 +118,8 @@ class Warehouse:
             loads = self.spark.read.schema(with_load).parquet(self.path(table))
             if skip_loads:
                 loads = loads.where(~F.col("load_id").startswith(skip_loads))
+            if without_load:
+                loads = loads.where(F.col("load_id") != without_load)
             parts.append(conform(loads, schema))
         if not parts:
             return self.spark.createDataFrame([], schema)
@@ -127,44 +139,52 @@ class Warehouse:
     def append(self, df: DataFrame, table: str, load_id: str) -> bool:
         """Write ``df`` as one load of ``table``.
 
-        An empty batch writes no file and returns False.  Rewriting the same
-        load replaces it.  A failed write raises and fails the job.
+        An empty batch leaves no folder and returns False.  Rewriting the same
+        load replaces it.  A failed write raises and fails the job.  The rows
+        are computed exactly once: computing them may have side effects.
+        """
+        path = self.load_path(table, load_id)
+        is_new = not path_exists(self.spark, path)
+        rows = conform(df, SCHEMAS[table]).sortWithinPartitions(*SORT_KEYS[table])
+        rows.write.mode("overwrite").parquet(path)
+        if not self.read_load(table, load_id).isEmpty():
+            return True
+        if is_new:
+            remove_dir(self.spark, path)
+        return False
+
+    def register_views(self) -> bool:
+        """Expose the tables, and the latest-state view, as temporary views.
+
+        The warehouse remembers that the view was created; returns whether
+        this call did so.  Each session binds its own temporary views.
         """
-        rows = conform(df, SCHEMAS[table])
-        if rows.isEmpty():
-            return False
-        (
-            rows.sortWithinPartitions(*SORT_KEYS[table])
-            .write.mode("overwrite")
-            .parquet(self.load_path(table, load_id))
-        )
-        return True
-
-    def register_views(self) -> None:
-        """Expose the tables, and the latest-state view, as temporary views."""
         from docketflow.operators.state import latest_state
 
-        for table in SCHEMAS:
+        for table in CORE_TABLES:
             self.read(table).createOrReplaceTempView(table)
         latest_state(self.read(EVENTS)).createOrReplaceTempView(LATEST_VIEW)
+        created = not path_exists(self.spark, self.path(LATEST_VIEW))
+        ensure_dir(self.spark, self.path(LATEST_VIEW))
+        return created
 
     def describe(self, created: Sequence[str] = ()) -> DataFrame:
         """One row per table and for the latest-state view, read through the
-        registered views: its kind, whether ``created`` names it (the view is
-        always defined afresh), its column count and its row count.
+        registered views: its kind, whether ``created`` names it, its
+        column count and its row count.
 
         Every count is a map-side partial aggregate; the view's count groups
         by business key like any latest-state query.
         """
         spark = self.spark
         parts = []
-        for name, kind in [*[(t, "table") for t in SCHEMAS], (LATEST_VIEW, "view")]:
+        for name, kind in [*[(t, "table") for t in CORE_TABLES], (LATEST_VIEW, "view")]:
             view = spark.table(name)
             parts.append(
                 view.agg(F.count(F.lit(1)).alias("row_count")).select(
                     F.lit(name).alias("table_name"),
                     F.lit(kind).alias("kind"),
-                    F.lit(kind == "view" or name in created).alias("created"),
+                    F.lit(name in created).alias("created"),
                     F.lit(len(view.columns)).alias("column_count"),
                     "row_count",
                 )

@@ -19,14 +19,14 @@ NESTED_CRM = {
     "source": "salesforce",
     "salesforce_object_id": "SF-1",
     "event_type": "attorney actions",
-    "timestamp": "2025-07-21T10:34:00Z",
+    "timestamp": "2025-06-03T16:05:00Z",
     "case_id": "CASE-1",
     "client_id": "CLIENT-1",
     "attorney_email": "attorney1@example.com",
     "attributes": {
         "status": "Likely to Repeat",
-        "confidence_score": 0.82,
-        "case_type": "Immigration",
+        "confidence_score": 0.37,
+        "case_type": "Probate",
         "Case_last_action": "Called client",
     },
 }
@@ -34,18 +34,18 @@ DOCUMENT = {
     "source": "Mongo",
     "_id": "M-1",
     "type": "client call",
-    "event_timestamp": "2025-07-21 12:34:00.250000",
+    "event_timestamp": "2025-06-03 18:05:00.250000",
     "case_id": "CASE-1",
     "client_id": "CLIENT-1",
     "attorney_email": "attorney1@example.com",
     "status": "Service Closure",
-    "confidence_score": 0.82,
-    "case_type": "Immigration",
+    "confidence_score": 0.37,
+    "case_type": "Probate",
     "case_last_action": "Closed file",
     "version": 7,
 }
 FLAT_CRM = {
-    "event_timestamp": "2025-07-21T10:34:00+02:00",
+    "event_timestamp": "2025-06-03T16:05:00+02:00",
     "case_id": "CASE-2",
     "client_id": "CLIENT-2",
     "attorney_id": "ATT-1",
@@ -65,9 +65,9 @@ def test_three_shapes_map_to_canonical_rows(spark):
     land = landing(
         spark,
         [
-            ("salesforce", "2025-07-21 10:34:00", json.dumps(NESTED_CRM)),
-            (" Mongo ", "2025-07-21 12:34:00", json.dumps(DOCUMENT)),
-            ("SALESFORCE", "2025-07-21 08:34:00", json.dumps(FLAT_CRM)),
+            ("salesforce", "2025-06-03 16:05:00", json.dumps(NESTED_CRM)),
+            (" Mongo ", "2025-06-03 18:05:00", json.dumps(DOCUMENT)),
+            ("SALESFORCE", "2025-06-03 14:05:00", json.dumps(FLAT_CRM)),
         ],
     )
     out = N.normalize_events(land).withColumn("ts", F.unix_micros("event_timestamp")).drop("event_timestamp")
@@ -75,14 +75,14 @@ def test_three_shapes_map_to_canonical_rows(spark):
     nested = rows["CASE-1salesforce"]
     assert nested["type"] == "attorney actions"
     assert (nested["status"], nested["case_last_action"]) == ("Likely to Repeat", "Called client")
-    assert abs(nested["confidence_score"] - 0.82) < 1e-6
-    assert nested["version"] == int(at("2025-07-21 10:34:00").timestamp()) * 1_000_000
+    assert abs(nested["confidence_score"] - 0.37) < 1e-6
+    assert nested["version"] == int(at("2025-06-03 16:05:00").timestamp()) * 1_000_000
     doc = rows["CASE-1mongo"]
     assert (doc["type"], doc["status"], doc["version"]) == ("client call", "Service Closure", 7)
-    assert doc["ts"] == int(at("2025-07-21 12:34:00").timestamp()) * 1_000_000
+    assert doc["ts"] == int(at("2025-06-03 18:05:00").timestamp()) * 1_000_000
     flat = rows["CASE-2salesforce"]
     assert (flat["type"], flat["status"], flat["confidence_score"]) == (S.DEFAULT_TYPE, "", 0.0)
-    assert flat["ts"] == int(at("2025-07-21 08:34:00").timestamp()) * 1_000_000
+    assert flat["ts"] == int(at("2025-06-03 14:05:00").timestamp()) * 1_000_000
 
 
 def test_first_failing_check_gives_the_reason(spark):
@@ -94,14 +94,14 @@ def test_first_failing_check_gives_the_reason(spark):
     land = landing(
         spark,
         [
-            ("mongo", "2025-07-21 10:00:00", '{"case_id": "C", '),
-            ("mongo", "2025-07-21 10:00:00", "[1, 2]"),
-            ("mongo", "2025-07-21 10:00:00", json.dumps(no_time)),
-            ("mongo", "2025-07-21 10:00:00", json.dumps(bad_time)),
-            ("hubspot", "2025-07-21 10:00:00", json.dumps(DOCUMENT)),
-            ("mongo", "2025-07-21 10:00:00", json.dumps(empty_case)),
-            ("mongo", "2025-07-21 10:00:00", json.dumps(numeric_client)),
-            ("mongo", "2025-07-21 10:00:00", json.dumps(DOCUMENT)),
+            ("mongo", "2025-06-03 10:00:00", '{"case_id": "C", '),
+            ("mongo", "2025-06-03 10:00:00", "[1, 2]"),
+            ("mongo", "2025-06-03 10:00:00", json.dumps(no_time)),
+            ("mongo", "2025-06-03 10:00:00", json.dumps(bad_time)),
+            ("hubspot", "2025-06-03 10:00:00", json.dumps(DOCUMENT)),
+            ("mongo", "2025-06-03 10:00:00", json.dumps(empty_case)),
+            ("mongo", "2025-06-03 10:00:00", json.dumps(numeric_client)),
+            ("mongo", "2025-06-03 10:00:00", json.dumps(DOCUMENT)),
         ],
     )
     reasons = [r.reason for r in N.route_failures(land).collect()]
@@ -135,8 +135,8 @@ def test_decoding_reasons_and_empty_deliveries(spark):
     batch_schema = S.STREAM_BATCH_SCHEMA
     recs = [(None, None, (None, str(i), data, None)) for i, (data, _) in enumerate(records)]
     batches = spark.createDataFrame(
-        [(1, "shard", at("2025-07-21 10:00:00"), recs), (2, "shard", at("2025-07-21 10:00:00"), []),
-         (3, "shard", at("2025-07-21 10:00:00"), None)],
+        [(1, "shard", at("2025-06-03 10:00:00"), recs), (2, "shard", at("2025-06-03 10:00:00"), []),
+         (3, "shard", at("2025-06-03 10:00:00"), None)],
         batch_schema,
     )
     decoded = REC.decode_records(REC.stream_records(batches)).orderBy("position").collect()

@@ -22,7 +22,7 @@ def _payloads():
     nested = {
         "source": "salesforce",
         "event_type": "attorney actions",
-        "timestamp": "2025-07-21T10:34:00Z",
+        "timestamp": "2025-06-03T16:05:00Z",
         "case_id": "CASE-1000001234",
         "client_id": "CLIENT-1",
         "attorney_email": "Jane.Doe@example.com",
@@ -31,7 +31,7 @@ def _payloads():
     document = {
         "source": "mongo",
         "type": "client call",
-        "event_timestamp": "2025-07-21 12:34:00",
+        "event_timestamp": "2025-06-03 18:05:00",
         "case_id": "CASE-2",
         "client_id": "CLIENT-2",
         "attorney_email": "aéb@example.org",
@@ -39,7 +39,7 @@ def _payloads():
         "version": 3,
     }
     flat = {
-        "event_timestamp": "2025-07-21T10:34:00+02:00",
+        "event_timestamp": "2025-06-03T16:05:00+02:00",
         "case_id": "CASE-3",
         "client_id": "CLIENT-3",
         "attorney_id": "ATT-1",
@@ -47,11 +47,11 @@ def _payloads():
         "case_last_action": None,
     }
     return [
-        ("salesforce", "2025-07-21 10:34:00", json.dumps(nested)),
-        ("mongo", "2025-07-21 12:34:00", json.dumps(document, ensure_ascii=True)),
-        ("mongo", "2025-07-21 12:35:00", json.dumps(document, ensure_ascii=False, separators=(",", ":"))),
-        ("salesforce", "2025-07-21 08:34:00", json.dumps(flat)),
-        ("mongo", "2025-07-21 08:34:00", "{not json"),
+        ("salesforce", "2025-06-03 16:05:00", json.dumps(nested)),
+        ("mongo", "2025-06-03 18:05:00", json.dumps(document, ensure_ascii=True)),
+        ("mongo", "2025-06-03 18:06:00", json.dumps(document, ensure_ascii=False, separators=(",", ":"))),
+        ("salesforce", "2025-06-03 14:05:00", json.dumps(flat)),
+        ("mongo", "2025-06-03 14:05:00", "{not json"),
     ]
 
 
@@ -75,7 +75,7 @@ def test_no_address_or_phone_number_survives(spark):
     for secret in ["Jane.Doe@example.com", "jane.doe@example.com", "plain@example.net", "5551234567", "123-4567"]:
         assert secret not in joined
     assert "CASE-1000001234" in joined
-    assert "2025-07-21T10:34:00Z" in joined
+    assert "2025-06-03T16:05:00Z" in joined
     assert "{not json" in texts
     for t in texts:
         if t != "{not json":

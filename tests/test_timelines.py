@@ -152,7 +152,7 @@ def test_status_transitions_skip_repeats_and_pick_the_winner_at_a_time(spark):
     assert rows == [("CASE-1", 12, "Open", "Reopened", 11), ("CASE-1", 13, "Reopened", None, 12)]
 
 
-def test_dense_slices_are_cut_into_seconds_and_match_a_sorted_scan(spark):
+def test_dense_slices_match_a_sorted_scan(spark):
     rng = random.Random(5)
     base = int(at("2025-01-01 00:00:00").timestamp()) * 1_000_000
     points = {}
@@ -170,7 +170,7 @@ def test_dense_slices_are_cut_into_seconds_and_match_a_sorted_scan(spark):
         "key", F.timestamp_micros("t").alias("ts"), "status"
     )
     got = (
-        neighbour_times(df, ["key"], "ts", slice_seconds=3_600, carry=["status"], max_slice_points=25)
+        neighbour_times(df, ["key"], "ts", slice_seconds=3_600, carry=["status"])
         .select("key", F.unix_micros("ts").alias("t"), "prev_status", "next_status",
                 F.unix_micros("prev_time").alias("p"), F.unix_micros("next_time").alias("n"))
         .toPandas()

@@ -25,7 +25,7 @@ def events(spark: SparkSession, rows: list[dict]) -> DataFrame:
         "attorney_email": "a@example.com",
         "status": "Open",
         "confidence_score": 0.5,
-        "case_type": "Immigration",
+        "case_type": "Probate",
         "case_last_action": "called",
         "version": 1,
     }
