@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketflow.llm.batches import written
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Pages from which a segment keeps its name rather than becoming a wildcard.
 NAMED_PAGES = 5
@@ -63,9 +65,10 @@ def segments(path: Column) -> Column:
 def rejected_templates(pages: DataFrame) -> DataFrame:
     """``(host, segments)`` of all templates to reject, from pages with
     ``host``, ``segments`` and ``bad`` (1, 0 or null if not labelled)."""
-    counted = pages.groupBy("host", "segments").agg(
+    totals = pages.groupBy("host", "segments").agg(
         F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
     )
+    counted = written(totals, "url-templates")  # read at every level of the tree; the pages are read once
     # Rare segments become wildcards from the root down, each under its parent as generalised so far.
     tree = counted.withColumn("branch", F.array().cast("array<string>"))
     for level in range(1, LEVELS + 1):
