@@ -4,9 +4,9 @@ a smoothed word unigram baseline.
 The byte model predicts each byte bit by bit.  Every node of the tree of
 preceding bytes keeps a Krichevsky-Trofimov estimate per bit, and context-tree
 weighting mixes the estimates of all depths by how well each explains the
-training texts.  Preceding bytes are read as one of 32 classes, so the tree
-has the same bounded size for any corpus: one probability for each of 2**15
-contexts and 256 next bytes.
+training training texts.  Preceding bytes are read as one of 32 classes, six deep, and
+the contexts that the most bytes follow are the tree's nodes.  All bytes are
+counted, while the tree has a bounded size for any corpus.
 
 The baseline needs the count of every word, a table that grows with the
 corpus.  Words so frequent that only a bounded number can exist are looked up
@@ -33,27 +33,37 @@ FREQUENT_BYTES = 32
 SMOOTHING = 0.1
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
-DEPTH, CLASS_BITS = 3, 5
-CONTEXTS = 1 << (DEPTH * CLASS_BITS)
+DEPTH, CLASS_BITS = 6, 5
+CLASSES = 1 << CLASS_BITS
+#: Part of all bytes that must follow a context for it to become a node of the tree, and most nodes.
+LEAST_SHARE, MOST_NODES = 2e-6, 100_000
 #: Follows the last byte of a text; UTF-8 never contains it.
 END = 0xFF
+#: Counted cells that a task holds before it merges or hands them on.
+PENDING_CELLS = 1 << 22
 
 #: Class of a preceding byte: each lower-case letter, then space, other
 #: controls, digits, other ASCII, first and later bytes of longer characters.
-BYTE_CLASS = np.full(256, 29, np.uint32)
+BYTE_CLASS = np.full(256, 29, np.int64)
 BYTE_CLASS[97:123] = np.arange(26)
 BYTE_CLASS[:32], BYTE_CLASS[32], BYTE_CLASS[48:58] = 27, 26, 28
 BYTE_CLASS[192:], BYTE_CLASS[128:192] = 30, 31
 START_CLASS = 27
 
 
-def cells(data: bytes) -> np.ndarray:
-    """For each byte of a lower-cased text and its end: context * 256 + byte."""
+def bytes_and_contexts(data: bytes) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The bytes of a lower-cased text with its end, and the classes before each, nearest first."""
     b = np.frombuffer(data + bytes([END]), np.uint8)
-    before = np.concatenate((np.full(DEPTH, START_CLASS, np.uint32), BYTE_CLASS[b[:-1]]))
-    context = np.zeros(len(b), np.uint32)
-    for back in range(DEPTH):  # the nearest byte takes the highest bits
-        context = context << CLASS_BITS | before[DEPTH - 1 - back : DEPTH - 1 - back + len(b)]
+    before = np.concatenate((np.full(DEPTH, START_CLASS), BYTE_CLASS[b[:-1]]))
+    return b, [before[DEPTH - back : DEPTH - back + len(b)] for back in range(1, DEPTH + 1)]
+
+
+def cells(data: bytes) -> np.ndarray:
+    """For each byte of a text and its end: context * 256 + byte; the nearest class takes the highest bits."""
+    b, classes = bytes_and_contexts(data)
+    context = np.zeros(len(b), np.int64)
+    for c in classes:
+        context = context << CLASS_BITS | c
     return context << 8 | b
 
 
@@ -64,89 +74,159 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(below)
 
 
-def bit_counts(byte_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each of the 255 nodes of a byte's bits was followed by 0 and by 1."""
-    totals = [byte_counts]
-    while totals[0].shape[-1] > 2:
-        totals.insert(0, totals[0][..., ::2] + totals[0][..., 1::2])
-    zeros, ones = (np.concatenate([t[..., side::2] for t in totals], axis=-1) for side in (0, 1))
-    return zeros, ones
+def estimator_log(counts: np.ndarray) -> np.ndarray:
+    """Log probability that the Krichevsky-Trofimov estimator gives to bits with these counts of 0 and 1 (last axis)."""
+    out, seen = np.zeros(counts.shape[:-1]), counts.any(axis=-1)
+    zeros, ones = counts[seen].T
+    out[seen] = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+    return out
+
 
+def estimate(counts: np.ndarray) -> np.ndarray:
+    """The estimator's chance of a 1 after these counts."""
+    return (counts[..., 1] + 0.5) / (counts.sum(axis=-1) + 1)
 
-class Subtree:
-    """A node of the context tree and all below it.
 
-    ``own`` is the log probability that the weighted subtree gives to its
-    training bits.  Per level, ``stay`` is the weight of the node's own
-    estimate against those below it, and ``estimate`` its chance of a 1.
+class ContextTree:
+    """Contexts as nodes, the root first, and every node after its parent.
+
+    A node is a 1 followed by the classes of its context, nearest first.  All
+    contexts below a node that are not nodes themselves form its rest.
     """
 
-    def __init__(self, byte_counts: np.ndarray, below: np.ndarray | None = None) -> None:
-        zeros, ones = bit_counts(byte_counts)
-        # The Krichevsky-Trofimov estimator's log probability of such a sequence of bits.
-        kt = log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
-        self.own, self.stay = kt, np.ones_like(kt)
-        if below is not None:
-            self.own = np.logaddexp(kt, below) - np.log(2)
-            self.stay = np.exp(kt - np.log(2) - self.own)
-        self.estimate = (ones + 0.5) / (zeros + ones + 1)
-
-
-def branch(byte_counts: np.ndarray) -> list[Subtree]:
-    """The levels below one nearest byte, from the top; the last axis of ``byte_counts`` is the next byte."""
-    levels = [Subtree(byte_counts)]
-    while byte_counts.ndim > 1:
-        byte_counts = byte_counts.sum(axis=-2)
-        levels.insert(0, Subtree(byte_counts, levels[0].own.sum(axis=-2)))
-    return levels
-
-
-def next_byte_logs(counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each next byte (columns) in each context (rows), from their counts."""
-    width = 1 << CLASS_BITS
-    counts = counts.reshape(*[width] * DEPTH, 256)
-    below = sum(branch(part.astype(np.float64))[0].own for part in counts)  # a branch at a time, to save memory
-    root = Subtree(counts.sum(axis=tuple(range(DEPTH)), dtype=np.float64), below)
-    out = np.empty((width, CONTEXTS // width, 256), np.float32)
-    for place, part in zip(out, counts):
-        mixed, weight = root.stay * root.estimate, 1 - root.stay
-        for depth, level in enumerate(branch(part.astype(np.float64))):
-            if depth:
-                mixed, weight = mixed[..., None, :], weight[..., None, :]
-            mixed = mixed + weight * level.stay * level.estimate
-            weight = weight * (1 - level.stay)
-        logs, at = np.zeros((*mixed.shape[:-1], 1)), 0
-        while (n := logs.shape[-1]) < 256:
-            one = mixed[..., at : at + n]
-            logs = np.stack((logs + np.log10(1 - one), logs + np.log10(one)), axis=-1).reshape(*logs.shape[:-1], 2 * n)
-            at += n
-        place[:] = logs.reshape(-1, 256)
-    return out.reshape(CONTEXTS, 256)
-
-
-def byte_model(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """What ``next_byte_logs`` makes of the bytes of all texts."""
+    def __init__(self, nodes: np.ndarray) -> None:
+        self.nodes = np.sort(nodes)
+        self.parent = np.searchsorted(self.nodes, self.nodes >> CLASS_BITS)
+        edges = np.searchsorted(self.nodes, [1 << CLASS_BITS * d for d in range(1, DEPTH + 2)])
+        #: Per depth, from the top: its nodes, their distinct parents, and where each parent's children start.
+        self.levels = [
+            (slice(a, b), *np.unique(self.parent[a:b], return_index=True)) for a, b in zip(edges, edges[1:]) if b > a
+        ]
+
+    def steps(self) -> np.ndarray:
+        """Where each class leads from each node; numbers from ``len(nodes)`` on are rests, which are never left."""
+        n = len(self.nodes)
+        out = np.tile(np.arange(n, 2 * n, dtype=np.int32), 2).repeat(CLASSES)
+        out[self.parent[1:] * CLASSES + (self.nodes[1:] & (CLASSES - 1))] = np.arange(1, n)
+        return out
+
+    def chances(self, rest: np.ndarray) -> np.ndarray:
+        """Weighted chance of a 1 in the rest of each node, or in the node if
+        it has no children, from the rests' counts of 0 and 1 (last axis)."""
+        total = rest.copy()
+        for here, parents, first in reversed(self.levels):
+            total[parents] += np.add.reduceat(total[here], first, axis=0)
+        own, stay = estimator_log(total), np.ones(total.shape[:-1])
+        for here, parents, first in reversed(self.levels):
+            alone = own[parents] - np.log(2)
+            below = np.add.reduceat(own[here], first, axis=0) + estimator_log(rest[parents]) - np.log(2)
+            own[parents] = np.logaddexp(alone, below)
+            stay[parents] = np.exp(alone - own[parents])
+        mixed, weight = stay * estimate(total), 1 - stay
+        reach = np.ones_like(stay)
+        for here, _, _ in self.levels:
+            parent = self.parent[here]
+            reach[here] = reach[parent] * weight[parent]
+            mixed[here] = mixed[parent] + reach[here] * mixed[here]
+        return mixed + reach * weight * estimate(rest)
+
+
+def next_byte_logs(tree: ContextTree, rest: np.ndarray) -> np.ndarray:
+    """log10 probability of each next byte (columns) in the rest of each node
+    (rows), from the counts of next bytes there.  A byte is eight bits, each
+    predicted after those before it."""
+    out, width = np.zeros(rest.shape, np.float32), 1
+    while width < 256:
+        counts, logs = (x.reshape(len(x), width, 2, -1) for x in (rest, out))
+        for start in range(0, width, 8):  # a few bits at a time, to save memory
+            part = slice(start, start + 8)
+            one = tree.chances(counts[:, part].sum(axis=-1, dtype=np.float64))
+            logs[:, part] += np.log10(np.stack((1 - one, one), axis=-1))[..., None]
+        width *= 2
+    return out
+
+
+class ByteModel:
+    """Looks up the log10 probability of texts."""
+
+    def __init__(self, steps: np.ndarray, logs: np.ndarray | None = None) -> None:
+        self.steps, self.logs = steps, logs
+
+    def rows(self, classes: list[np.ndarray]) -> np.ndarray:
+        """The deepest node that each context leads to."""
+        at, nodes = np.zeros(len(classes[0]), np.int64), len(self.steps) // CLASSES // 2
+        for c in classes:
+            at = self.steps[at * CLASSES + c]
+        return np.where(at < nodes, at, at - nodes).astype(np.int64)
+
+    def score(self, data: bytes) -> float:
+        b, classes = bytes_and_contexts(data)
+        return float(self.logs[self.rows(classes), b].sum(dtype=np.float64))
+
+
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Counts of cells, added up."""
+    cell, place = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+    n = np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
+
+
+def cell_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``(cell, n)``: how often each byte follows each context, over all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CONTEXTS * 256, np.int64)
+        parts, size = [], 0
         for batch in batches:
             for piece in slices(batch, "_text"):
                 found = np.concatenate([cells(x.lower()) for x in texts(piece.column("_text"))])
-                seen, n = np.unique(found, return_counts=True)
-                total[seen] += n
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[seen])], names=["cell", "n"])
-
-    rows = (
-        docs.select(F.col(text).alias("_text"))
-        .mapInArrow(count, "cell int, n long")
-        .groupBy("cell")
+                parts.append(np.unique(found, return_counts=True))
+                size += len(parts[-1][0])
+                if size > PENDING_CELLS:
+                    yield merged(parts)
+                    parts, size = [], 0
+        if parts:
+            yield merged(parts)
+
+    counted = docs.select(F.col(text).alias("_text")).mapInArrow(count, "cell long, n long")
+    return counted.groupBy("cell").agg(F.sum("n").alias("n"))
+
+
+def byte_model(docs: DataFrame, text: str = "text") -> ByteModel:
+    """A model of the bytes of all texts.
+
+    The tree has the contexts that the most bytes follow.  At most
+    ``DEPTH / LEAST_SHARE`` contexts can reach the least share, and the counts
+    that come to the driver are one per node and next byte at most.
+    """
+    spark = docs.sparkSession
+    counted = written(cell_counts(docs, text), "byte-contexts")
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    full = F.shiftright("cell", 8).bitwiseOR(F.lit(1 << CLASS_BITS * DEPTH))
+    common = (
+        counted.groupBy(full.alias("full"))
         .agg(F.sum("n").alias("n"))
-        .toPandas()  # a row per cell at most
+        .select(F.explode(F.array(*(F.shiftright("full", CLASS_BITS * up) for up in range(DEPTH)))).alias("node"), "n")
+        .groupBy("node")
+        .agg(F.sum("n").alias("n"))
+        .filter(F.col("n") >= LEAST_SHARE * total)
+        .toPandas()
+        .sort_values(["n", "node"], ascending=[False, True])  # parents come before their children
     )
-    counts = np.zeros(CONTEXTS * 256, np.int64)
-    counts[rows.cell] = rows.n
-    return next_byte_logs(counts.reshape(CONTEXTS, 256))
+    tree = ContextTree(np.concatenate(([1], common.node.to_numpy(np.int64)[: MOST_NODES - 1])))
+    steps = spark.sparkContext.broadcast(tree.steps())
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = ByteModel(steps.value)
+        for batch in batches:
+            cell = batch.column("cell").to_numpy()
+            classes = [cell >> 8 + CLASS_BITS * (DEPTH - back) & CLASSES - 1 for back in range(1, DEPTH + 1)]
+            slot = model.rows(classes) << 8 | cell & 255
+            yield pa.RecordBatch.from_arrays([pa.array(slot), batch.column("n")], names=["slot", "n"])
+
+    rows = counted.mapInArrow(place, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    rest = np.zeros((len(tree.nodes), 256), np.float32)
+    rest.reshape(-1)[rows.slot] = rows.n
+    return ByteModel(steps.value, next_byte_logs(tree, rest))
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -191,8 +271,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     )
 
     def build():
-        table, lengths = shared.value
-        lengths = lengths.reshape(-1)
+        table, model = shared.value
 
         def score(piece: pa.RecordBatch):
             rows = []
@@ -201,9 +280,7 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
                 words = data.split()
                 found = [table[w] for w in words if w in table]
                 rare = [w for w in words if w not in table]
-                rows.append(
-                    (len(words) + 1, len(found), sum(found), float(lengths[cells(data)].sum(dtype=np.float64)), rare)
-                )
+                rows.append((len(words) + 1, len(found), sum(found), model.score(data), rare))
             return [list(x) for x in zip(*rows)]
 
         return score

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -49,14 +50,18 @@ def test_word_scores_match_their_formula(spark, monkeypatch):
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
 
 
+def small_tree() -> language_model.ContextTree:
+    """The root, classes 3 and 5, and class 7 before class 3."""
+    return language_model.ContextTree(np.array([1, 1 << 5 | 3, 1 << 5 | 5, (1 << 5 | 3) << 5 | 7]))
+
+
 def test_next_bytes_are_a_distribution():
     rng = np.random.default_rng(1)
-    counts = np.zeros((language_model.CONTEXTS, 256), np.int64)
-    counts[rng.integers(0, 2000, 5000), rng.integers(0, 256, 5000)] += rng.integers(1, 1000, 5000)
-    logs = language_model.next_byte_logs(counts).astype(np.float64)
+    rest = rng.integers(0, 1000, (4, 256)) * (rng.random((4, 256)) < 0.1).astype(np.float32)
+    logs = language_model.next_byte_logs(small_tree(), rest).astype(np.float64)
     assert np.allclose((10**logs).sum(axis=1), 1, atol=1e-4)
-    often = np.unravel_index(counts.argmax(), counts.shape)
-    assert logs[often] > np.log10(0.05)
+    often = np.unravel_index(rest.argmax(), rest.shape)
+    assert logs[often] > np.log10(0.01)
 
 
 def test_estimator_matches_its_sequential_form():
@@ -64,9 +69,38 @@ def test_estimator_matches_its_sequential_form():
     for bit in (1, 1, 0, 1, 0, 0, 0, 1):
         expected += math.log(((ones if bit else zeros) + 0.5) / (zeros + ones + 1))
         zeros, ones = zeros + (not bit), ones + bit
-    counts = np.zeros(256)
-    counts[[0, 128]] = zeros, ones
-    assert language_model.Subtree(counts).own[0] == pytest.approx(expected)
+    assert language_model.estimator_log(np.array([[zeros, ones], [0, 0]])) == pytest.approx([expected, 0])
+
+
+def test_weighted_chance_is_the_ratio_of_weighted_probabilities():
+    """One more 1 in a context multiplies the whole tree's probability by its chance."""
+    rest = np.array([[4, 1], [0, 6], [3, 3], [9, 0]], np.float64)  # of the root, 3, 5, and 7 before 3
+    kt = lambda counts: math.exp(language_model.estimator_log(np.array([counts]))[0])
+
+    def probability(r):
+        inner = (kt(r[1] + r[3]) + kt(r[1]) * kt(r[3])) / 2
+        return (kt(r.sum(axis=0)) + kt(r[0]) * inner * kt(r[2])) / 2
+
+    found = small_tree().chances(rest[:, None])[:, 0]
+    for i in range(4):
+        more = rest.copy()
+        more[i, 1] += 1
+        assert found[i] == pytest.approx(probability(more) / probability(rest))
+
+
+def test_contexts_lead_to_their_deepest_node():
+    model = language_model.ByteModel(small_tree().steps())
+    nearest, before = np.array([3, 3, 5, 9]), np.array([7, 8, 7, 3])
+    others = [np.full(4, 3)] * (language_model.DEPTH - 2)
+    assert model.rows([nearest, before, *others]).tolist() == [3, 1, 2, 0]
+
+
+def test_held_out_texts_are_likelier_than_by_word_counts(spark, mid_dir):
+    docs = spark.read.parquet(str(Path(mid_dir).parent / "sf0.1" / "documents.parquet")).select("doc_id", "text")
+    held_out = remainder("doc_id", 10) == 0
+    scored = language_model.score_texts(docs.filter(held_out), docs.filter(~held_out))
+    total = scored.selectExpr("sum(score) as score", "sum(base_score) as base").first()
+    assert total.score > total.base
 
 
 def test_scores_of_odd_rows(spark):
