@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +37,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 DEPTH, CLASS_BITS = 6, 5
 CLASSES = 1 << CLASS_BITS
 #: Part of all bytes that must follow a context for it to become a node of the tree, and most nodes.
-LEAST_SHARE, MOST_NODES = 2e-6, 100_000
+LEAST_SHARE, MOST_NODES = 2e-6, 1 << 16
 #: Follows the last byte of a text; UTF-8 never contains it.
 END = 0xFF
 #: Counted cells that a task holds before it merges or hands them on.
@@ -138,8 +139,8 @@ def next_byte_logs(tree: ContextTree, rest: np.ndarray) -> np.ndarray:
     out, width = np.zeros(rest.shape, np.float32), 1
     while width < 256:
         counts, logs = (x.reshape(len(x), width, 2, -1) for x in (rest, out))
-        for start in range(0, width, 8):  # a few bits at a time, to save memory
-            part = slice(start, start + 8)
+        for start in range(0, width, 4):  # a few bits at a time, to save memory
+            part = slice(start, start + 4)
             one = tree.chances(counts[:, part].sum(axis=-1, dtype=np.float64))
             logs[:, part] += np.log10(np.stack((1 - one, one), axis=-1))[..., None]
         width *= 2
@@ -149,15 +150,15 @@ def next_byte_logs(tree: ContextTree, rest: np.ndarray) -> np.ndarray:
 class ByteModel:
     """Looks up the log10 probability of texts."""
 
-    def __init__(self, steps: np.ndarray, logs: np.ndarray | None = None) -> None:
-        self.steps, self.logs = steps, logs
+    def __init__(self, tree: ContextTree, logs: np.ndarray | None = None) -> None:
+        self.size, self.steps, self.logs = len(tree.nodes), tree.steps(), logs
 
     def rows(self, classes: list[np.ndarray]) -> np.ndarray:
         """The deepest node that each context leads to."""
-        at, nodes = np.zeros(len(classes[0]), np.int64), len(self.steps) // CLASSES // 2
+        at = np.zeros(len(classes[0]), np.int64)
         for c in classes:
             at = self.steps[at * CLASSES + c]
-        return np.where(at < nodes, at, at - nodes).astype(np.int64)
+        return np.where(at < self.size, at, at - self.size).astype(np.int64)
 
     def score(self, data: bytes) -> float:
         b, classes = bytes_and_contexts(data)
@@ -191,8 +192,17 @@ def cell_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return counted.groupBy("cell").agg(F.sum("n").alias("n"))
 
 
-def byte_model(docs: DataFrame, text: str = "text") -> ByteModel:
-    """A model of the bytes of all texts.
+def packed(logs: np.ndarray) -> bytes:
+    """Compressed half-precision numbers, as Spark keeps a copy of what it broadcasts on every disk."""
+    return zstandard.compress(logs.astype(np.float16).T.tobytes(), 3)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.float16).reshape(256, -1).T
+
+
+def byte_model(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, bytes]:
+    """Nodes and packed logs of a model of the bytes of all texts.
 
     The tree has the contexts that the most bytes follow.  At most
     ``DEPTH / LEAST_SHARE`` contexts can reach the least share, and the counts
@@ -213,10 +223,10 @@ def byte_model(docs: DataFrame, text: str = "text") -> ByteModel:
         .sort_values(["n", "node"], ascending=[False, True])  # parents come before their children
     )
     tree = ContextTree(np.concatenate(([1], common.node.to_numpy(np.int64)[: MOST_NODES - 1])))
-    steps = spark.sparkContext.broadcast(tree.steps())
+    nodes = spark.sparkContext.broadcast(tree.nodes)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = ByteModel(steps.value)
+        model = ByteModel(ContextTree(nodes.value))
         for batch in batches:
             cell = batch.column("cell").to_numpy()
             classes = [cell >> 8 + CLASS_BITS * (DEPTH - back) & CLASSES - 1 for back in range(1, DEPTH + 1)]
@@ -226,7 +236,7 @@ def byte_model(docs: DataFrame, text: str = "text") -> ByteModel:
     rows = counted.mapInArrow(place, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     rest = np.zeros((len(tree.nodes), 256), np.float32)
     rest.reshape(-1)[rows.slot] = rows.n
-    return ByteModel(steps.value, next_byte_logs(tree, rest))
+    return tree.nodes, packed(next_byte_logs(tree, rest))
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -271,7 +281,8 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     )
 
     def build():
-        table, model = shared.value
+        table, (nodes, logs) = shared.value
+        model = ByteModel(ContextTree(nodes), unpacked(logs))
 
         def score(piece: pa.RecordBatch):
             rows = []

@@ -89,7 +89,7 @@ def test_weighted_chance_is_the_ratio_of_weighted_probabilities():
 
 
 def test_contexts_lead_to_their_deepest_node():
-    model = language_model.ByteModel(small_tree().steps())
+    model = language_model.ByteModel(small_tree())
     nearest, before = np.array([3, 3, 5, 9]), np.array([7, 8, 7, 3])
     others = [np.full(4, 3)] * (language_model.DEPTH - 2)
     assert model.rows([nearest, before, *others]).tolist() == [3, 1, 2, 0]
