@@ -4,7 +4,7 @@ a smoothed word unigram baseline.
 The byte model predicts each byte bit by bit.  Every node of the tree of
 preceding bytes keeps a Krichevsky-Trofimov estimate per bit, and context-tree
 weighting mixes the estimates of all depths by how well each explains the
-training training texts.  Preceding bytes are read as one of 32 classes, six deep, and
+training texts.  Preceding bytes are read as one of 32 classes, six deep, and
 the contexts that the most bytes follow are the tree's nodes.  All bytes are
 counted, while the tree has a bounded size for any corpus.
 
@@ -219,7 +219,8 @@ def byte_model(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, bytes]:
         .groupBy("node")
         .agg(F.sum("n").alias("n"))
         .filter(F.col("n") >= LEAST_SHARE * total)
-        .toPandas()
+        .toArrow()
+        .to_pandas()
         .sort_values(["n", "node"], ascending=[False, True])  # parents come before their children
     )
     tree = ContextTree(np.concatenate(([1], common.node.to_numpy(np.int64)[: MOST_NODES - 1])))
@@ -233,9 +234,11 @@ def byte_model(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, bytes]:
             slot = model.rows(classes) << 8 | cell & 255
             yield pa.RecordBatch.from_arrays([pa.array(slot), batch.column("n")], names=["slot", "n"])
 
-    rows = counted.mapInArrow(place, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    # Arrow columns take 16 bytes a count on the driver, row objects over 200.
+    rows = counted.mapInArrow(place, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     rest = np.zeros((len(tree.nodes), 256), np.float32)
-    rest.reshape(-1)[rows.slot] = rows.n
+    rest.reshape(-1)[rows["slot"].to_numpy()] = rows["n"].to_numpy()
+    del rows
     return tree.nodes, packed(next_byte_logs(tree, rest))
 
 
@@ -264,9 +267,11 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     n, vocabulary = total.n + ends, total.v + (ends > 0)
     bound = F.lit(max(1.0, FREQUENT_SHARE * n))
     is_frequent = (F.col("n") >= bound) & (F.octet_length("word") <= FREQUENT_BYTES)
-    frequent = counts.filter(is_frequent).toPandas()
-    known = dict(zip((w.encode() for w in frequent.word), np.log10(frequent.n + SMOOTHING).tolist()))
-    shared = spark.sparkContext.broadcast((known, byte_model(training, text)))
+    bytes_model = byte_model(training, text)  # before the words are held, as it takes the most memory
+    frequent = counts.filter(is_frequent).toArrow()
+    words = frequent["word"].cast(pa.binary()).to_pylist()
+    known = dict(zip(words, np.log10(frequent["n"].to_numpy() + SMOOTHING).tolist()))
+    shared = spark.sparkContext.broadcast((known, bytes_model))
     end_score = float(np.log10(ends + SMOOTHING))
     unseen, norm = float(np.log10(SMOOTHING)), float(np.log10(n + SMOOTHING * (vocabulary + 1)))
 
