@@ -21,7 +21,8 @@ from docketflow.functions import payload as P
 from docketflow.operators import marks as M
 from docketflow.operators import normalize as N
 from docketflow.operators import wrap as W
-from docketflow.sinks.warehouse import DEAD_LETTERS, EVENTS, LANDING, Warehouse, new_load_id
+from docketflow.session import new_work_dir
+from docketflow.sinks.warehouse import DEAD_LETTERS, EVENTS, LANDING, Warehouse, new_load_id, write_snapshot
 
 
 @dataclass
@@ -177,9 +178,9 @@ def decode_letter_payloads(letters: DataFrame) -> DataFrame:
 def map_letters(letters: DataFrame, mappings: Mapping[str, N.PayloadMapping] = N.DEFAULT_MAPPINGS) -> DataFrame:
     """Letters with their canonical mapping and new ``reason`` (null = passes)."""
     decoded = decode_letter_payloads(letters)
+    kept = [c for c in letters.columns if c not in ("reason", "failed_at")]
     staged = decoded.select(
-        "message_id",
-        "payload",
+        *kept,
         "text",
         "decode_reason",
         P.text_at(P.parse(F.col("text")), "$.source").alias("_payload_source"),
@@ -189,37 +190,24 @@ def map_letters(letters: DataFrame, mappings: Mapping[str, N.PayloadMapping] = N
         "_payload_source",
         "text",
         mappings,
-        keep=["message_id", "payload", "decode_reason"],
+        keep=[*kept, "decode_reason"],
     )
     return mapped.withColumn("reason", F.coalesce(F.col("decode_reason"), F.col("reason"))).drop("decode_reason")
 
 
-def retry_dead_letters(
-    warehouse: Warehouse,
-    letters: DataFrame,
-    quarantine_path: str,
-    load_id: str | None = None,
-) -> tuple[str, DataFrame]:
-    """Replay quarantined payloads through decoding and mapping.
+def retry_dead_letters(warehouse: Warehouse) -> DataFrame:
+    """Replay the quarantine through decoding and mapping.
 
-    Recovered rows are appended to the canonical history; the letters that
-    still fail are written, with their new reason, as the new quarantine at
-    ``quarantine_path``.  Returns the load id and the recovered rows.
+    Recovered rows are appended to the canonical history, and the quarantine is
+    rewritten with the letters that still fail, each with its new reason.
+    Returns the recovered rows with their message ids.  A run that repeats one
+    which failed before the rewrite replaces that run's rows.
     """
-    load_id = load_id or new_load_id("retry")
-    mapped = map_letters(letters).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        recovered = mapped.where(F.col("reason").isNull())
-        warehouse.append(recovered.select(*S.EVENT_COLUMNS), EVENTS, load_id)
-        (
-            mapped.where(F.col("reason").isNotNull())
-            .select("message_id", "payload", "reason", F.current_timestamp().alias("failed_at"))
-            .write.mode("overwrite")
-            .parquet(quarantine_path)
-        )
-        out = recovered.select("message_id", *S.EVENT_COLUMNS)
-        path = f"{quarantine_path.rstrip('/')}_recovered"
-        out.write.mode("overwrite").parquet(path)
-    finally:
-        mapped.unpersist()
-    return load_id, letters.sparkSession.read.parquet(path)
+    load_id = f"retry-{warehouse.rewrites(DEAD_LETTERS)}"
+    letters = warehouse.read(DEAD_LETTERS)
+    mapped = write_snapshot(map_letters(letters), new_work_dir(warehouse.spark, "mapped-letters"))
+    recovered = mapped.where(F.col("reason").isNull())
+    warehouse.append(recovered.select(*S.EVENT_COLUMNS), EVENTS, load_id)
+    failing = mapped.where(F.col("reason").isNotNull())
+    warehouse.rewrite(failing.withColumn("failed_at", F.current_timestamp()), DEAD_LETTERS)
+    return recovered.select("message_id", *S.EVENT_COLUMNS)

@@ -247,6 +247,7 @@ def append_ledger(warehouse: Warehouse, attempts: DataFrame, load_id: str | None
     return load_id
 
 
-def compact_ledger(ledger: DataFrame, out_path: str) -> DataFrame:
-    """Rewrite the ledger with each reminder key once, at ``out_path``."""
-    return write_snapshot(ledger.select(*S.REMINDER_KEY).distinct(), out_path, [*S.BUSINESS_KEY, "event_timestamp"])
+def compact_ledger(warehouse: Warehouse) -> DataFrame:
+    """Rewrite the ledger with each reminder key once; returns the new ledger."""
+    warehouse.rewrite(warehouse.read(LEDGER).distinct(), LEDGER)
+    return warehouse.read(LEDGER)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from docketflow import schema as S
 from docketflow.functions.times import micros_of
+from docketflow.operators import audit as AU
 from docketflow.operators import marks as M
 from docketflow.operators import normalize as N
 from docketflow.operators import records as REC
@@ -34,6 +35,23 @@ PRESENT = datetime(2025, 9, 1, tzinfo=timezone.utc)
 REPLAY_START = datetime(2025, 8, 1, tzinfo=timezone.utc)
 REPLAY_END = datetime(2025, 8, 24, tzinfo=timezone.utc)
 
+# The moment the audit of reminders looks back from.
+AUDITED_UNTIL = datetime(2025, 9, 10, tzinfo=timezone.utc)
+# Tables that the service stores itself, and those of the source systems.
+STORED_TABLES = (
+    "landing_events",
+    "case_events",
+    "reminder_ledger",
+    "send_attempts",
+    "failed_payloads",
+    "client_purchases",
+    "case_notes",
+)
+SOURCE_TABLES = ("case_documents", "crm_records")
+# Source systems to admit, and the client who asked for erasure.
+NEW_SOURCES = ("hubspot", "zendesk")
+ERASED_CLIENT = "CLIENT-000000042"
+
 
 def _tables(spark: SparkSession, folder: str) -> Tables:
     configure_session(spark)
@@ -189,6 +207,12 @@ def _warehouse(spark: SparkSession, folder: str, job: str, **base: str):
     return Warehouse(spark, new_work_dir(spark, job), {table: [t.path(name)] for table, name in base.items()})
 
 
+def _ingest_warehouse(spark: SparkSession, folder: str, job: str, **more: str):
+    """A warehouse with the folder's landing table, history and quarantine."""
+    base = {"source_event": "landing_events", "attorney_events": "case_events", "dead_letters": "failed_payloads"}
+    return _warehouse(spark, folder, job, **base, **more)
+
+
 def create_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the warehouse's tables and its latest-state view if absent.
 
@@ -267,14 +291,7 @@ def transform_increment(spark: SparkSession, folder: str) -> DataFrame:
     from docketflow.sinks.warehouse import EVENTS
 
     _tables(spark, folder)
-    wh = _warehouse(
-        spark,
-        folder,
-        "transform",
-        source_event="landing_events",
-        attorney_events="case_events",
-        dead_letters="failed_payloads",
-    )
+    wh = _ingest_warehouse(spark, folder, "transform")
     return wh.read_load(EVENTS, run(wh).load_id)
 
 
@@ -284,14 +301,7 @@ def batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from docketflow.sinks.warehouse import EVENTS
 
     t = _tables(spark, folder)
-    wh = _warehouse(
-        spark,
-        folder,
-        "batch-ingest",
-        source_event="landing_events",
-        attorney_events="case_events",
-        dead_letters="failed_payloads",
-    )
+    wh = _ingest_warehouse(spark, folder, "batch-ingest")
     return wh.read_load(EVENTS, run(wh, t.case_documents, t.crm_records).load_id)
 
 
@@ -309,10 +319,8 @@ def retry_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the quarantine; returns the letters that now map."""
     from docketflow.plans.ingest import retry_dead_letters as run
 
-    t = _tables(spark, folder)
-    wh = _warehouse(spark, folder, "retry")
-    _, recovered = run(wh, t.failed_payloads, f"{wh.root}/quarantine")
-    return recovered
+    _tables(spark, folder)
+    return run(_warehouse(spark, folder, "retry", dead_letters="failed_payloads"))
 
 
 def reminder_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,10 +384,9 @@ def recurring_reminder_run(spark: SparkSession, folder: str) -> DataFrame:
 def compact_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger rewritten with each reminder key once."""
     from docketflow.plans.reminder_job import compact_ledger as run
-    from docketflow.session import new_work_dir
 
-    t = _tables(spark, folder)
-    return run(t.reminder_ledger, new_work_dir(spark, "ledger-compacted"))
+    _tables(spark, folder)
+    return run(_warehouse(spark, folder, "ledger", attorney_reminder="reminder_ledger"))
 
 
 def dedup_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,6 +398,55 @@ def dedup_versions(spark: SparkSession, folder: str) -> DataFrame:
     return write_snapshot(ST.dedup_versions(t.case_events), new_work_dir(spark, "versions"), S.STORAGE_KEY)
 
 
+def backfill_late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring in source records that arrived behind the landing mark; returns
+    the rows added to the history."""
+    from docketflow.plans.repair import backfill_late_records as run
+
+    t = _tables(spark, folder)
+    return run(_ingest_warehouse(spark, folder, "backfill"), t.case_documents, t.crm_records)
+
+
+def onboard_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Map the landed payloads of two new source systems; returns the rows added."""
+    from docketflow.plans.repair import onboard_sources as run
+
+    _tables(spark, folder)
+    return run(_ingest_warehouse(spark, folder, "onboard"), NEW_SOURCES)
+
+
+def follow_up_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch ingest, stream ingest and reminder run in one; returns the reminders sent."""
+    from docketflow.plans.service import follow_up_cycle as run
+
+    t = _tables(spark, folder)
+    wh = _ingest_warehouse(spark, folder, "cycle", attorney_reminder="reminder_ledger")
+    return run(
+        wh, t.case_documents, t.crm_records, folder, t.reminder_intervals, PRESENT, pattern="stream_batches.parquet"
+    )
+
+
+def separate_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Store history and ledger per client; returns each client's row counts."""
+    from docketflow.plans import client_data as CD
+    from docketflow.session import new_work_dir
+
+    t = _tables(spark, folder)
+    root = new_work_dir(spark, "clients")
+    events = CD.separate_by_client(t.case_events, f"{root}/attorney_events")
+    return CD.client_row_counts(events, CD.separate_by_client(t.reminder_ledger, f"{root}/attorney_reminder"))
+
+
+def erase_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the stored tables without one client's rows; returns what was removed."""
+    from docketflow.plans.client_data import erase_client as run
+    from docketflow.session import new_work_dir
+
+    t = _tables(spark, folder)
+    stored = {name: getattr(t, name) for name in STORED_TABLES}
+    return run(spark, stored, ERASED_CLIENT, new_work_dir(spark, "erased"))
+
+
 # --- reports ------------------------------------------------------------------
 
 
@@ -490,6 +546,18 @@ def reminder_replay(spark: SparkSession, folder: str) -> DataFrame:
     return TL.reminder_replay(t.case_events, t.reminder_ledger, t.reminder_intervals, REPLAY_START, REPLAY_END)
 
 
+def follow_up_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every expected reminder: when it fell due, and whether it went out in time."""
+    t = _tables(spark, folder)
+    return AU.follow_up_audit(t.case_events, t.reminder_intervals, t.reminder_ledger, t.send_attempts, AUDITED_UNTIL)
+
+
+def personal_data_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with e-mail addresses or phone numbers, per text column."""
+    t = _tables(spark, folder)
+    return AU.personal_data_inventory({name: getattr(t, name) for name in STORED_TABLES + SOURCE_TABLES})
+
+
 # --- stream records -------------------------------------------------------------
 
 

@@ -1,6 +1,6 @@
 """The system's tables as folders of Parquet files.
 
-Every table is append-only.  Each write goes to its own ``load_id=<id>``
+Jobs append to tables; only compaction and repair rewrite one.  Each write goes to its own ``load_id=<id>``
 sub-folder and replaces only that folder, so a retried load rewrites itself
 instead of doubling rows, and a run can read back exactly what it wrote.
 Within a load, rows are sorted by the table's sort key, which keeps Parquet
@@ -81,14 +81,45 @@ class Warehouse:
     base: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
+        """The folder of the table's loads; a rewritten table has a new one."""
+        done = self.rewrites(table)
+        return self._rewrite_path(table, done) if done else self._first_path(table)
+
+    def _first_path(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
 
+    def _rewrite_path(self, table: str, number: int) -> str:
+        return f"{self._first_path(table)}-rewrite-{number}"
+
+    def rewrites(self, table: str) -> int:
+        """How often the table was rewritten; unfinished attempts don't count."""
+        done = 0
+        while path_exists(self.spark, f"{self._rewrite_path(table, done + 1)}/_complete"):
+            done += 1
+        return done
+
+    def _base(self, table: str) -> Sequence[str]:
+        """Base segments, which a rewritten table no longer has."""
+        return () if self.rewrites(table) else self.base.get(table, ())
+
+    def rewrite(self, df: DataFrame, table: str) -> None:
+        """Replace all rows of a table, base segments included, by ``df``.
+
+        ``df`` may read the table itself.  Readers see the old rows until the new
+        ones are complete.  The old files stay where they are.  No other job may
+        write the table meanwhile.
+        """
+        path = self._rewrite_path(table, self.rewrites(table) + 1)
+        rows = conform(df, SCHEMAS[table]).sortWithinPartitions(*SORT_KEYS[table])
+        rows.write.mode("overwrite").parquet(f"{path}/load_id={new_load_id('rewrite')}")
+        ensure_dir(self.spark, f"{path}/_complete")
+
     def load_path(self, table: str, load_id: str) -> str:
         return f"{self.path(table)}/load_id={load_id}"
 
     def exists(self, table: str) -> bool:
         """Whether the table has a base segment or a folder of loads."""
-        return bool(self.base.get(table)) or path_exists(self.spark, self.path(table))
+        return bool(self._base(table)) or path_exists(self.spark, self.path(table))
 
     def create_missing(self, tables: Sequence[str] = CORE_TABLES) -> list[str]:
         """Create the folders of the tables that do not exist yet; returns
@@ -112,7 +143,7 @@ class Warehouse:
         first attempt did and rebuilds the whole load.
         """
         schema = SCHEMAS[table]
-        parts = [conform(self.spark.read.parquet(p), schema) for p in self.base.get(table, ())]
+        parts = [conform(self.spark.read.parquet(p), schema) for p in self._base(table)]
         if path_exists(self.spark, self.path(table)):
             with_load = StructType([*schema.fields, StructField("load_id", StringType())])
             loads = self.spark.read.schema(with_load).parquet(self.path(table))

@@ -22,6 +22,8 @@ TABLES = [
     "reminder_intervals",
     "send_attempts",
     "failed_payloads",
+    "client_purchases",
+    "case_notes",
 ]
 
 
