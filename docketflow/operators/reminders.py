@@ -50,10 +50,15 @@ def with_age(df: DataFrame, as_of: datetime) -> DataFrame:
     return df.withColumn("age_seconds", (now - F.unix_seconds("event_timestamp")).cast("long"))
 
 
-def due_filter(df: DataFrame) -> DataFrame:
-    """Rows quiet for at least their delay (inclusive); future rows never."""
+def is_due() -> Column:
+    """Whether a row has been quiet for at least its delay (inclusive); a future row never has."""
     age = F.col("age_seconds")
-    return df.where((age >= 0) & (age >= F.col("interval_minutes").cast("long") * 60))
+    return (age >= 0) & (age >= F.col("interval_minutes").cast("long") * 60)
+
+
+def due_filter(df: DataFrame) -> DataFrame:
+    """Rows that are due."""
+    return df.where(is_due())
 
 
 def filter_due(with_intervals: DataFrame, as_of: datetime) -> DataFrame:

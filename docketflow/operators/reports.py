@@ -47,24 +47,15 @@ def dead_letter_summary(letters: DataFrame) -> DataFrame:
 def mark_lag(landing: DataFrame, events: DataFrame) -> DataFrame:
     """Per source: landing mark, canonical mark and landed rows not yet moved."""
     canonical = M.collect_marks(M.event_marks(events))
-    pending = (
-        M.scan_landing(landing, canonical)
-        .groupBy(source_name(F.col("source_system")).alias("source_system"))
-        .agg(F.count(F.lit(1)).alias("pending"))
-    )
-    lm = M.landing_marks(landing).withColumnRenamed("mark", "landing_mark")
-    em = M.event_marks(events).withColumnRenamed("mark", "canonical_mark")
-    # Each side holds one row per known source.
-    return (
-        lm.join(F.broadcast(em), "source_system")
-        .join(F.broadcast(pending), "source_system", "left")
-        .select(
-            "source_system",
-            "landing_mark",
-            "canonical_mark",
-            F.coalesce(F.col("pending"), F.lit(0)).cast("long").alias("pending"),
-        )
-    )
+    marks = landing.sparkSession.createDataFrame([*canonical.items()], "source_system string, micros long")
+    moved = F.timestamp_micros("micros")
+    landed = F.coalesce(F.max("event_time"), F.timestamp_micros(F.lit(M.FIRST_MARK_MICROS)))
+    rows = landing.select(source_name(F.col("source_system")).alias("source_system"), "event_time")
+    # One row per known source, so every landed row finds its mark during the scan.
+    counted = rows.join(F.broadcast(marks), "source_system").unionByName(marks, allowMissingColumns=True)
+    return counted.groupBy("source_system", moved.alias("canonical_mark")).agg(
+        landed.alias("landing_mark"), F.count_if(F.col("event_time") >= moved).alias("pending")
+    ).select("source_system", "landing_mark", "canonical_mark", "pending")
 
 
 def ingest_quality_report(landing: DataFrame) -> DataFrame:
@@ -83,22 +74,22 @@ def payload_field_profile(landing: DataFrame) -> DataFrame:
         landing.select(source_name(F.col("source_system")).alias("source"), P.parse(F.col("event")).alias("v")),
         "payload-profile",
     )
-    objects = parsed.where(P.is_object(F.col("v")))
     attribute_keys = F.transform(
         F.coalesce(P.object_keys(F.col("v"), "$.attributes"), F.array().cast("array<string>")),
         lambda k: F.concat(F.lit("attributes."), k),
     )
-    fields = objects.select(
+    # A null field stands for the payload itself, so that one pass also counts the payloads.
+    payload = F.array(F.lit(None).cast("string"))
+    fields = parsed.where(P.is_object(F.col("v"))).select(
         "source",
-        F.explode(F.concat(P.object_keys(F.col("v")), attribute_keys)).alias("field"),
+        F.explode(F.concat(payload, P.object_keys(F.col("v")), attribute_keys)).alias("field"),
     )
     counts = fields.groupBy("source", "field").agg(F.count(F.lit(1)).alias("rows"))
-    totals = objects.groupBy("source").agg(F.count(F.lit(1)).alias("_total"))
-    return counts.join(totals, "source").select(
-        "source",
-        "field",
-        F.col("rows").cast("long").alias("rows"),
-        (F.col("rows") / F.col("_total")).cast("double").alias("share"),
+    total = F.max(F.when(F.col("field").isNull(), F.col("rows"))).over(Window.partitionBy("source"))
+    return (
+        counts.withColumn("share", F.col("rows") / total)
+        .where(F.col("field").isNotNull())
+        .select("source", "field", "rows", "share")
     )
 
 
@@ -194,16 +185,14 @@ def attorney_workload(events: DataFrame, ledger: DataFrame, intervals: DataFrame
     """Per attorney: open business keys, distinct cases, reminders due now and
     the oldest latest event time among its keys."""
     latest = latest_state(events).select(*S.BUSINESS_KEY, "event_timestamp")
-    due = R.unsent_candidates(R.due_filter(R.with_age(R.attach_intervals(latest, intervals), as_of)), ledger)
-    per_attorney = latest.groupBy("attorney_email").agg(
-        F.count(F.lit(1)).cast("long").alias("keys"),
-        F.countDistinct("case_id").cast("long").alias("cases"),
+    sent = ledger.select(*S.REMINDER_KEY).distinct().withColumn("_sent", F.lit(True))
+    keys = R.with_age(R.attach_intervals(latest, intervals), as_of).join(sent, S.REMINDER_KEY, "left")
+    return keys.groupBy("attorney_email").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.countDistinct("case_id").alias("cases"),
+        F.count_if(R.is_due() & F.col("_sent").isNull()).alias("due"),
         F.min("event_timestamp").alias("oldest_quiet"),
     )
-    due_counts = due.groupBy("attorney_email").agg(F.count(F.lit(1)).cast("long").alias("due"))
-    return per_attorney.join(due_counts, "attorney_email", "left").select(
-        "attorney_email", "keys", "cases", F.coalesce(F.col("due"), F.lit(0)).cast("long").alias("due"), "oldest_quiet"
-    )
 
 
 def reassigned_cases(events: DataFrame) -> DataFrame:

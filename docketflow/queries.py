@@ -422,7 +422,7 @@ def follow_up_cycle(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     wh = _ingest_warehouse(spark, folder, "cycle", attorney_reminder="reminder_ledger")
     return run(
-        wh, t.case_documents, t.crm_records, folder, t.reminder_intervals, PRESENT, pattern="stream_batches.parquet"
+        wh, t.case_documents, t.crm_records, folder, t.reminder_intervals, PRESENT, pattern="stream_batches.parquet*"
     )
 
 
@@ -584,7 +584,7 @@ def _run_stream(spark: SparkSession, folder: str, job: str):
     configure_session(spark)
     root = new_work_dir(spark, job)
     wh = Warehouse(spark, f"{root}/tables")
-    run_stream_ingest(spark, folder, wh, f"{root}/checkpoint", pattern="stream_batches.parquet")
+    run_stream_ingest(spark, folder, wh, f"{root}/checkpoint", pattern="stream_batches.parquet*")
     return wh
 
 
@@ -611,7 +611,7 @@ def upsert_latest_state(spark: SparkSession, folder: str) -> DataFrame:
 
     configure_session(spark)
     root = new_work_dir(spark, "latest-state")
-    run_latest_state_upsert(spark, folder, f"{root}/table", f"{root}/checkpoint", pattern="case_events.parquet")
+    run_latest_state_upsert(spark, folder, f"{root}/table", f"{root}/checkpoint", pattern="case_events.parquet*")
     return read_latest_state_table(spark, f"{root}/table")
 
 
@@ -661,6 +661,6 @@ def hybrid_ingest(spark: SparkSession, folder: str) -> DataFrame:
         t.crm_records,
         folder,
         f"{wh.root}/stream-checkpoint",
-        pattern="stream_batches.parquet",
+        pattern="stream_batches.parquet*",
     )
     return wh.read_load(EVENTS, batch_load).unionByName(wh.read_load(EVENTS, stream_load))

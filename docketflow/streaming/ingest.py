@@ -39,11 +39,15 @@ def stream_identity(spark: SparkSession, checkpoint: str) -> str:
 
 
 def read_deliveries(spark: SparkSession, folder: str, pattern: str = "*", max_files_per_trigger: int | None = None):
-    """Stream of delivery batches from Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(S.STREAM_BATCH_SCHEMA).option("pathGlobFilter", pattern)
+    """Stream of delivery batches from Parquet files arriving in ``folder``.
+
+    ``pattern`` picks files, or folders of part files, and needs a wildcard:
+    Spark's file stream takes a plain path for a folder.
+    """
+    reader = spark.readStream.schema(S.STREAM_BATCH_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def write_delivery_batch(batch: DataFrame, warehouse: Warehouse, load_id: str) -> None:

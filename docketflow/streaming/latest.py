@@ -174,11 +174,12 @@ def start_latest_state_upsert(
 
 
 def read_event_stream(spark: SparkSession, folder: str, pattern: str = "*", max_files_per_trigger: int | None = None):
-    """Stream of canonical events from Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(S.EVENTS_SCHEMA).option("pathGlobFilter", pattern)
+    """Stream of canonical events from the Parquet files, or folders of part
+    files, in ``folder`` that match ``pattern``, which needs a wildcard."""
+    reader = spark.readStream.schema(S.EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def run_latest_state_upsert(

@@ -119,7 +119,7 @@ def test_a_second_cycle_adds_and_sends_nothing(spark, scratch, small_dir):
     t = Tables(spark, small_dir)
     base = {LANDING: "landing_events", EVENTS: "case_events", DEAD_LETTERS: "failed_payloads", LEDGER: "reminder_ledger"}
     wh = Warehouse(spark, scratch, {table: [t.path(name)] for table, name in base.items()})
-    args = wh, t.case_documents, t.crm_records, small_dir, t.reminder_intervals, Q.PRESENT, "stream_batches.parquet"
+    args = wh, t.case_documents, t.crm_records, small_dir, t.reminder_intervals, Q.PRESENT, "stream_batches.parquet*"
     sent = follow_up_cycle(*args)
     assert sent.columns == S.MESSAGE_COLUMNS and sent.count() > 0
     size = wh.read(EVENTS).count()
