@@ -21,8 +21,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the learned model takes for bad ones."""
-    scored = quality_classifier.score_quality(docs, quality_model(spark, sf_dir, docs))
+    """Drop documents that the learned model takes for bad ones.
+
+    The model learns from the labelled documents of the whole table: those
+    that earlier stages kept hold hardly any example of a bad one.
+    """
+    labelled = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    scored = quality_classifier.score_quality(docs, quality_model(spark, sf_dir, labelled))
     return scored.filter("predicted = 1").select(docs.columns)
 
 
