@@ -102,7 +102,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Centroids:
     """Centroids of every language that ``docs`` names.
 
     Document frequencies cover all rows with a language.  The centroids are
-    fitted on at most ``TRAIN_SAMPLE`` texts per language, chosen by hash.
+    fitted on at most ``TRAIN_SAMPLE`` different texts per language, chosen by
+    hash.
     """
     known = docs.select(F.col(text).alias("_text"), F.col(lang).alias("_lang")).filter("_lang is not null")
     frequency, n = document_frequencies(known, "_text")
@@ -112,10 +113,10 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Centroids:
     # Only hashes are sorted; the texts of the chosen ones follow by a join with the few that were chosen.
     chosen = (
         hashed.select("_lang", "_hash")
+        .distinct()  # copies of one text would fill the sample
         .withColumn("_rank", F.row_number().over(order))
         .filter(F.col("_rank") <= TRAIN_SAMPLE)
         .select("_lang", "_hash")
-        .distinct()
     )
     field = T.StructType([T.StructField("vector", T.BinaryType())])
 

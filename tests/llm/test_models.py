@@ -35,6 +35,13 @@ def test_texts_without_letters_are_undetermined(spark):
     assert language_id.identify(odd_documents(spark, "lang_pred int, score int"), model).count() == 10
 
 
+def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAIN_SAMPLE", 4)
+    texts = ["river stone", "light under", "every garden", "small window"]
+    docs = spark.createDataFrame([(t, "en") for t in texts * 10], "text string, lang string")
+    assert len(language_id.train(docs).vectors) > 1  # one text alone has one centroid
+
+
 def test_word_scores_match_their_formula(spark, monkeypatch):
     texts = [sentence(i, 60).title() for i in range(30)] + ["unseen words only", "", None]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
