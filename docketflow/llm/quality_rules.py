@@ -18,12 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docketflow.llm.batches import add_columns, bounded_sample, byte_trigrams, slices, texts
+from docketflow.llm.batches import add_columns, byte_trigrams, slices, texts
 
 #: Trigram buckets of the two multinomials.
 BUCKETS = 1 << 15
-#: Trusted documents that are counted at most.
-TRUSTED_SAMPLE = 20_000
 #: Part of the corpus in the trusted multinomial, so that a trigram without trusted text counts as rare there, not as impossible.
 CORPUS_SHARE = 0.01
 #: Mean log-likelihood ratio per trigram below which a document is rejected.
@@ -79,14 +77,12 @@ def measures(data: bytes) -> tuple[int, int, int, int, int]:
 def trigram_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
     """log(trusted share / corpus share) per bucket.
 
-    Counts cover every document of ``docs``; the trusted side takes at most
-    ``TRUSTED_SAMPLE`` keys of ``trusted``.  With no trusted text all ratios
-    are zero.
+    Counts cover every document of ``docs``, and on the trusted side every one
+    whose key is in ``trusted``.  With no trusted text all ratios are zero.
     """
-    sample = bounded_sample(trusted.select(F.col(key).alias("_key")).na.drop().distinct(), TRUSTED_SAMPLE, "_key")
-    marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(
-        F.broadcast(sample.withColumn("_trusted", F.lit(True))), "_key", "left"
-    )
+    keys = trusted.select(F.col(key).alias("_key")).na.drop().distinct().withColumn("_trusted", F.lit(True))
+    # The keys grow with the corpus, so they are dealt out rather than broadcast; hashing them spares sorting the texts.
+    marked = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(keys.hint("shuffle_hash"), "_key", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, BUCKETS), np.int64)

@@ -44,6 +44,11 @@ def test_text_unlike_the_trusted_one_is_rejected(spark):
     assert kept == {i for i, _ in good}
 
 
+def test_every_trusted_document_is_counted(spark):
+    docs = spark.range(21_000).selectExpr("id as doc_id", "sha(string(id)) as text")
+    assert np.allclose(quality_rules.trigram_ratios(docs, docs), 0)  # all are trusted, so both sides are the same
+
+
 def test_rules_take_odd_rows_and_empty_tables(spark):
     trusted = spark.createDataFrame([(4,), (None,)], "doc_id long")
     rows = quality_rules.judge_quality(odd_documents(spark), trusted).collect()
