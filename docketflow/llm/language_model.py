@@ -5,8 +5,13 @@ The byte model predicts each byte bit by bit.  Every node of the tree of
 preceding bytes keeps a Krichevsky-Trofimov estimate per bit, and context-tree
 weighting mixes the estimates of all depths by how well each explains the
 training texts.  Preceding bytes are read as one of 32 classes, six deep, and
-the contexts that the most bytes follow are the tree's nodes.  All bytes are
-counted, while the tree has a bounded size for any corpus.
+every context that occurs is a node, however rare it is.
+
+So the tree grows with the corpus, and no process holds it whole.  The nearest
+three classes name a subtree; subtrees are dealt into shards that tasks weigh
+on their own.  Only the few nodes above them are weighed on the driver.  Texts
+are scored in blocks: each asks the shards for the bytes and contexts that it
+has, once each, and gets their log probabilities.
 
 The baseline needs the count of every word, a table that grows with the
 corpus.  Words so frequent that only a bounded number can exist are looked up
@@ -19,13 +24,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docketflow.llm.batches import add_columns, slices, texts, written
+from docketflow.llm.batches import add_columns, arrow_type, slices, texts, written
 
 #: A word is frequent if it makes up this share of all tokens; so at most a million words are.
 FREQUENT_SHARE = 1e-6
@@ -36,12 +43,14 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 DEPTH, CLASS_BITS = 6, 5
 CLASSES = 1 << CLASS_BITS
-#: Part of all bytes that must follow a context for it to become a node of the tree, and most nodes.
-LEAST_SHARE, MOST_NODES = 2e-6, 1 << 16
+#: Nearest classes that name a subtree, and shards of subtrees; a prime spreads them evenly.
+TOP, SHARDS = 3, 509
+#: Text bytes of a block, beside a single longer text.
+BLOCK_BYTES = 64 << 20
 #: Follows the last byte of a text; UTF-8 never contains it.
 END = 0xFF
-#: Counted cells that a task holds before it merges or hands them on.
-PENDING_CELLS = 1 << 22
+#: Counted cells that a task holds before it merges them, and from which it hands them on.
+PENDING_CELLS, MOST_CELLS = 1 << 23, 1 << 24
 
 #: Class of a preceding byte: each lower-case letter, then space, other
 #: controls, digits, other ASCII, first and later bytes of longer characters.
@@ -88,158 +97,221 @@ def estimate(counts: np.ndarray) -> np.ndarray:
     return (counts[..., 1] + 0.5) / (counts.sum(axis=-1) + 1)
 
 
-class ContextTree:
-    """Contexts as nodes, the root first, and every node after its parent.
+def climb(key: np.ndarray, counts: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """From nodes to their parents.  A key is context * 256 + the bits of the next byte so far, after a 1.
 
-    A node is a 1 followed by the classes of its context, nearest first.  All
-    contexts below a node that are not nodes themselves form its rest.
+    Returns the parents' keys, counts and weighted log probabilities, then each
+    node's parent, and the weight of each parent's own estimate.
     """
+    parents, up = np.unique(key >> 8 + CLASS_BITS << 8 | key & 255, return_inverse=True)
+    total = np.stack([np.bincount(up, c, len(parents)) for c in counts.T], axis=-1)
+    return parents, total, *weigh(total, np.bincount(up, logs, len(parents))), up
+
+
+def weigh(counts: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted log probability of nodes, from that of all their children, and the weight of their own estimate."""
+    alone = estimator_log(counts) - np.log(2)
+    mixed = np.logaddexp(alone, below - np.log(2))
+    return mixed, np.exp(alone - mixed)
+
+
+def bit_nodes(cell: np.ndarray, n: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and counts of the deepest nodes for one bit of the next byte, and each cell's node.  Cells are in order."""
+    key = cell >> 8 << 8 | 1 << bit | (cell & 255) >> 8 - bit
+    first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+    place = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(key))))
+    ones = cell >> 7 - bit & 1
+    return key[first], np.stack([np.bincount(place, n * (ones == x), len(first)) for x in (0, 1)], axis=-1), place
+
+
+def subtree_roots(cell: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, counts and weighted log probabilities of the subtrees that these cells fill."""
+    parts = []
+    for bit in range(8):
+        key, counts, _ = bit_nodes(cell, n, bit)
+        logs = estimator_log(counts)
+        for _ in range(DEPTH - TOP):
+            key, counts, logs, _, _ = climb(key, counts, logs)
+        parts.append((key, counts, logs))
+    return tuple(np.concatenate(x) for x in zip(*parts))
+
+
+def above_subtrees(key: np.ndarray, counts: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the nodes above the subtrees add to the chance of a 1, and the
+    weight that they leave to the subtree, by the key of its parent."""
+    parent, size = key >> 8 + CLASS_BITS << 8 | key & 255, CLASSES ** (TOP - 1) * 256
+    total = np.stack([np.bincount(parent, c, size) for c in counts.T], axis=-1).reshape(-1, 256, 2)
+    below, levels = np.bincount(parent, logs, size).reshape(-1, 256), []
+    for _ in range(TOP):
+        mixed, stay = weigh(total, below)
+        levels.append((stay, estimate(total)))
+        if len(total) > 1:
+            total, below = total.reshape(-1, CLASSES, 256, 2).sum(axis=1), mixed.reshape(-1, CLASSES, 256).sum(axis=1)
+    given, reach = np.zeros((1, 256)), np.ones((1, 256))
+    for stay, chance in reversed(levels):
+        given, reach = (np.repeat(x, len(stay) // len(x), axis=0) for x in (given, reach))
+        given, reach = given + reach * stay * chance, reach * (1 - stay)
+    return given.reshape(-1), reach.reshape(-1)
+
+
+def cell_logs(cell: np.ndarray, n: np.ndarray, above: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """log10 probability of each cell's byte in its context.  The cells are in
+    order and hold whole subtrees; those that were never seen count 0."""
+    out = np.zeros(len(cell))
+    for bit in range(8):
+        deepest, counts, place = bit_nodes(cell, n, bit)
+        key, logs, chance, at = deepest, estimator_log(counts), estimate(counts), np.arange(len(deepest))
+        for _ in range(DEPTH - TOP):
+            key, counts, logs, stay, up = climb(key, counts, logs)
+            at = up[at]
+            chance = stay[at] * estimate(counts)[at] + (1 - stay[at]) * chance
+        parent = deepest >> 8 + CLASS_BITS * (DEPTH - TOP + 1) << 8 | deepest & 255
+        chance = above[0][parent] + above[1][parent] * chance
+        out += np.log10(np.where(cell >> 7 - bit & 1, chance[place], 1 - chance[place]))
+    return out
 
-    def __init__(self, nodes: np.ndarray) -> None:
-        self.nodes = np.sort(nodes)
-        self.parent = np.searchsorted(self.nodes, self.nodes >> CLASS_BITS)
-        edges = np.searchsorted(self.nodes, [1 << CLASS_BITS * d for d in range(1, DEPTH + 2)])
-        #: Per depth, from the top: its nodes, their distinct parents, and where each parent's children start.
-        self.levels = [
-            (slice(a, b), *np.unique(self.parent[a:b], return_index=True)) for a, b in zip(edges, edges[1:]) if b > a
-        ]
 
-    def steps(self) -> np.ndarray:
-        """Where each class leads from each node; numbers from ``len(nodes)`` on are rests, which are never left."""
-        n = len(self.nodes)
-        out = np.tile(np.arange(n, 2 * n, dtype=np.int32), 2).repeat(CLASSES)
-        out[self.parent[1:] * CLASSES + (self.nodes[1:] & (CLASSES - 1))] = np.arange(1, n)
-        return out
-
-    def chances(self, rest: np.ndarray) -> np.ndarray:
-        """Weighted chance of a 1 in the rest of each node, or in the node if
-        it has no children, from the rests' counts of 0 and 1 (last axis)."""
-        total = rest.copy()
-        for here, parents, first in reversed(self.levels):
-            total[parents] += np.add.reduceat(total[here], first, axis=0)
-        own, stay = estimator_log(total), np.ones(total.shape[:-1])
-        for here, parents, first in reversed(self.levels):
-            alone = own[parents] - np.log(2)
-            below = np.add.reduceat(own[here], first, axis=0) + estimator_log(rest[parents]) - np.log(2)
-            own[parents] = np.logaddexp(alone, below)
-            stay[parents] = np.exp(alone - own[parents])
-        mixed, weight = stay * estimate(total), 1 - stay
-        reach = np.ones_like(stay)
-        for here, _, _ in self.levels:
-            parent = self.parent[here]
-            reach[here] = reach[parent] * weight[parent]
-            mixed[here] = mixed[parent] + reach[here] * mixed[here]
-        return mixed + reach * weight * estimate(rest)
-
-
-def next_byte_logs(tree: ContextTree, rest: np.ndarray) -> np.ndarray:
-    """log10 probability of each next byte (columns) in the rest of each node
-    (rows), from the counts of next bytes there.  A byte is eight bits, each
-    predicted after those before it."""
-    out, width = np.zeros(rest.shape, np.float32), 1
-    while width < 256:
-        counts, logs = (x.reshape(len(x), width, 2, -1) for x in (rest, out))
-        for start in range(0, width, 4):  # a few bits at a time, to save memory
-            part = slice(start, start + 4)
-            one = tree.chances(counts[:, part].sum(axis=-1, dtype=np.float64))
-            logs[:, part] += np.log10(np.stack((1 - one, one), axis=-1))[..., None]
-        width *= 2
-    return out
+def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Cells in order, with their counts added up."""
+    if len(parts) == 1:
+        return parts[0]
+    cell, place = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+    return cell, np.bincount(place, np.concatenate([n for _, n in parts]), len(cell)).astype(np.int64)
 
 
-class ByteModel:
-    """Looks up the log10 probability of texts."""
+def packed(numbers: np.ndarray) -> bytes:
+    return zstandard.compress(numbers.tobytes(), 1)
 
-    def __init__(self, tree: ContextTree, logs: np.ndarray | None = None) -> None:
-        self.size, self.steps, self.logs = len(tree.nodes), tree.steps(), logs
 
-    def rows(self, classes: list[np.ndarray]) -> np.ndarray:
-        """The deepest node that each context leads to."""
-        at = np.zeros(len(classes[0]), np.int64)
-        for c in classes:
-            at = self.steps[at * CLASSES + c]
-        return np.where(at < self.size, at, at - self.size).astype(np.int64)
+def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
 
-    def score(self, data: bytes) -> float:
-        b, classes = bytes_and_contexts(data)
-        return float(self.logs[self.rows(classes), b].sum(dtype=np.float64))
 
+def packed_cells(cell: np.ndarray) -> bytes:
+    """Cells in order, as their differences."""
+    return packed(np.diff(cell, prepend=0))
+
+
+def unpacked_cells(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data))
 
-def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    """Counts of cells, added up."""
-    cell, place = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
-    n = np.bincount(place, np.concatenate([n for _, n in parts])).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
 
+PACKETS = "shard int, block long, cells binary, counts binary"
 
-def cell_counts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(cell, n)``: how often each byte follows each context, over all texts."""
+
+def packets(cell: np.ndarray, n: np.ndarray, block: int | None) -> pa.RecordBatch:
+    """Counted cells by shard.  A block asks for its cells, so it sends no counts."""
+    shard = (cell >> 8 + CLASS_BITS * (DEPTH - TOP)) % SHARDS
+    order = np.argsort(shard.astype(np.int16), kind="stable")
+    cell, n = cell[order], n[order]
+    numbers, first = np.unique(shard[order], return_index=True)
+    ends = np.append(first[1:], len(cell))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(numbers, pa.int32()),
+            pa.array([block] * len(numbers), pa.int64()),
+            pa.array([packed_cells(cell[a:b]) for a, b in zip(first, ends)], pa.binary()),
+            pa.array([packed(n[a:b]) if block is None else None for a, b in zip(first, ends)], pa.binary()),
+        ],
+        names=["shard", "block", "cells", "counts"],
+    )
+
+
+def cell_packets(docs: DataFrame) -> DataFrame:
+    """Packets of all cells of ``_text``, apart for each ``_block``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size = [], 0
+        parts, size, block = [], 0, None
         for batch in batches:
-            for piece in slices(batch, "_text"):
-                found = np.concatenate([cells(x.lower()) for x in texts(piece.column("_text"))])
-                parts.append(np.unique(found, return_counts=True))
-                size += len(parts[-1][0])
-                if size > PENDING_CELLS:
-                    yield merged(parts)
+            for part in runs(batch, "_block"):
+                here = part.column("_block")[0].as_py()
+                if parts and here != block:
+                    yield packets(*merged(parts), block)
                     parts, size = [], 0
+                block = here
+                for piece in slices(part, "_text"):
+                    found = np.concatenate([cells(x.lower()) for x in texts(piece.column("_text"))])
+                    parts.append(np.unique(found, return_counts=True))
+                    size += len(parts[-1][0])
+                    if size > PENDING_CELLS:
+                        parts = [merged(parts)]
+                        size = len(parts[0][0])
+                        if size > MOST_CELLS // 2:
+                            yield packets(*parts[0], block)
+                            parts, size = [], 0
         if parts:
-            yield merged(parts)
+            yield packets(*merged(parts), block)
 
-    counted = docs.select(F.col(text).alias("_text")).mapInArrow(count, "cell long, n long")
-    return counted.groupBy("cell").agg(F.sum("n").alias("n"))
+    return docs.select("_block", "_text").mapInArrow(count, PACKETS)
 
 
-def packed(logs: np.ndarray) -> bytes:
-    """Compressed half-precision numbers, as Spark keeps a copy of what it broadcasts on every disk."""
-    return zstandard.compress(logs.astype(np.float16).T.tobytes(), 3)
+def runs(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """Cut a batch where the column, which holds numbers or only nulls, changes."""
+    values = batch.column(column).fill_null(-1).to_numpy()
+    edges = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
+    return (batch.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.float16).reshape(256, -1).T
+def in_blocks(source: DataFrame) -> DataFrame:
+    """``source`` with ``_block``, a number that texts of ``BLOCK_BYTES`` in all share."""
 
+    def build():
+        task, total = TaskContext.get().partitionId(), 0
 
-def byte_model(docs: DataFrame, text: str = "text") -> tuple[np.ndarray, bytes]:
-    """Nodes and packed logs of a model of the bytes of all texts.
+        def number(piece: pa.RecordBatch):
+            nonlocal total
+            total += piece.column("_text").nbytes
+            return [[task << 32 | total // BLOCK_BYTES] * piece.num_rows]
 
-    The tree has the contexts that the most bytes follow.  At most
-    ``DEPTH / LEAST_SHARE`` contexts can reach the least share, and the counts
-    that come to the driver are one per node and next byte at most.
-    """
-    spark = docs.sparkSession
-    counted = written(cell_counts(docs, text), "byte-contexts")
-    total = counted.agg(F.sum("n")).first()[0] or 0
-    full = F.shiftright("cell", 8).bitwiseOR(F.lit(1 << CLASS_BITS * DEPTH))
-    common = (
-        counted.groupBy(full.alias("full"))
-        .agg(F.sum("n").alias("n"))
-        .select(F.explode(F.array(*(F.shiftright("full", CLASS_BITS * up) for up in range(DEPTH)))).alias("node"), "n")
-        .groupBy("node")
-        .agg(F.sum("n").alias("n"))
-        .filter(F.col("n") >= LEAST_SHARE * total)
-        .toArrow()
-        .to_pandas()
-        .sort_values(["n", "node"], ascending=[False, True])  # parents come before their children
+        return number
+
+    return add_columns(source, "_text", build, T.StructType([T.StructField("_block", T.LongType())]))
+
+
+def block_logs(blocks: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
+    """``(_block, cells, logs)``: packed log10 probabilities of the cells of
+    every block, in parts, under a model of all training texts."""
+    counted = cell_packets(training.select(F.lit(None).cast("long").alias("_block"), F.col(text).alias("_text")))
+    sent = written(counted.union(cell_packets(blocks)), "byte-contexts")
+
+    def counts(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+        pairs = zip(table["cells"].to_pylist(), table["counts"].to_pylist())
+        return [(x := unpacked_cells(c), np.zeros(len(x), np.int64) if n is None else unpacked(n)) for c, n in pairs]
+
+    def roots(table: pa.Table) -> pa.Table:
+        key, seen, logs = subtree_roots(*merged(counts(table)))
+        return pa.table({"key": key, "zeros": seen[:, 0], "ones": seen[:, 1], "logs": logs})
+
+    # A subtree has a row per bit of the next byte, so the driver gets under 2**23 rows for any corpus.
+    top = (
+        sent.filter("block is null").groupBy("shard").applyInArrow(roots, "key long, zeros double, ones double, logs double").toArrow()
     )
-    tree = ContextTree(np.concatenate(([1], common.node.to_numpy(np.int64)[: MOST_NODES - 1])))
-    nodes = spark.sparkContext.broadcast(tree.nodes)
+    key, zeros, ones, logs = (top[c].to_numpy() for c in ("key", "zeros", "ones", "logs"))
+    above = blocks.sparkSession.sparkContext.broadcast(above_subtrees(key, np.stack((zeros, ones), axis=-1), logs))
+
+    def answers(table: pa.Table) -> pa.Table:
+        cell, n = merged(counts(table))
+        found = cell_logs(cell, n, above.value).astype(np.float32)
+        asked = [(b, c) for b, c in zip(table["block"].to_pylist(), table["cells"].to_pylist()) if b is not None]
+        logs = [packed(found[np.searchsorted(cell, unpacked_cells(c))]) for _, c in asked]
+        columns = [pa.array([b for b, _ in asked], pa.int64()), *(pa.array(x, pa.binary()) for x in ([c for _, c in asked], logs))]
+        return pa.table(columns, names=["_block", "cells", "logs"])
+
+    return sent.groupBy("shard").applyInArrow(answers, "_block long, cells binary, logs binary")
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = ByteModel(ContextTree(nodes.value))
-        for batch in batches:
-            cell = batch.column("cell").to_numpy()
-            classes = [cell >> 8 + CLASS_BITS * (DEPTH - back) & CLASSES - 1 for back in range(1, DEPTH + 1)]
-            slot = model.rows(classes) << 8 | cell & 255
-            yield pa.RecordBatch.from_arrays([pa.array(slot), batch.column("n")], names=["slot", "n"])
 
-    # Arrow columns take 16 bytes a count on the driver, row objects over 200.
-    rows = counted.mapInArrow(place, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    rest = np.zeros((len(tree.nodes), 256), np.float32)
-    rest.reshape(-1)[rows["slot"].to_numpy()] = rows["n"].to_numpy()
-    del rows
-    return tree.nodes, packed(next_byte_logs(tree, rest))
+class ByteLogs:
+    """Looks up the log10 probability of a block's texts."""
+
+    def __init__(self, answers: pa.Table) -> None:
+        cell = [unpacked_cells(x) for x in answers["cells"].to_pylist()]
+        logs = [unpacked(x, np.float32) for x in answers["logs"].to_pylist()]
+        # A block that was cut into several packets can name a cell twice.
+        found, first = np.unique(np.concatenate(cell), return_index=True)
+        self.index, self.logs = pd.Index(found), np.concatenate(logs)[first]
+
+    def score(self, data: bytes) -> float:
+        return float(self.logs[self.index.get_indexer(cells(data))].sum(dtype=np.float64))
 
 
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -267,16 +339,18 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     n, vocabulary = total.n + ends, total.v + (ends > 0)
     bound = F.lit(max(1.0, FREQUENT_SHARE * n))
     is_frequent = (F.col("n") >= bound) & (F.octet_length("word") <= FREQUENT_BYTES)
-    bytes_model = byte_model(training, text)  # before the words are held, as it takes the most memory
     frequent = counts.filter(is_frequent).toArrow()
     words = frequent["word"].cast(pa.binary()).to_pylist()
     known = dict(zip(words, np.log10(frequent["n"].to_numpy() + SMOOTHING).tolist()))
-    shared = spark.sparkContext.broadcast((known, bytes_model))
+    shared = spark.sparkContext.broadcast(known)
     end_score = float(np.log10(ends + SMOOTHING))
     unseen, norm = float(np.log10(SMOOTHING)), float(np.log10(n + SMOOTHING * (vocabulary + 1)))
 
+    source = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    blocks = written(in_blocks(source), "text-blocks")
     fields = T.StructType(
         [
+            blocks.schema["_key"],
             T.StructField("n_tokens", T.LongType()),
             T.StructField("found", T.LongType()),
             T.StructField("base", T.DoubleType()),
@@ -285,24 +359,20 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
         ]
     )
 
-    def build():
-        table, (nodes, logs) = shared.value
-        model = ByteModel(ContextTree(nodes), unpacked(logs))
-
-        def score(piece: pa.RecordBatch):
-            rows = []
-            for data in texts(piece.column("_text")):
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        table, model, rows = shared.value, ByteLogs(answers), []
+        for batch in block.select(["_text"]).to_batches():
+            for data in texts(batch.column("_text")):
                 data = data.lower()
                 words = data.split()
                 found = [table[w] for w in words if w in table]
                 rare = [w for w in words if w not in table]
                 rows.append((len(words) + 1, len(found), sum(found), model.score(data), rare))
-            return [list(x) for x in zip(*rows)]
+        made = [pa.array(x, arrow_type(f.dataType)) for x, f in zip(zip(*rows), fields[1:])]
+        return pa.table([block["_key"], *made], names=fields.names)
 
-        return score
-
-    source = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    scored = add_columns(source, "_text", build, fields).drop("_text")
+    logs = block_logs(blocks, training, text)
+    scored = blocks.groupBy("_block").cogroup(logs.groupBy("_block")).applyInArrow(score, fields)
     rows = written(scored.withColumn("_row", F.monotonically_increasing_id()), "scored-texts")
     rare = (
         rows.select("_row", F.explode("rare").alias("word"))

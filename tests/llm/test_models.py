@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from pathlib import Path
 
@@ -57,18 +58,16 @@ def test_word_scores_match_their_formula(spark, monkeypatch):
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(counts[w] > 0 for w in words), total)
 
 
-def small_tree() -> language_model.ContextTree:
-    """The root, classes 3 and 5, and class 7 before class 3."""
-    return language_model.ContextTree(np.array([1, 1 << 5 | 3, 1 << 5 | 5, (1 << 5 | 3) << 5 | 7]))
-
-
 def test_next_bytes_are_a_distribution():
-    rng = np.random.default_rng(1)
-    rest = rng.integers(0, 1000, (4, 256)) * (rng.random((4, 256)) < 0.1).astype(np.float32)
-    logs = language_model.next_byte_logs(small_tree(), rest).astype(np.float64)
-    assert np.allclose((10**logs).sum(axis=1), 1, atol=1e-4)
-    often = np.unravel_index(rest.argmax(), rest.shape)
-    assert logs[often] > np.log10(0.01)
+    training = np.unique(language_model.cells(sentence(1, 500).encode()), return_counts=True)
+    above = language_model.above_subtrees(*language_model.subtree_roots(*training))
+    seen, unseen = training[0][50] >> 8 << 8, language_model.cells(b"zqzqzqzq")[7] >> 8 << 8
+    for context in (seen, unseen):
+        row = np.arange(context, context + 256)
+        counts = np.zeros(256, np.int64)
+        subtree = language_model.merged([training, (row, counts)])
+        logs = language_model.cell_logs(*subtree, above)[np.searchsorted(subtree[0], row)]
+        assert (10**logs).sum() == pytest.approx(1)
 
 
 def test_estimator_matches_its_sequential_form():
@@ -79,27 +78,56 @@ def test_estimator_matches_its_sequential_form():
     assert language_model.estimator_log(np.array([[zeros, ones], [0, 0]])) == pytest.approx([expected, 0])
 
 
-def test_weighted_chance_is_the_ratio_of_weighted_probabilities():
-    """One more 1 in a context multiplies the whole tree's probability by its chance."""
-    rest = np.array([[4, 1], [0, 6], [3, 3], [9, 0]], np.float64)  # of the root, 3, 5, and 7 before 3
-    kt = lambda counts: math.exp(language_model.estimator_log(np.array([counts]))[0])
-
-    def probability(r):
-        inner = (kt(r[1] + r[3]) + kt(r[1]) * kt(r[3])) / 2
-        return (kt(r.sum(axis=0)) + kt(r[0]) * inner * kt(r[2])) / 2
-
-    found = small_tree().chances(rest[:, None])[:, 0]
-    for i in range(4):
-        more = rest.copy()
-        more[i, 1] += 1
-        assert found[i] == pytest.approx(probability(more) / probability(rest))
-
-
-def test_contexts_lead_to_their_deepest_node():
-    model = language_model.ByteModel(small_tree())
-    nearest, before = np.array([3, 3, 5, 9]), np.array([7, 8, 7, 3])
-    others = [np.full(4, 3)] * (language_model.DEPTH - 2)
-    assert model.rows([nearest, before, *others]).tolist() == [3, 1, 2, 0]
+def plain_log_probability(texts: list[bytes]) -> float:
+    """Natural log probability of texts under the weighted tree, node by node."""
+    counts = Counter()
+    for data in texts:
+        b, classes = language_model.bytes_and_contexts(data)
+        for byte, *context in zip(b.tolist(), *(c.tolist() for c in classes)):
+            bits = f"{byte:08b}"
+            for i in range(8):
+                for depth in range(language_model.DEPTH + 1):
+                    counts[bits[:i], tuple(context[:depth]), bits[i]] += 1
+    below, total = Counter(), 0.0
+    for bits, context in sorted({k[:2] for k in counts}, key=lambda k: -len(k[1])):
+        seen = [[counts[bits, context, "0"], counts[bits, context, "1"]]]
+        log = language_model.estimator_log(np.array(seen))[0]
+        if len(context) < language_model.DEPTH:
+            log = np.logaddexp(log, below[bits, context]) - math.log(2)
+        if context:
+            below[bits, context[:-1]] += log
+        else:
+            total += log
+    return total
+
+
+def test_scores_are_ratios_of_weighted_probabilities(spark):
+    """One more byte multiplies the probability of the whole tree by its chance."""
+    training = [sentence(i, 30).encode() for i in range(4)]
+    texts = ["", "r", "\u00e9"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    known = spark.createDataFrame([(i, t.decode()) for i, t in enumerate(training)], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, known).collect()}
+    before = plain_log_probability(training)
+    for i, text in enumerate(texts):
+        # The bytes of so short a text follow different contexts at each bit's node only at the root, whose counts hardly change.
+        more = (plain_log_probability([*training, text.encode()]) - before) / math.log(10)
+        assert found[i] == pytest.approx(more, rel=1e-6 if not text else 0.05)
+
+
+def test_rare_contexts_are_known_in_a_large_corpus(spark):
+    """Four letters nearly always lead to the same fifth, in over 300,000 ways."""
+    rng, texts = random.Random(2), []
+    follows = rng.choices(range(24), k=24**4)
+    for _ in range(400):
+        letters = rng.choices(range(24), k=4)
+        for _ in range(3000):
+            a, b, c, d = letters[-4:]
+            letters.append(follows[((a * 24 + b) * 24 + c) * 24 + d] if rng.random() < 0.9 else rng.randrange(24))
+        texts.append("".join(chr(97 + x) for x in letters))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    scored = language_model.score_texts(docs.filter("doc_id >= 380"), docs.filter("doc_id < 380"))
+    assert np.mean([r.score for r in scored.collect()]) / 3000 > -0.6
 
 
 def test_held_out_texts_are_likelier_than_by_word_counts(spark, mid_dir):
