@@ -129,37 +129,46 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     return shards.mapInArrow(link, "a long, b long").distinct()
 
 
-def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of ``docs``: its key, its ``fingerprint`` (signed long) and its
-    ``component``, the smallest key reachable over links.
-
-    Null and empty texts share the fingerprint zero.  A row without a key
-    joins the group of its fingerprint but names none.  Repeated rows stay
-    repeated; other columns are ignored.
-    """
+def copy_groups(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """``(_key, fingerprint)`` per row of ``docs``, and per fingerprint the
+    ``first`` row of its near-copy group: its ``_key`` and the ``_hash`` of its
+    text.  It is null if no row of the group has a key."""
     field = T.StructType([T.StructField("fingerprint", T.LongType())])
 
     def build():
         return lambda piece: [[fingerprint(x) for x in texts(piece.column("_text"))]]
 
-    source = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    source = docs.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_text"))
     prints = written(add_columns(source, "_text", build, field).drop("_text"), "fingerprints")
-    least = prints.groupBy("fingerprint").agg(F.min("_key").alias("least"))
+    row = F.when(F.col("_key").isNotNull(), F.struct("_key", "_hash"))
+    least = prints.groupBy("fingerprint").agg(F.min(row).alias("least"))
     groups = connected_components(fingerprint_links(prints)).withColumnRenamed("id", "fingerprint")
     grouped = least.join(groups, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
-    smallest = grouped.groupBy("component").agg(F.min("least").alias("smallest"))
-    named = grouped.join(smallest, "component").select("fingerprint", "smallest")
-    return prints.join(named, "fingerprint").select(
-        F.col("_key").alias(key), "fingerprint", F.col("smallest").alias("component")
+    first = grouped.groupBy("component").agg(F.min("least").alias("first"))
+    return prints.drop("_hash"), grouped.join(first, "component").select("fingerprint", "first")
+
+
+def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per row of ``docs``: its key, its ``fingerprint`` (signed long) and its
+    ``component``, the smallest key reachable over links.
+
+    Null and empty texts share the fingerprint zero.  A row without a key
+    joins the group of its fingerprint but names none.  Repeated rows stay
+    repeated; other columns are ignored.
+    """
+    prints, groups = copy_groups(docs, key, text)
+    return prints.join(groups, "fingerprint").select(
+        F.col("_key").alias(key), "fingerprint", F.col("first._key").alias("component")
     )
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row of each near-copy group: that of the smallest
-    key, once if rows repeat.  Rows without a key are all kept, as no group
-    can name them."""
-    first = near_copies(docs, key, text).filter(F.col(key) == F.col("component")).select(key).distinct()
-    kept = docs.join(first, key, "left_semi").dropDuplicates([key])
-    return kept.union(docs.filter(F.col(key).isNull()))
+    key, once if rows repeat.  Different texts under one key are told apart.
+    Rows without a key are all kept, as no group can name them."""
+    _, groups = copy_groups(docs, key, text)
+    first = groups.filter("first is not null").select(F.col("first._key").alias(key), "first._hash").distinct()
+    kept = docs.withColumn("_hash", F.xxhash64(text)).join(first, [key, "_hash"], "left_semi")
+    return kept.dropDuplicates([key, "_hash"]).select(docs.columns).union(docs.filter(F.col(key).isNull()))

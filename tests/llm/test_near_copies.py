@@ -62,3 +62,9 @@ def test_odd_rows_and_one_of_each_group(spark):
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["1", "4", "7", "8", "9", "None"]
     assert simhash.near_copies(no_documents(spark)).count() == 0
+
+
+def test_different_texts_under_one_key_are_kept(spark):
+    rows = [(1, sentence(1)), (1, sentence(2)), (1, sentence(2)), (2, sentence(2))]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted({(1, sentence(1)), (1, sentence(2))})
