@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from docketflow.llm import (
     bpe,
+    infilling,
     language_id,
     language_model,
+    manifest,
+    minhash,
     packing,
     quality_classifier,
     quality_rules,
@@ -142,3 +145,42 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = remainder("doc_id", 10) == 0
     scored = language_model.score_texts(docs, docs.filter(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, and restored: sizes and digests."""
+    arranged = infilling.fill_in_middle(_documents(spark, folder)).drop("text")
+    return infilling.restore(arranged).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("arranged", 256).alias("output_sha256"),
+        F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of every document, and a drill in which about every seventh was tampered with."""
+    docs = _table(spark, folder, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [*values[:3], F.col("n_chars") + 1, values[4]]
+    leaf = manifest.leaf_digest(*values)
+    received = F.when(remainder("doc_id", 7) == 0, manifest.leaf_digest(*changed)).otherwise(leaf)
+    proven = manifest.manifest(docs.select("doc_id", "lang", leaf.alias("leaf"), received.alias("received")))
+    folded = manifest.fold(F.col("received"), F.col("path"))
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def word_pair_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-copy group of every document by shared word pairs, and the one document of each to keep."""
+    found = minhash.near_copies(_documents(spark, folder))
+    return found.withColumnRenamed("component", "component_id")
