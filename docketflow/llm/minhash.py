@@ -93,10 +93,11 @@ def spanning_links(size: int, near: Callable[[int, np.ndarray], np.ndarray]) ->
             waiting = waiting[~hit]
 
 
-def near_signatures(signs: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Links between signatures within reach."""
-    table = np.frombuffer(b"".join(signs), "<u2").reshape(len(signs), -1)
-    return spanning_links(len(signs), lambda at, rest: (table[rest] != table[at]).sum(axis=1) <= REACH)
+def near_signatures(signs: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links between signatures, one a row, within reach."""
+    if len(signs) == 2:
+        return iter([(0, 1)] if np.count_nonzero(signs[0] != signs[1]) <= REACH else [])
+    return spanning_links(len(signs), lambda at, rest: np.count_nonzero(signs[rest] != signs[at], axis=1) <= REACH)
 
 
 def near_sets(sets: list[np.ndarray], similarity: int = SIMILARITY) -> Iterator[tuple[int, int]]:
@@ -137,9 +138,16 @@ def clusters(sets: DataFrame) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for members in batch.column("members"):
-                names, signs = members.values.flatten()
-                yield from link_table(names, near_signatures(signs.to_pylist())).to_batches()
+            members = batch.column("members")
+            names, signs = members.flatten().flatten()
+            table = np.frombuffer(b"".join(signs.to_pylist()), "<u2").reshape(len(signs), -1)
+            ends = np.cumsum(members.value_lengths().to_numpy()).tolist()
+            found = (
+                (start + a, start + b)
+                for start, end in zip([0, *ends], ends)
+                for a, b in near_signatures(table[start:end])
+            )
+            yield from link_table(names, found).to_batches()
 
     return connected_components(small.mapInArrow(link, "a binary, b binary").union(large))
 
