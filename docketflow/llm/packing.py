@@ -1,59 +1,115 @@
 """Harmonic packing of tokenised documents into fixed-length sequences.
 
-Pieces are sorted into classes of reciprocal capacity: class ``k`` holds
-pieces of exactly 1/2**k of a sequence, so 2**k of them fill one.  A document
-is cut into whole sequences and the powers of two that its remaining length
-is the sum of.  Every task fills the sequences of its classes by itself, with
-no exchange.  What is left over at its end closes as shorter sequences whose
-length is a power of two, which need no padding.
+Documents are sorted into classes of reciprocal capacity: class ``k`` holds
+those of which ``k`` fit into a sequence, but not ``k + 1``.  Whenever a class
+holds ``k`` documents, they fill a sequence as they are, and the next
+document is cut to close what room is left.  Every task does this by itself,
+with no exchange.  What remains at its end closes as full sequences and
+shorter ones whose length is a power of two, so nothing is padded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docketflow.llm.batches import slices
-from docketflow.llm.wordids import shared_table
+from docketflow.llm.wordids import WordIds, shared_table
 
 CAPACITY = 4096
+#: The class of the shortest documents.  Further ones follow where room is left,
+#: so that empty documents do not make up whole sequences.
+MOST_DOCUMENTS = 64
 END_ID = 2
 PIECE_BATCH = 2_000
-ID_BYTES = 4
+#: Text bytes whose words are looked up together.
+TEXT_BYTES = 16 << 20
 
-Piece = tuple  # key, start, length, ids, tokens of the document
 
+class Piece(NamedTuple):
+    """A part of a document: where it starts, its ids and the ids of the whole document."""
 
-def cut(length: int, capacity: int = CAPACITY) -> Iterator[tuple[int, int]]:
-    """``(start, length)`` of a document's pieces: whole sequences, then falling powers of two."""
-    at, size = 0, capacity
-    while size:
-        while length - at >= size:
-            yield at, size
-            at += size
-        size //= 2
+    key: object
+    start: int
+    ids: np.ndarray
+    total: int
 
+    def divide(self, length: int) -> tuple[Piece, Piece | None]:
+        """The first ``length`` ids, and the rest if there is any."""
+        if len(self.ids) <= length:
+            return self, None
+        rest = self._replace(start=self.start + length, ids=self.ids[length:])
+        return self._replace(ids=self.ids[:length]), rest
 
-def fill(pieces: Iterator[Piece], capacity: int = CAPACITY) -> Iterator[list[Piece]]:
-    """Sequences of pieces: full ones as soon as a class can fill one, and at
-    the end the largest powers of two that the rest of each class makes."""
-    waiting: dict[int, list[Piece]] = {}
+
+def fill(pieces: Iterable[Piece], capacity: int = CAPACITY) -> Iterator[list[Piece]]:
+    """Full sequences of pieces, and at the end the rest in sequences of ``tail_sizes``."""
+    waiting: dict[int, list[Piece]] = defaultdict(list)
+    sequence: list[Piece] = []
+    room = 0
     for piece in pieces:
-        group = waiting.setdefault(piece[2], [])
-        group.append(piece)
-        if len(group) * piece[2] == capacity:
-            yield waiting.pop(piece[2])
-    for size in sorted(waiting, reverse=True):
-        group = waiting[size]
-        while group:
-            n = 1 << (len(group).bit_length() - 1)
-            yield group[:n]
-            del group[:n]
+        while piece:
+            if room:
+                head, piece = piece.divide(room)
+                sequence.append(head)
+                room -= len(head.ids)
+            elif len(piece.ids) >= capacity:
+                head, piece = piece.divide(capacity)
+                sequence = [head]
+            else:
+                count = min(capacity // len(piece.ids), MOST_DOCUMENTS)
+                waiting[count].append(piece)
+                piece = None
+                if len(waiting[count]) < count:
+                    continue
+                sequence = waiting.pop(count)
+                room = capacity - sum(len(p.ids) for p in sequence)
+            if not room:
+                yield sequence
+                sequence = []
+    rest = sorted([*sequence, *(p for group in waiting.values() for p in group)], key=lambda p: -len(p.ids))
+    for size in tail_sizes(sum(len(p.ids) for p in rest), capacity):
+        sequence = []
+        while size:
+            head, left = rest.pop(0).divide(size)
+            sequence.append(head)
+            size -= len(head.ids)
+            if left:
+                rest.insert(0, left)
+        yield sequence
+
+
+def tail_sizes(total: int, capacity: int = CAPACITY) -> list[int]:
+    """Sequence lengths that add up to ``total``: rising powers of two, then full ones.
+
+    The shortest come first: they get the start of a long document, not the end of one.
+    """
+    return [1 << i for i in range(capacity.bit_length() - 1) if total >> i & 1] + [capacity] * (total // capacity)
+
+
+def token_ids(column: pa.Array, table: WordIds) -> list[np.ndarray]:
+    """The ids of each text and its end.  Each distinct word is looked up once."""
+    spaced = pc.replace_substring(pc.fill_null(column.cast(pa.string()), ""), "\n", " ")
+    words = pc.split_pattern(spaced, " ")
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary.to_pylist()
+    table.add(distinct)
+    found = [table.ids[w] for w in distinct]
+    starts = np.cumsum([0, *map(len, found)]) // 4
+    lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+    expanded = lists.take(coded.indices)
+    bounds = expanded.offsets.to_numpy()[words.offsets.to_numpy()]
+    ids = expanded.flatten().to_numpy()
+    return [np.append(ids[a:b], np.int32(END_ID)) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
 
 
 def pack(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -76,21 +132,16 @@ def pack(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str =
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end = shared_table(tokenizer_json), END_ID.to_bytes(ID_BYTES, "little")
+        table = shared_table(tokenizer_json)
         kind = None
 
-        def pieces() -> Iterator[Piece]:
+        def documents() -> Iterator[Piece]:
             nonlocal kind
             for batch in batches:
                 kind = batch.schema.field("_key").type
-                for part in slices(batch, "_text"):
-                    split = [(x or "").replace("\n", " ").split(" ") for x in part.column("_text").to_pylist()]
-                    table.add(w for words in split for w in words)
-                    for name, words in zip(part.column("_key").to_pylist(), split):
-                        ids = table.join(words) + end
-                        total = len(ids) // ID_BYTES
-                        for start, length in cut(total):
-                            yield name, start, length, ids[ID_BYTES * start : ID_BYTES * (start + length)], total
+                for part in slices(batch, "_text", TEXT_BYTES):
+                    for name, ids in zip(part.column("_key").to_pylist(), token_ids(part.column("_text"), table)):
+                        yield Piece(name, 0, ids, len(ids))
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             types = [kind, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
@@ -98,11 +149,11 @@ def pack(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str =
 
         rows: list[tuple] = []
         first = TaskContext.get().partitionId() << 33
-        for number, sequence in enumerate(fill(pieces()), first):
+        for number, sequence in enumerate(fill(documents()), first):
             offset = 0
-            for piece in sequence:
-                rows.append((*piece, number, offset))
-                offset += piece[2]
+            for p in sequence:
+                rows.append((p.key, p.start, len(p.ids), p.ids.astype("<i4").tobytes(), p.total, number, offset))
+                offset += len(p.ids)
             if len(rows) >= PIECE_BATCH:
                 yield batch_of(rows)
                 rows = []

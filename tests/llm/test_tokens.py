@@ -53,6 +53,26 @@ def test_pieces_rebuild_every_document_without_padding(docs):
         assert at <= packing.CAPACITY and at & (at - 1) == 0
 
 
+def lengths_of(seed: int, most: int, count: int = 3000) -> list[int]:
+    rng = np.random.default_rng(seed)
+    return [*rng.integers(1, most, count).tolist(), *[1] * 500]
+
+
+@pytest.mark.parametrize("most", [40, 900, 4096, 20_000])
+def test_documents_stay_whole_where_they_can(most):
+    lengths = lengths_of(most, most)
+    np.random.default_rng(0).shuffle(lengths)
+    docs = [packing.Piece(i, 0, np.append(np.full(n - 1, 9), packing.END_ID), n) for i, n in enumerate(lengths)]
+    sequences = [*packing.fill(docs)]
+    sizes = [sum(len(p.ids) for p in s) for s in sequences]
+    assert sum(sizes) == sum(lengths)
+    assert sum(n < packing.CAPACITY for n in sizes) <= 12 and all(n & (n - 1) == 0 for n in sizes)
+    pieces = [p for s in sequences for p in s]
+    short = [p for p in pieces if p.total <= packing.CAPACITY]
+    assert len(short) < 2 * len({p.key for p in short})
+    assert all(any((p.ids != packing.END_ID).any() for p in s) for s in sequences)
+
+
 def test_odd_rows(spark):
     definition = tokenizer_json("word_bpe_49k.json")
     packed = packing.pack(odd_documents(spark, "start int, ids int"), definition).collect()
