@@ -44,10 +44,16 @@ def pseudonym(email: Column, key: str) -> Column:
 
 def mask_text(text: Column, key: str) -> Column:
     """Free text with each e-mail address replaced by its pseudonym and
-    phone numbers by ``[phone]``."""
-    addresses = F.array_distinct(F.regexp_extract_all(text, F.lit(EMAIL_PATTERN), 0))
-    pseudonymised = F.aggregate(addresses, text, lambda acc, a: F.replace(acc, a, pseudonym(a, key)))
-    return F.regexp_replace(pseudonymised, PHONE_PATTERN, "[phone]")
+    phone numbers by ``[phone]``.
+
+    The text is taken apart at its addresses, so phone numbers are looked for
+    between them only, and an address that ends in another one is replaced whole.
+    """
+    addresses = F.regexp_extract_all(text, F.lit(EMAIL_PATTERN), 0)
+    between = F.transform(F.split(text, EMAIL_PATTERN, -1), lambda gap: F.regexp_replace(gap, PHONE_PATTERN, "[phone]"))
+    masked = F.transform(addresses, lambda a: pseudonym(a, key))
+    parts = F.zip_with(between, masked, lambda gap, name: F.concat(gap, F.coalesce(name, F.lit(""))))
+    return F.array_join(parts, "")
 
 
 def mask_events(events: DataFrame, key: str) -> DataFrame:

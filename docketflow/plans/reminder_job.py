@@ -19,6 +19,7 @@ from datetime import datetime
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from docketflow import schema as S
 from docketflow.functions.messages import idempotency_key
@@ -50,23 +51,14 @@ from docketflow.sinks.warehouse import (
 # e-mail is the time of the event that it reminds of.
 Sender = Callable[[dict, str], bool | str]
 
-RESULT_DDL = (
-    "type string, case_id string, client_id string, attorney_email string, "
-    "event_timestamp timestamp, idempotency_key string, ok boolean, error string"
-)
-
-
 def with_idempotency_key(messages: DataFrame) -> DataFrame:
-    return messages.withColumn(
-        "idempotency_key",
-        idempotency_key(
-            F.col("type"),
-            F.col("case_id"),
-            F.col("client_id"),
-            F.col("attorney_email"),
-            F.unix_micros("event_timestamp"),
-        ),
-    )
+    """Messages with the key by which the mail service knows a repeat: a hash
+    of the reminder key and, from the second reminder of an event on, its ``occurrence``."""
+    key = [*(F.col(c) for c in S.BUSINESS_KEY), F.unix_micros("event_timestamp")]
+    name = idempotency_key(*key)
+    if "occurrence" in messages.columns:
+        name = F.when(F.col("occurrence") > 1, idempotency_key(*key, F.col("occurrence"))).otherwise(name)
+    return messages.withColumn("idempotency_key", name)
 
 
 def dispatch_outbox(outbox: DataFrame, sender: Sender | None = None) -> DataFrame:
@@ -75,7 +67,7 @@ def dispatch_outbox(outbox: DataFrame, sender: Sender | None = None) -> DataFram
     Without a sender, writing the outbox counts as delivery.  A sender that
     returns a false value or raises marks the message as failed.
     """
-    key_cols = [*S.REMINDER_KEY, "idempotency_key"]
+    key_cols = [*S.REMINDER_KEY, *(c for c in ("occurrence",) if c in outbox.columns), "idempotency_key"]
     if sender is None:
         return outbox.select(*key_cols, F.lit(True).alias("ok"), F.lit(None).cast("string").alias("error"))
 
@@ -103,7 +95,10 @@ def dispatch_outbox(outbox: DataFrame, sender: Sender | None = None) -> DataFram
             out["error"] = errors
             yield out
 
-    return outbox.select(*key_cols, "sender", "recipient", "subject", "body").mapInPandas(send_all, RESULT_DDL)
+    messages = outbox.select(*key_cols, "sender", "recipient", "subject", "body")
+    keys = [StructField(c, outbox.schema[c].dataType) for c in key_cols]
+    results = StructType([*keys, StructField("ok", BooleanType()), StructField("error", StringType())])
+    return messages.mapInPandas(send_all, results)
 
 
 def confirmed_keys(results: DataFrame) -> DataFrame:
@@ -125,7 +120,10 @@ def _attempt_id(warehouse: Warehouse, load_id: str) -> str:
 
 def deliver(warehouse: Warehouse, messages: DataFrame, sender: Sender | None, load_id: str) -> bool:
     """Write messages to the outbox, send them once, and record what was
-    confirmed in the ledger; false if there was nothing to send."""
+    confirmed in the ledger; false if there was nothing to send.  A message
+    without ``occurrence`` is the first of its event."""
+    if "occurrence" not in messages.columns:
+        messages = messages.withColumn("occurrence", F.lit(1).cast("long"))
     if not warehouse.append(with_idempotency_key(messages), OUTBOX, load_id):
         return False
     warehouse.append(dispatch_outbox(warehouse.read_load(OUTBOX, load_id), sender), SEND_RESULTS, load_id)
@@ -185,33 +183,36 @@ def recurring_reminder_run(
     as_of: datetime,
     sender: Sender | None = None,
     load_id: str | None = None,
+    latest: DataFrame | None = None,
 ) -> DataFrame:
     """Remind again after each further full delay without activity.
 
     Every sent occurrence is recorded, and only greater ones are due later; a
-    plain ledger row counts as the first.  Returns the reminder keys and
-    occurrences that this run sent.
+    plain ledger row counts as the first.  Each occurrence has its own
+    idempotency key, and confirmed send results count as recorded, so a run
+    that follows a crash repeats nothing.  Returns the reminder keys and
+    occurrences that this run sent.  ``latest``: see ``reminder_run``.
     """
     load_id = _attempt_id(warehouse, load_id or new_load_id("recurring"))
-    spark = warehouse.spark
+    confirmed = warehouse.read(SEND_RESULTS).where("ok").select(*S.REMINDER_KEY, "occurrence")
     recorded = (
-        sent_keys(warehouse)
+        warehouse.read(LEDGER)
         .withColumn("occurrence", F.lit(1).cast("long"))
+        .unionByName(confirmed)
         .unionByName(warehouse.read(OCCURRENCES))
         .groupBy(*S.REMINDER_KEY)
         .agg(F.max("occurrence").alias("recorded"))
     )
-    keys = latest_state(warehouse.read(EVENTS)).select(*S.REMINDER_KEY)
+    current = latest_state(warehouse.read(EVENTS)) if latest is None else latest
+    keys = current.select(*S.REMINDER_KEY)
     counted = with_age(attach_intervals(keys, intervals), as_of).withColumn("occurrence", occurrence())
     due = (
         counted.where("occurrence >= 1")
         .join(recorded, S.REMINDER_KEY, "left")
         .where(F.col("occurrence") > F.coalesce("recorded", F.lit(0)))
     )
-    messages = write_snapshot(build_messages(due, extra=("occurrence",)), new_work_dir(spark, "recurring-reminders"))
-    deliver(warehouse, messages.drop("occurrence"), sender, load_id)
-    confirmed = confirmed_keys(warehouse.read_load(SEND_RESULTS, load_id))
-    sent = messages.select(*S.REMINDER_KEY, "occurrence").join(confirmed, S.REMINDER_KEY, "left_semi")
+    deliver(warehouse, build_messages(due, extra=("occurrence",)), sender, load_id)
+    sent = warehouse.read_load(SEND_RESULTS, load_id).where("ok").select(*S.REMINDER_KEY, "occurrence")
     warehouse.append(sent, OCCURRENCES, load_id)
     return warehouse.read_load(OCCURRENCES, load_id)
 

@@ -346,7 +346,7 @@ def dispatch_outbox(spark: SparkSession, folder: str) -> DataFrame:
     load = new_load_id("outbox")
     due = R.due_reminders(t.case_events, t.reminder_ledger, t.reminder_intervals, AS_OF)
     wh.append(with_idempotency_key(due), OUTBOX, load)
-    return send(wh.read_load(OUTBOX, load))
+    return send(wh.read_load(OUTBOX, load).drop("occurrence"))
 
 
 def dispatch_outbox_with_sender(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,11 +373,16 @@ def recurring_reminder_run(spark: SparkSession, folder: str) -> DataFrame:
     """Three daily runs that remind again after each further full delay; one
     row per message."""
     from docketflow.plans.reminder_job import recurring_reminder_run as run
+    from docketflow.sinks.warehouse import write_snapshot
 
     t = _tables(spark, folder)
     wh = _warehouse(spark, folder, "recurring", attorney_events="case_events", attorney_reminder="reminder_ledger")
+    latest = write_snapshot(ST.latest_state(t.case_events).select(*S.REMINDER_KEY), f"{wh.root}/latest")
     days = [AS_OF + timedelta(days=d) for d in (1, 2, 3)]
-    sent = [run(wh, t.reminder_intervals, day).withColumn("run_at", F.timestamp_micros(F.lit(micros_of(day)))) for day in days]
+    sent = [
+        run(wh, t.reminder_intervals, day, latest=latest).withColumn("run_at", F.timestamp_micros(F.lit(micros_of(day))))
+        for day in days
+    ]
     return sent[0].unionByName(sent[1]).unionByName(sent[2]).select("run_at", *sent[0].columns[:-1])
 
 

@@ -122,6 +122,7 @@ OUTBOX_SCHEMA = T.StructType(
         T.StructField("recipient", T.StringType()),
         T.StructField("subject", T.StringType()),
         T.StructField("body", T.StringType()),
+        T.StructField("occurrence", T.LongType()),
         T.StructField("idempotency_key", T.StringType()),
     ]
 )
@@ -129,6 +130,7 @@ OUTBOX_SCHEMA = T.StructType(
 SEND_RESULT_SCHEMA = T.StructType(
     [
         *LEDGER_SCHEMA.fields,
+        T.StructField("occurrence", T.LongType()),
         T.StructField("idempotency_key", T.StringType()),
         T.StructField("ok", T.BooleanType()),
         T.StructField("error", T.StringType()),

@@ -11,9 +11,9 @@ SELECT 'attorney_reminder', 'table', false, 5, (SELECT count(*) FROM reminder_le
 UNION ALL
 SELECT 'dead_letters', 'table', false, 6, (SELECT count(*) FROM failed_payloads)
 UNION ALL
-SELECT 'outbox', 'table', true, 10, 0
+SELECT 'outbox', 'table', true, 11, 0
 UNION ALL
-SELECT 'send_results', 'table', true, 8, 0
+SELECT 'send_results', 'table', true, 9, 0
 UNION ALL
 SELECT 'vw_reminder_ready', 'view', true, 9,
        (SELECT count(*) FROM (SELECT DISTINCT type, case_id, client_id, attorney_email FROM case_events))

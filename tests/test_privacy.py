@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docketflow import schema as S
 from docketflow.operators import normalize as N
-from docketflow.operators.privacy import EMAIL_PATTERN, mask_events, mask_landing, masked_records
+from docketflow.operators.privacy import EMAIL_PATTERN, mask_events, mask_landing, mask_text, masked_records, pseudonym
 from docketflow.sources.tables import Tables
 from tests.util import landing
 
@@ -92,6 +92,16 @@ def test_pseudonyms_are_stable_and_distinct(spark):
     assert again == emails
 
 
+def test_notes_hold_exactly_the_pseudonyms_of_their_addresses(spark):
+    # Made-up addresses, some of which end in another one.
+    addresses = [f"{'jim' * (i % 2)}bob{i // 2}@x{i % 7}.example" for i in range(2000)]
+    notes = [(a, f"see {a}, {addresses[i - 1]}; call 555 123 4567 or 0{i:07}") for i, a in enumerate(addresses)]
+    table = spark.createDataFrame(notes, "a string, note string")
+    named = {r.a: r.p for r in table.select("a", pseudonym(F.col("a"), KEY).alias("p")).collect()}
+    for i, r in enumerate(table.select("a", mask_text(F.col("note"), KEY).alias("t")).collect()):
+        assert r.t == f"see {named[r.a]}, {named[addresses[i - 1]]}; call [phone] or [phone]"
+
+
 def test_masked_records_cover_both_tables(spark, small_dir):
     t = Tables(spark, small_dir)
     out = masked_records(t.landing_events, t.case_events, KEY)

@@ -6,6 +6,7 @@ import json
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from docketflow import queries as Q
@@ -144,6 +145,31 @@ def test_each_full_delay_is_reminded_of_once(spark, scratch):
     assert recurring_reminder_run(other, at_once, AS_OF).count() == 0
 
 
+def test_every_occurrence_passes_a_sender_that_drops_repeats(spark, scratch, tmp_path_factory, monkeypatch):
+    seen = tmp_path_factory.mktemp("seen")
+    wh = seeded(spark, scratch, "A", "B")
+
+    def sender(message, key):
+        """Delivers a key once, and says yes to a repeat as well."""
+        with (seen / key).open("a") as log:
+            log.write("call\n")
+        return True
+
+    run = lambda hours: recurring_reminder_run(wh, intervals(spark), AS_OF + timedelta(hours=hours), sender).count()
+    assert [run(0), run(1), run(1)] == [2, 2, 0]
+    assert len([*seen.iterdir()]) == 4
+
+    def crash(*_):
+        raise RuntimeError("lost before anything was recorded")
+
+    with monkeypatch.context() as broken:
+        broken.setattr("docketflow.plans.reminder_job.confirmed_keys", crash)
+        with pytest.raises(RuntimeError):
+            run(2)
+    assert run(2) == 0
+    assert len([*seen.iterdir()]) == 6 and all(f.read_text() == "call\n" for f in seen.iterdir())
+
+
 def test_the_drill_retries_only_what_failed(spark, small_dir):
     calls = Q.dispatch_outbox_with_sender(spark, small_dir).collect()
     due = Q.due_reminders(spark, small_dir).count()
