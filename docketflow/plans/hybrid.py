@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketflow import schema as S
-from docketflow.operators import marks as M
 from docketflow.operators import normalize as N
 from docketflow.plans.ingest import dead_letter_rows, land_extracts, new_letters
 from docketflow.session import new_work_dir
@@ -42,17 +41,15 @@ def merge_new_events(warehouse: Warehouse, candidates: DataFrame, load_id: str)
 
     Rows are the same if all columns agree.  Where one of the two is a flat
     CRM record, type and version are left out of the comparison.  Only history
-    rows at or after the oldest candidate time can match, so the comparison
-    reads that slice of the history.
+    rows at or after the oldest candidate time of their source can match, so the
+    comparison reads that slice of the history.
     """
     spark = candidates.sparkSession
     rows = write_snapshot(candidates.select(*S.EVENT_COLUMNS).distinct(), new_work_dir(spark, "merge"))
-    oldest = rows.agg(F.min(F.unix_micros("event_timestamp")).alias("m")).first()["m"]
-    if oldest is None:
+    oldest = rows.groupBy("source_system").agg(F.min(F.unix_micros("event_timestamp")).alias("m")).collect()
+    if not oldest:
         return False
-    history = warehouse.read(EVENTS, without_load=load_id).where(
-        F.col("event_timestamp") >= F.timestamp_micros(F.lit(oldest))
-    )
+    history = warehouse.read_since(EVENTS, {r["source_system"]: r["m"] for r in oldest}, without_load=load_id)
     shared = [c for c in S.EVENT_COLUMNS if c not in ("type", "version")]
     same = (F.col("c.type") == F.col("h.type")) & (F.col("c.version") == F.col("h.version"))
     known = same | _flat("c") | _flat("h")
@@ -83,9 +80,8 @@ def hybrid_ingest(
     batch_load = f"{BATCH_PREFIX}{load_id}"
     stream_load = f"{STREAM_PREFIX}{load_id}"
     land_extracts(warehouse, documents, crm_records, batch_load)
-    batch_history = warehouse.read(EVENTS, skip_loads=STREAM_PREFIX, without_load=batch_load)
-    mark_by_source = M.collect_marks(M.event_marks(batch_history))
-    scan = M.scan_landing(warehouse.read(LANDING), mark_by_source)
+    mark_by_source = warehouse.marks(EVENTS, without_load=batch_load, skip_loads=STREAM_PREFIX)
+    scan = warehouse.read_since(LANDING, mark_by_source)
     letters = new_letters(N.route_failures(scan), warehouse.read(DEAD_LETTERS, without_load=batch_load))
     warehouse.append(dead_letter_rows(letters), DEAD_LETTERS, batch_load)
     merge_new_events(warehouse, N.normalize_events(scan), batch_load)

@@ -1,8 +1,9 @@
 """Batch ingestion jobs: pull, land, transform, rebuild and retry.
 
-The marks a job needs (one row per known source) are collected to the
-driver and used as literals, so the time bounds reach the Parquet scans as
-pushed filters.  No event row passes through the driver.
+The marks a job needs (one number per known source) come from the spans stored
+with each load and are used as literals, so the time bounds reach the Parquet
+scans as pushed filters, and old loads are not opened.  No event row passes
+through the driver.
 """
 
 from __future__ import annotations
@@ -53,16 +54,6 @@ def new_letters(failures: DataFrame, existing: DataFrame, payload_col: str = "ev
     )
 
 
-def _boundary_rows(history: DataFrame, mark_by_source: Mapping[str, int]) -> DataFrame:
-    t = F.col("event_timestamp")
-    cond = None
-    for source, micros in mark_by_source.items():
-        c = (F.col("source_system") == source) & (t >= F.timestamp_micros(F.lit(micros)))
-        cond = c if cond is None else cond | c
-    lowest = min(mark_by_source.values())
-    return history.where((t >= F.timestamp_micros(F.lit(lowest))) & cond).select(*S.EVENT_COLUMNS)
-
-
 def transform_increment(
     warehouse: Warehouse,
     load_id: str | None = None,
@@ -78,13 +69,13 @@ def transform_increment(
     quarantined once per (payload, reason).
     """
     load_id = load_id or new_load_id("transform")
-    history = warehouse.read(EVENTS, without_load=load_id)
-    mark_by_source = M.collect_marks(M.event_marks(history, sources))
-    scan = M.scan_landing(warehouse.read(LANDING), mark_by_source)
+    mark_by_source = warehouse.marks(EVENTS, sources, without_load=load_id)
+    boundary = warehouse.read_since(EVENTS, mark_by_source, without_load=load_id)
+    scan = warehouse.read_since(LANDING, mark_by_source)
     mapped = N.split_landing(scan, mappings).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = mapped.where(F.col("reason").isNull()).select(*S.EVENT_COLUMNS)
-        fresh = good.join(_boundary_rows(history, mark_by_source), S.EVENT_COLUMNS, "left_anti")
+        fresh = good.join(boundary, S.EVENT_COLUMNS, "left_anti")
         failures = mapped.where(F.col("reason").isNotNull()).select("event", "reason")
         letters = dead_letter_rows(new_letters(failures, warehouse.read(DEAD_LETTERS, without_load=load_id)))
         result = LoadResult(load_id)
@@ -102,7 +93,7 @@ def land_extracts(
     load_id: str,
 ) -> bool:
     """Pull both sources past their landing marks and land them raw, in one load."""
-    mark = M.collect_marks(M.landing_marks(warehouse.read(LANDING, without_load=load_id)))
+    mark = warehouse.marks(LANDING, without_load=load_id)
     docs = M.extract_documents(documents, mark[S.MONGO])
     crm = M.extract_crm(crm_records, mark[S.SALESFORCE])
     raw = W.union_sources(W.wrap_documents(docs), W.wrap_crm(crm))

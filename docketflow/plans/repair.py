@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from docketflow import schema as S
 from docketflow.functions.text import source_name
 from docketflow.functions.times import truncate_to_second
-from docketflow.operators import marks as M
 from docketflow.operators import normalize as N
 from docketflow.operators import wrap as W
 from docketflow.plans.ingest import dead_letter_rows, new_letters
@@ -45,7 +44,7 @@ def backfill_late_records(
     """
     load_id = load_id or new_load_id("backfill")
     landing, history = (warehouse.read(t, without_load=load_id) for t in (LANDING, EVENTS))
-    landed, moved = M.collect_marks(M.landing_marks(landing)), M.collect_marks(M.event_marks(history))
+    landed, moved = (warehouse.marks(t, without_load=load_id) for t in (LANDING, EVENTS))
 
     def passed(records: DataFrame, source: str) -> DataFrame:
         mark = F.timestamp_micros(F.lit(landed[source]))

@@ -257,8 +257,7 @@ def append_events(spark: SparkSession, folder: str) -> DataFrame:
     _tables(spark, folder)
     wh = _warehouse(spark, folder, "append-events", source_event="landing_events", attorney_events="case_events")
     load = new_load_id("events")
-    mark = M.collect_marks(M.event_marks(wh.read(EVENTS)))
-    wh.append(N.normalize_events(M.scan_landing(wh.read(LANDING), mark)), EVENTS, load)
+    wh.append(N.normalize_events(wh.read_since(LANDING, wh.marks(EVENTS))), EVENTS, load)
     return wh.read_load(EVENTS, load)
 
 

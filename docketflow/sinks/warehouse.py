@@ -6,6 +6,11 @@ instead of doubling rows, and a run can read back exactly what it wrote.
 Within a load, rows are sorted by the table's sort key, which keeps Parquet
 min/max statistics tight for time-bounded scans.
 
+Landing table and history also keep each load's *spans*: its least and greatest
+time per source, in a small table beside the loads.  Marks come from the spans,
+and a read from some time on opens only the loads that reach it, so an hourly
+job costs the same however long the history is.
+
 A table may also have read-only *base* segments: Parquet files or folders
 written elsewhere (an archive, an export) that count as part of the table.
 """
@@ -16,13 +21,17 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from docketflow import schema as S
-from docketflow.session import ensure_dir, path_exists, remove_dir
+from docketflow.functions.text import source_name
+from docketflow.functions.times import micros_of
+from docketflow.session import child_dirs, ensure_dir, path_exists, remove_dir
 
 LANDING = "source_event"
 EVENTS = "attorney_events"
@@ -47,7 +56,7 @@ SCHEMAS[OCCURRENCES] = StructType([*S.LEDGER_SCHEMA.fields, StructField("occurre
 
 SORT_KEYS: dict[str, list[str]] = {
     LANDING: ["source_system", "event_time"],
-    EVENTS: [*S.STORAGE_KEY, "event_timestamp"],
+    EVENTS: ["source_system", "event_timestamp", *S.BUSINESS_KEY],
     LEDGER: [*S.BUSINESS_KEY, "event_timestamp"],
     DEAD_LETTERS: ["reason"],
     OUTBOX: [*S.BUSINESS_KEY, "event_timestamp"],
@@ -55,6 +64,12 @@ SORT_KEYS: dict[str, list[str]] = {
     OCCURRENCES: [*S.BUSINESS_KEY, "event_timestamp"],
 }
 
+#: Tables whose loads have spans: their time column, and how marks name a source.
+SPANNED = {LANDING: ("event_time", source_name), EVENTS: ("event_timestamp", lambda source: source)}
+SPAN_DDL = "source string, least timestamp, greatest timestamp"
+#: The name under which the spans of the base segments are kept.
+BASE_LOAD = "base-segments"
+
 
 def new_load_id(job: str) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -178,12 +193,79 @@ class Warehouse:
         is_new = not path_exists(self.spark, path)
         rows = conform(df, SCHEMAS[table]).sortWithinPartitions(*SORT_KEYS[table])
         rows.write.mode("overwrite").parquet(path)
-        if not self.read_load(table, load_id).isEmpty():
+        if table in SPANNED:
+            self._write_spans(table, load_id, self.read_load(table, load_id))
+            filled = not self.spark.read.schema(SPAN_DDL).parquet(self._span_path(table, load_id)).isEmpty()
+        else:
+            filled = not self.read_load(table, load_id).isEmpty()
+        if filled:
             return True
         if is_new:
             remove_dir(self.spark, path)
+            if table in SPANNED:
+                remove_dir(self.spark, self._span_path(table, load_id))
         return False
 
+    def _span_path(self, table: str, load_id: str = "") -> str:
+        return f"{self.path(table)}-spans" + (f"/load_id={load_id}" if load_id else "")
+
+    def _write_spans(self, table: str, load_id: str, rows: DataFrame) -> None:
+        time, named = SPANNED[table]
+        spans = rows.groupBy(named(F.col("source_system")).alias("source")).agg(F.min(time).alias("least"), F.max(time).alias("greatest"))
+        spans.coalesce(1).write.mode("overwrite").parquet(self._span_path(table, load_id))
+
+    def spans(self, table: str, without_load: str | None = None, skip_loads: str | None = None) -> DataFrame:
+        """``load_id``, ``source`` and the ``least`` and ``greatest`` time of each load's rows.
+
+        Base segments, and a load whose job ended before it wrote its spans, are
+        scanned once, by the first call that misses them.  For the other arguments see ``read``.
+        """
+        known = set(child_dirs(self.spark, self._span_path(table)))
+        for name in child_dirs(self.spark, self.path(table)):
+            if name.startswith("load_id=") and name not in known:
+                load = name.removeprefix("load_id=")
+                self._write_spans(table, load, self.read_load(table, load))
+        if self._base(table) and f"load_id={BASE_LOAD}" not in known:
+            parts = self.spark.read.parquet(*self._base(table))
+            self._write_spans(table, BASE_LOAD, conform(parts, SCHEMAS[table]))
+        schema = StructType.fromDDL(f"{SPAN_DDL}, load_id string")
+        if not path_exists(self.spark, self._span_path(table)):
+            return self.spark.createDataFrame([], schema)
+        found = self.spark.read.schema(schema).parquet(self._span_path(table))
+        if without_load:
+            found = found.where(F.col("load_id") != without_load)
+        if skip_loads:
+            found = found.where(~F.col("load_id").startswith(skip_loads))
+        return found
+
+    def marks(
+        self, table: str, sources: Sequence[str] = S.KNOWN_SOURCES, without_load: str | None = None, skip_loads: str | None = None
+    ) -> dict[str, int]:
+        """The greatest time per source in epoch microseconds, from the spans;
+        a source without any starts from ``S.FIRST_MARK``."""
+        found = self.spans(table, without_load, skip_loads).where(F.col("source").isin(list(sources)))
+        rows = found.groupBy("source").agg(F.unix_micros(F.max("greatest")).alias("mark")).where("mark is not null").collect()
+        return dict.fromkeys(sources, micros_of(S.FIRST_MARK)) | {r["source"]: r["mark"] for r in rows}
+
+    def read_since(self, table: str, marks: Mapping[str, int], without_load: str | None = None) -> DataFrame:
+        """The rows of each source at or after its mark (epoch microseconds).
+        Loads in which no source reaches its mark are not opened."""
+        time, named = SPANNED[table]
+
+        def reached(source: Column, moment: str) -> Column:
+            each = [(source == s) & (F.col(moment) >= F.timestamp_micros(F.lit(m))) for s, m in marks.items()]
+            return reduce(or_, each, F.lit(False))
+
+        found = self.spans(table, without_load).where(reached(F.col("source"), "greatest"))
+        loads = [r["load_id"] for r in found.select("load_id").distinct().collect()]
+        paths = [self.load_path(table, load) for load in loads if load != BASE_LOAD]
+        schema = SCHEMAS[table]
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if BASE_LOAD in loads:
+            rows = rows.unionByName(conform(self.spark.read.parquet(*self._base(table)), schema))
+        oldest = F.timestamp_micros(F.lit(min(marks.values(), default=0)))
+        return rows.where((F.col(time) >= oldest) & reached(named(F.col("source_system")), time))
+
     def register_views(self) -> bool:
         """Expose the tables, and the latest-state view, as temporary views.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -31,6 +32,36 @@ def _doc(case_id: str, ts: str, status: str = "Open") -> str:
     )
 
 
+def test_marks_and_bounded_reads_leave_old_loads_alone(spark, scratch):
+    wh = Warehouse(spark, scratch).create()
+    for day in range(1, 6):
+        rows = [{"event_timestamp": f"2025-01-0{day} 10:00:00", "case_id": f"C{day}"}]
+        wh.append(events(spark, rows), EVENTS, f"day-{day}")
+    marks = wh.marks(EVENTS)
+    recent = wh.read_since(EVENTS, marks)
+    assert [r.case_id for r in recent.collect()] == ["C5"]
+    assert all("load_id=day-5" in f for f in recent.inputFiles())
+    assert wh.marks(EVENTS, without_load="day-5")["mongo"] < marks["mongo"] > marks["salesforce"]
+    # Old loads may be out of reach: no later run opens them.
+    for day in range(1, 5):
+        for part in Path(wh.load_path(EVENTS, f"day-{day}")).glob("*.parquet"):
+            part.write_bytes(b"unreadable")
+    wh.append(landing(spark, [("Mongo", "2025-01-05 11:00:00", _doc("C6", "2025-01-05T11:00:00Z"))]), LANDING, "six")
+    assert transform_increment(wh, "next").wrote_events
+    assert [r.case_id for r in wh.read_load(EVENTS, "next").collect()] == ["C6"]
+
+
+def test_missing_spans_are_made_up_for(spark, scratch):
+    wh = Warehouse(spark, scratch).create()
+    row = events(spark, [{"event_timestamp": "2025-01-02 10:00:00"}])
+    row.write.parquet(wh.load_path(EVENTS, "cut-short"))
+    row.write.parquet(f"{scratch}-archive")
+    based = Warehouse(spark, f"{scratch}-new", {EVENTS: [f"{scratch}-archive"]})
+    assert wh.marks(EVENTS) == based.marks(EVENTS)
+    assert wh.read_since(EVENTS, wh.marks(EVENTS)).count() == based.read_since(EVENTS, {"mongo": 0}).count() == 1
+    assert based.read_since(EVENTS, {"mongo": based.marks(EVENTS)["mongo"] + 1}).count() == 0
+
+
 def test_transform_boundary_and_rerun(spark, scratch):
     wh = Warehouse(spark, scratch).create()
     history = events(
