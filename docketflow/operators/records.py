@@ -118,13 +118,14 @@ def record_outcomes(records: DataFrame, mappings: Mapping[str, N.PayloadMapping]
     decoding failed.
     """
     staged = _with_landing_fields(_decoded(records))
-    keep = ["batch_id", "position", "sequence_number", "data", "payload", "_decoded_text", "decode_reason",
+    keep = ["batch_id", "position", "sequence_number", "received_at", "data", "payload", "_decoded_text", "decode_reason",
             "landed_source", "landed_time"]
     mapped = N.map_payload_columns(staged, "landed_source", "payload", mappings, keep=keep)
     return mapped.select(
         "batch_id",
         "position",
         "sequence_number",
+        "received_at",
         F.when(F.col("decode_reason").isin(S.BAD_BASE64, S.BAD_UTF8), F.col("data"))
         .otherwise(F.col("_decoded_text"))
         .alias("letter_payload"),

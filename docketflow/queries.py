@@ -608,6 +608,42 @@ def stream_failures(spark: SparkSession, folder: str) -> DataFrame:
     return letters.select("batch_id", "position", "payload", "reason")
 
 
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    from docketflow.streaming.ingest import read_deliveries
+
+    configure_session(spark)
+    return read_deliveries(spark, folder, "stream_batches.parquet*")
+
+
+def reminder_timers(spark: SparkSession, folder: str) -> DataFrame:
+    """Reminders sent from the stream at the moment their delays end, with their times."""
+    from docketflow.sinks.warehouse import SENT_TIMES
+    from docketflow.streaming.timers import run_reminder_timers
+
+    wh = _warehouse(spark, folder, "timers", attorney_reminder="reminder_ledger")
+    run_reminder_timers(wh, _deliveries(spark, folder), _tables(spark, folder).reminder_intervals, f"{wh.root}/checkpoint")
+    return wh.read(SENT_TIMES)
+
+
+def stream_repeat_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Closures that met a likely-to-repeat status in the stream, and when."""
+    from docketflow.sinks.warehouse import SIGNALS
+    from docketflow.streaming.signals import run_repeat_signals
+
+    wh = _warehouse(spark, folder, "signals")
+    run_repeat_signals(wh, _deliveries(spark, folder), f"{wh.root}/checkpoint")
+    return wh.read(SIGNALS)
+
+
+def stream_unique_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pushed record once, unless it comes again after a day."""
+    from docketflow.session import new_work_dir
+    from docketflow.streaming.signals import run_unique_deliveries
+
+    root = new_work_dir(spark, "unique-deliveries")
+    return run_unique_deliveries(_deliveries(spark, folder), f"{root}/records", f"{root}/checkpoint")
+
+
 def upsert_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the canonical history into a latest-state table; returns it."""
     from docketflow.session import new_work_dir

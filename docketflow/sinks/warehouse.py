@@ -26,7 +26,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from docketflow import schema as S
 from docketflow.functions.text import source_name
@@ -40,6 +40,8 @@ DEAD_LETTERS = "dead_letters"
 OUTBOX = "outbox"
 SEND_RESULTS = "send_results"
 OCCURRENCES = "sent_occurrences"
+SENT_TIMES = "sent_times"
+SIGNALS = "repeat_signals"
 LATEST_VIEW = "vw_reminder_ready"
 
 SCHEMAS: dict[str, StructType] = {
@@ -53,6 +55,13 @@ SCHEMAS: dict[str, StructType] = {
 #: Tables that are set up in every warehouse; the others appear with their first load.
 CORE_TABLES = tuple(SCHEMAS)
 SCHEMAS[OCCURRENCES] = StructType([*S.LEDGER_SCHEMA.fields, StructField("occurrence", LongType())])
+SCHEMAS[SENT_TIMES] = StructType([*S.LEDGER_SCHEMA.fields, StructField("sent_at", TimestampType())])
+SCHEMAS[SIGNALS] = StructType(
+    [
+        *(StructField(c, StringType()) for c in ("case_id", "client_id", "attorney_email")),
+        *(StructField(c, TimestampType()) for c in ("closed_at", "signalled_at")),
+    ]
+)
 
 SORT_KEYS: dict[str, list[str]] = {
     LANDING: ["source_system", "event_time"],
@@ -62,6 +71,8 @@ SORT_KEYS: dict[str, list[str]] = {
     OUTBOX: [*S.BUSINESS_KEY, "event_timestamp"],
     SEND_RESULTS: [*S.BUSINESS_KEY, "event_timestamp"],
     OCCURRENCES: [*S.BUSINESS_KEY, "event_timestamp"],
+    SENT_TIMES: ["sent_at"],
+    SIGNALS: ["signalled_at"],
 }
 
 #: Tables whose loads have spans: their time column, and how marks name a source.
