@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from docketflow import schema as S
 from docketflow.functions.times import micros_of
 from docketflow.operators import audit as AU
+from docketflow.operators import history as HI
 from docketflow.operators import marks as M
 from docketflow.operators import normalize as N
 from docketflow.operators import records as REC
@@ -550,6 +551,27 @@ def reminder_replay(spark: SparkSession, folder: str) -> DataFrame:
     return TL.reminder_replay(t.case_events, t.reminder_ledger, t.reminder_intervals, REPLAY_START, REPLAY_END)
 
 
+def status_at_send(spark: SparkSession, folder: str) -> DataFrame:
+    """Each send attempt with the status that its case had at that moment."""
+    t = _tables(spark, folder)
+    return HI.status_at_send(t.send_attempts, t.case_events)
+
+
+def assignment_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Who was in charge of each case, as consecutive periods."""
+    return HI.assignment_periods(_tables(spark, folder).case_events)
+
+
+def quiet_time_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that a case key is still quiet after so many hours, per event type."""
+    return HI.quiet_time_curves(_tables(spark, folder).case_events, AS_OF + timedelta(days=1))
+
+
+def source_silence(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a source delivered less than half of what is usual."""
+    return HI.source_silence(_tables(spark, folder).landing_events, PRESENT)
+
+
 def follow_up_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every expected reminder: when it fell due, and whether it went out in time."""
     t = _tables(spark, folder)
