@@ -14,10 +14,21 @@ from docketflow.llm.batches import written
 from docketflow.llm.queries import quality_model, tokenizer_json, trusted_documents
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Key and text of ``docs``, with all columns but the text in ``_row``,
+    where no result of a stage can take their place."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("_row"))
+
+
+def put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """What is left of ``set_aside(docs)``, with the columns of ``docs``."""
+    return rows.select(*("text" if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns))
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or unlike trusted text."""
-    judged = quality_rules.judge_quality(docs, trusted_documents(spark, sf_dir))
-    return judged.filter("kept").select(docs.columns)
+    judged = quality_rules.judge_quality(set_aside(docs), trusted_documents(spark, sf_dir))
+    return put_back(judged.filter("kept"), docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,23 +38,23 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     that earlier stages kept hold hardly any example of a bad one.
     """
     labelled = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    scored = quality_classifier.score_quality(docs, quality_model(spark, sf_dir, labelled))
-    return scored.filter("predicted = 1").select(docs.columns)
+    scored = quality_classifier.score_quality(set_aside(docs), quality_model(spark, sf_dir, labelled))
+    return put_back(scored.filter("predicted = 1"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return simhash.keep_one(docs)
+    return put_back(simhash.keep_one(set_aside(docs)), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark, and count characters anew where that changed a text."""
     clean = secrets.redact(F.col("text"), F.col("secrets"))
-    found = secrets.with_secrets(docs).withColumn("text", clean)
+    found = secrets.with_secrets(set_aside(docs)).withColumn("text", clean)
     if "n_chars" in docs.columns:
-        changed = F.size("secrets") > 0
-        found = found.withColumn("n_chars", F.when(changed, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return found.select(docs.columns)
+        size = F.when(F.size("secrets") > 0, F.char_length("text").cast("long")).otherwise(F.col("_row.n_chars"))
+        found = found.withColumn("_row", F.col("_row").withField("n_chars", size))
+    return put_back(found, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
