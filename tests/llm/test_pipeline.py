@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from docketflow.llm import quality_rules
 from docketflow.llm.queries import trusted_documents
@@ -36,3 +38,13 @@ def test_stages_take_an_empty_table(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small_dir).count() == 0
+
+
+def test_columns_named_like_results_come_through(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    names = ["kept", "n_words", "score", "predicted", "_hash", "blob", "secrets"]
+    docs = docs.select("*", *(F.concat(F.lit(f"{n} "), "doc_id").alias(n) for n in names)).cache()
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, small_dir)
+        assert rows.columns == docs.columns
+        assert rows.filter(" or ".join(f"`{n}` <> concat('{n} ', doc_id)" for n in names)).count() == 0 < rows.count()
