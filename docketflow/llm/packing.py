@@ -16,14 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docketflow.llm.batches import slices
-from docketflow.llm.wordids import WordIds, shared_table
+from docketflow.llm.wordtable import shared_word_table
 
 CAPACITY = 4096
 #: The class of the shortest documents.  Further ones follow where room is left,
@@ -32,7 +31,7 @@ MOST_DOCUMENTS = 64
 END_ID = 2
 PIECE_BATCH = 2_000
 #: Text bytes whose words are looked up together.
-TEXT_BYTES = 16 << 20
+TEXT_BYTES = 8 << 20
 
 
 class Piece(NamedTuple):
@@ -96,22 +95,6 @@ def tail_sizes(total: int, capacity: int = CAPACITY) -> list[int]:
     return [1 << i for i in range(capacity.bit_length() - 1) if total >> i & 1] + [capacity] * (total // capacity)
 
 
-def token_ids(column: pa.Array, table: WordIds) -> list[np.ndarray]:
-    """The ids of each text and its end.  Each distinct word is looked up once."""
-    spaced = pc.replace_substring(pc.fill_null(column.cast(pa.string()), ""), "\n", " ")
-    words = pc.split_pattern(spaced, " ")
-    coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    table.add(distinct)
-    found = [table.ids[w] for w in distinct]
-    starts = np.cumsum([0, *map(len, found)]) // 4
-    lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
-    expanded = lists.take(coded.indices)
-    bounds = expanded.offsets.to_numpy()[words.offsets.to_numpy()]
-    ids = expanded.flatten().to_numpy()
-    return [np.append(ids[a:b], np.int32(END_ID)) for a, b in zip(bounds.tolist(), bounds[1:].tolist())]
-
-
 def pack(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per piece: the key, ``start`` and ``length`` in its document,
     ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id``
@@ -132,7 +115,7 @@ def pack(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str =
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared_table(tokenizer_json)
+        table = shared_word_table(tokenizer_json)
         kind = None
 
         def documents() -> Iterator[Piece]:
@@ -140,8 +123,9 @@ def pack(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str =
             for batch in batches:
                 kind = batch.schema.field("_key").type
                 for part in slices(batch, "_text", TEXT_BYTES):
-                    for name, ids in zip(part.column("_key").to_pylist(), token_ids(part.column("_text"), table)):
-                        yield Piece(name, 0, ids, len(ids))
+                    ids, bounds = table.encode(part.column("_text"))
+                    for name, start, end in zip(part.column("_key").to_pylist(), bounds.tolist(), bounds[1:].tolist()):
+                        yield Piece(name, 0, np.append(ids[start:end], np.int32(END_ID)), end - start + 1)
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             types = [kind, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from docketflow.llm import bpe, packing
+from docketflow.llm import bpe, packing, wordtable
 from docketflow.llm.queries import tokenizer_json
 from tests.llm.cases import no_documents, odd_documents, sentence
 
@@ -18,6 +19,22 @@ TEXTS = [
 ]
 
 
+ODD_WORDS = [
+    "don't DON'T it's' ''s a's.b (x)y. a.b,c;d 3.14abc a1b2 x_y", "İstanbul's İ. ŉ' Ǆ, ß. ſ.", "A\u0301. e\u0301, q.\u0301",
+    "a<|endoftext|>.b A<|ENDOFTEXT|>. <|startoftext|", "日本.語 🙂! naïve-café", "...", "'s 's", "a\tb.\tc\x0bd",
+]
+
+
+@pytest.mark.parametrize(("name", "most"), [("word_bpe_49k.json", 10**6), ("word_bpe_49k.json", 5)])
+def test_word_table_gives_the_tokenizers_ids(name, most):
+    definition = tokenizer_json(name)
+    own, table = Tokenizer.from_str(definition), wordtable.WordTable(definition, most)
+    for texts in (TEXTS + ODD_WORDS, ODD_WORDS[::-1], [None], []):
+        ids, bounds = table.encode(pa.array(texts, pa.string()))
+        for text, start, end in zip(texts, bounds, bounds[1:]):
+            assert ids[start:end].tolist() == own.encode(text or "", add_special_tokens=False).ids, text
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     return spark.createDataFrame([*enumerate(TEXTS)], "doc_id long, text string")
