@@ -24,6 +24,7 @@ from docketflow.llm import (
     url_filter,
 )
 from docketflow.llm.batches import remainder
+from docketflow.session import checkpoint_root
 
 #: Sites that are let through or kept out whatever their pages hold.
 SITE_RULES = (
@@ -33,8 +34,6 @@ SITE_RULES = (
     url_filter.SiteRule("block", "net/es/"),
     url_filter.SiteRule("block", "net/fr/"),
 )
-#: Share of symbols in a page's visible text from which the page counts as a bad example.
-BAD_SYMBOLS = 0.05
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,10 +81,15 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_ledger(spark: SparkSession) -> str:
+    """Where the secrets found in each text are kept for later scans of the same application."""
+    return f"{checkpoint_root(spark)}/secret-ledger"
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts per kind and all spans."""
     spans = F.col("secrets")
-    return secrets.with_secrets(_documents(spark, folder)).select(
+    return secrets.scan_versions(_documents(spark, folder), secret_ledger(spark)).select(
         "doc_id",
         *(secrets.count_of(spans, k).alias(f"n_{k}") for k in ("assign", "access", "hex")),
         F.sha2(secrets.span_text(spans), 256).alias("base_sha256"),
@@ -109,12 +113,9 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict on every page's url.  Pages whose visible text is full of
-    symbols are the bad examples that path templates are judged by."""
-    visible = F.regexp_replace("html", "<[^>]*>|&[a-z]+;", "")
-    size, marks = F.char_length(visible), F.char_length(F.translate(visible, "#*$%&|<>!", ""))
-    bad = F.when(size > 0, (size - marks >= BAD_SYMBOLS * size).cast("int"))
-    pages = _table(spark, folder, "pages").select("page_id", "url", bad.alias("bad"))
+    """Verdict on every page's url.  Pages that a site rule decides are the
+    labelled examples that the path templates of other pages are judged by."""
+    pages = _table(spark, folder, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -3,9 +3,11 @@
 Rules name a host with all its subdomains and the start of a path; the
 longest that fits decides.  Other urls are judged by their template.  Per
 host, the segments of the paths form a tree in which numbers and rare segments
-are wildcards.  A branch whose labelled pages are as often bad as those of its
-parent merges into the parent.  A template is rejected if the smoothed purity
-of the branch that it ends up in is too low.
+are wildcards.  Labels are given, or are the verdicts of the rules.  A branch's
+share of bad pages is smoothed towards the share of the same branch on all
+hosts, so labels also tell something about hosts that have none.  A branch
+that is as often bad as its parent merges into it.  A template is rejected if
+the purity of the branch that it ends up in is too low.
 """
 
 from __future__ import annotations
@@ -20,9 +22,7 @@ from docketflow.llm.batches import written
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Pages from which a segment keeps its name rather than becoming a wildcard.
 NAMED_PAGES = 5
-#: Levels of the tree; deeper segments share the branch of the last level.
-LEVELS = 4
-#: Pages at the corpus-wide rate that smooth a branch's purity, and the least purity that is let through.
+#: Pages at the rate of all hosts that smooth a branch's purity, and the least purity that is let through.
 SMOOTHING, LEAST_PURITY = 10.0, 0.5
 #: Standard errors by which a branch must differ from its parent to stand alone.
 DIFFERENT = 2.0
@@ -57,78 +57,92 @@ def longest_rule(rules: tuple[SiteRule, ...], host: Column, path: Column) -> Col
 
 
 def segments(path: Column) -> Column:
-    """The path's first segments, with each run of digits as a wildcard."""
-    named = F.filter(F.split(F.regexp_replace(path, "[0-9]+", "*"), "/"), lambda s: s != "")
-    return F.slice(named, 1, LEVELS)
+    """The path's segments, with each run of digits as a wildcard."""
+    return F.filter(F.split(F.regexp_replace(path, "[0-9]+", "*"), "/"), lambda s: s != "")
 
 
-def rejected_templates(pages: DataFrame) -> DataFrame:
-    """``(host, segments)`` of all templates to reject, from pages with
-    ``host``, ``segments`` and ``bad`` (1, 0 or null if not labelled)."""
-    totals = pages.groupBy("host", "segments").agg(
-        F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
-    )
-    counted = written(totals, "url-templates")  # read at every level of the tree; the pages are read once
-    # Rare segments become wildcards from the root down, each under its parent as generalised so far.
+def _levels(counted: DataFrame) -> int:
+    """The deepest level that enough pages of one host reach to tell branches apart there."""
+    reached = counted.where(F.size("segments") > 0).select("host", "pages", F.explode(F.sequence(F.lit(1), F.size("segments"))).alias("level"))
+    enough = reached.groupBy("host", "level").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= NAMED_PAGES)
+    return enough.agg(F.max("level")).first()[0] or 0
+
+
+def _branches(counted: DataFrame) -> DataFrame:
+    """Templates with ``branch``: their segments with rare ones as wildcards,
+    from the root down, each under its parent as generalised so far."""
     tree = counted.withColumn("branch", F.array().cast("array<string>"))
-    for level in range(1, LEVELS + 1):
-        segment = F.get("segments", F.lit(level - 1))
-        support = tree.groupBy("host", "branch", segment.alias("segment")).agg(F.sum("pages").alias("support"))
+    for level in range(_levels(counted)):
+        tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
+        support = tree.groupBy("host", "branch", "segment").agg(F.sum("pages").alias("support"))
         name = F.when(F.col("segment").isNull(), F.array().cast("array<string>")).otherwise(
             F.array(F.when(F.col("support") >= NAMED_PAGES, F.col("segment")).otherwise("*"))
         )
         names = support.select("host", "branch", "segment", name.alias("name"))
-        tree = (
-            tree.withColumn("segment", segment)
-            .alias("t")
-            .join(
-                names.alias("n"),
-                F.expr("t.host = n.host and t.branch = n.branch and t.segment <=> n.segment"),
-            )
-            .select("t.host", "segments", "pages", "labelled", "bad", F.concat("t.branch", "name").alias("branch"))
+        same = F.expr("t.host = n.host and t.branch = n.branch and t.segment <=> n.segment")
+        grown = tree.alias("t").join(names.alias("n"), same)
+        # Each level reads the one before twice, so it is stored.
+        tree = written(
+            grown.select("t.host", "segments", "pages", "labelled", "bad", F.concat("t.branch", "name").alias("branch")), "url-tree"
         )
-    nodes = (
-        tree.select("host", "labelled", "bad", F.explode(F.sequence(F.lit(0), F.size("branch"))).alias("depth"), "branch")
-        .groupBy("host", F.slice("branch", F.lit(1), F.col("depth")).alias("node"))
-        .agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    return tree
+
+
+def rejected_templates(pages: DataFrame) -> DataFrame:
+    """``(host, segments)`` of all templates to reject, from pages with
+    ``host``, ``segments`` and ``bad`` (1, 0 or null if not labelled)."""
+    totals = pages.groupBy("host", "segments").agg(
+        F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad")
     )
+    counted = written(totals, "url-templates")
+    tree = _branches(counted)
+    depths = F.explode(F.sequence(F.lit(0), F.size("branch"))).alias("depth")
+    node = F.slice("branch", F.lit(1), F.col("depth")).alias("node")
+    sums = [F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")]
+    nodes = tree.select("host", "labelled", "bad", "branch", depths).groupBy("host", node).agg(*sums)
     overall = counted.agg(F.try_divide(F.sum("bad"), F.sum("labelled")).alias("rate")).first().rate or 0.0
-    smooth = lambda bad, n: (bad + SMOOTHING * overall) / (n + SMOOTHING)
-    parents = nodes.select("host", F.col("node").alias("parent"), smooth(F.col("bad"), F.col("labelled")).alias("rate"))
-    child = nodes.withColumn("parent", F.slice("node", F.lit(1), F.greatest(F.size("node") - 1, F.lit(0))))
-    error = F.sqrt(F.col("rate") * (1 - F.col("rate")) / F.greatest("labelled", F.lit(1)))
-    own = smooth(F.col("bad"), F.col("labelled"))
-    alone = child.join(parents, ["host", "parent"]).filter(
-        (F.size("node") == 0) | (F.abs(own - F.col("rate")) > DIFFERENT * error)
+    smooth = lambda rate: (F.col("bad") + SMOOTHING * rate) / (F.col("labelled") + SMOOTHING)
+    everywhere = nodes.groupBy("node").agg(*sums).select("node", smooth(F.lit(overall)).alias("usual"), F.col("labelled").alias("examples"))
+    rated = written(
+        nodes.join(everywhere, "node").select("host", "node", "labelled", "examples", smooth(F.col("usual")).alias("own")), "url-branches"
     )
-    standing = alone.select("host", "node", own.alias("own"))
+    parents = rated.select("host", F.col("node").alias("parent"), F.col("own").alias("rate"))
+    child = rated.where(F.size("node") > 0).withColumn("parent", F.slice("node", F.lit(1), F.size("node") - 1))
+    error = F.sqrt(F.col("rate") * (1 - F.col("rate")) / F.col("examples"))
+    differs = (F.col("examples") > 0) & (F.abs(F.col("own") - F.col("rate")) > DIFFERENT * error)
+    alone = child.join(parents, ["host", "parent"]).where(differs).select("host", "node", "own")
+    # A host without labels has no rate of its own: only what is known of its branches elsewhere counts.
+    standing = alone.unionByName(rated.where((F.size("node") == 0) & (F.col("labelled") > 0)).select("host", "node", "own"))
     judged = (
-        tree.select("host", "segments", "branch", F.explode(F.sequence(F.lit(0), F.size("branch"))).alias("depth"))
-        .withColumn("node", F.slice("branch", F.lit(1), F.col("depth")))
+        tree.select("host", "segments", "branch", depths)
+        .withColumn("node", node)
         .join(standing, ["host", "node"])
         .groupBy("host", "segments")
         .agg(F.max_by("own", "depth").alias("own"))
     )
-    return judged.filter(1 - F.col("own") < LEAST_PURITY).select("host", "segments")
+    return judged.where(1 - F.col("own") < LEAST_PURITY).select("host", "segments")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[SiteRule, ...], url: str = "url", bad: str = "bad") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (allow or block).
 
-    ``bad`` labels pages with 1 or 0, or null where nothing is known; urls
-    without any labelled neighbour are allowed.  Null urls and those without
-    ``://`` share one empty host.  Columns of ``pages`` with the new names are
-    replaced.
+    The column ``bad``, if there is one, labels pages with 1 or 0.  Where it is
+    null or missing, the verdict of a fitting rule is the page's label.  Urls
+    are allowed if no page that resembles them is labelled.  Null urls and those
+    without ``://`` share one empty host.  Columns of ``pages`` with the new
+    names are replaced.
     """
     host, path = host_and_path(F.col(url))
     new = ("host", "path", "rule", "verdict")
     kept = [c for c in pages.columns if c.lower() not in new]
     split = pages.select(*kept, host.alias("host"), path.alias("path"))
-    templates = split.select("host", segments(F.col("path")).alias("segments"), F.col(bad).cast("long").alias("bad"))
+    fitting = longest_rule(rules, F.col("host"), F.col("path"))
+    given = F.col(bad).cast("long") if bad in kept else F.lit(None).cast("long")
+    label = F.coalesce(given, (fitting["verdict"] == "block").cast("long"))
+    templates = split.select("host", segments(F.col("path")).alias("segments"), label.alias("bad"))
     rejected = rejected_templates(templates).select(
         F.col("host").alias("_host"), F.col("segments").alias("_segments"), F.lit(True).alias("_rejected")
     )
-    fitting = longest_rule(rules, F.col("host"), F.col("path"))
     learnt = F.when(F.col("_rejected"), "block").otherwise("allow")
     return (
         split.withColumn("_fitting", fitting)
