@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docketflow.llm import packing, quality_classifier, quality_rules, secrets, simhash
 from docketflow.llm.batches import written
-from docketflow.llm.queries import quality_model, tokenizer_json, trusted_documents
+from docketflow.llm.queries import quality_model, secret_ledger, tokenizer_json, trusted_documents
 
 
 def set_aside(docs: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark, and count characters anew where that changed a text."""
     clean = secrets.redact(F.col("text"), F.col("secrets"))
-    found = secrets.with_secrets(set_aside(docs)).withColumn("text", clean)
+    found = secrets.scan_versions(set_aside(docs), secret_ledger(spark)).withColumn("text", clean)
     if "n_chars" in docs.columns:
         size = F.when(F.size("secrets") > 0, F.char_length("text").cast("long")).otherwise(F.col("_row.n_chars"))
         found = found.withColumn("_row", F.col("_row").withField("n_chars", size))
