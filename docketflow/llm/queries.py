@@ -24,7 +24,7 @@ from docketflow.llm import (
     url_filter,
 )
 from docketflow.llm.batches import remainder
-from docketflow.session import checkpoint_root
+from docketflow.session import new_work_dir
 
 #: Sites that are let through or kept out whatever their pages hold.
 SITE_RULES = (
@@ -82,8 +82,12 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_ledger(spark: SparkSession) -> str:
-    """Where the secrets found in each text are kept for later scans of the same application."""
-    return f"{checkpoint_root(spark)}/secret-ledger"
+    """Where the secrets found in each text are kept.
+
+    The setting ``spark.docketflow.secretLedger`` names a stored ledger, so that
+    runs scan new texts only.  Without it, each run begins its own and scans all.
+    """
+    return spark.conf.get("spark.docketflow.secretLedger", None) or new_work_dir(spark, "secret-ledger")
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
