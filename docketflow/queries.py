@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from docketflow import schema as S
 from docketflow.functions.times import micros_of
+from docketflow.operators import activity as AC
 from docketflow.operators import audit as AU
 from docketflow.operators import history as HI
 from docketflow.operators import marks as M
@@ -25,7 +26,7 @@ from docketflow.operators import reports as RP
 from docketflow.operators import state as ST
 from docketflow.operators import timeline as TL
 from docketflow.operators import wrap as W
-from docketflow.session import configure_session
+from docketflow.session import configure_session, new_work_dir
 from docketflow.sources.tables import Tables
 
 # The moment the packaged reminder queries are evaluated at.
@@ -201,7 +202,6 @@ def route_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def _warehouse(spark: SparkSession, folder: str, job: str, **base: str):
     """A fresh warehouse whose tables start from the folder's tables."""
-    from docketflow.session import new_work_dir
     from docketflow.sinks.warehouse import Warehouse
 
     t = Tables(spark, folder)
@@ -308,7 +308,6 @@ def batch_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def rebuild_events(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the whole landing table into a fresh canonical table."""
     from docketflow.plans.ingest import rebuild_events as run
-    from docketflow.session import new_work_dir
 
     t = _tables(spark, folder)
     events, _ = run(t.landing_events, new_work_dir(spark, "rebuild"))
@@ -396,7 +395,6 @@ def compact_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot of the winning row per storage key, written as its own table."""
-    from docketflow.session import new_work_dir
     from docketflow.sinks.warehouse import write_snapshot
 
     t = _tables(spark, folder)
@@ -434,7 +432,6 @@ def follow_up_cycle(spark: SparkSession, folder: str) -> DataFrame:
 def separate_by_client(spark: SparkSession, folder: str) -> DataFrame:
     """Store history and ledger per client; returns each client's row counts."""
     from docketflow.plans import client_data as CD
-    from docketflow.session import new_work_dir
 
     t = _tables(spark, folder)
     root = new_work_dir(spark, "clients")
@@ -445,7 +442,6 @@ def separate_by_client(spark: SparkSession, folder: str) -> DataFrame:
 def erase_client(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the stored tables without one client's rows; returns what was removed."""
     from docketflow.plans.client_data import erase_client as run
-    from docketflow.session import new_work_dir
 
     t = _tables(spark, folder)
     stored = {name: getattr(t, name) for name in STORED_TABLES}
@@ -557,6 +553,19 @@ def status_at_send(spark: SparkSession, folder: str) -> DataFrame:
     return HI.status_at_send(t.send_attempts, t.case_events)
 
 
+def reminder_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each delivered reminder with the case's next event and the client's next purchase."""
+    t = _tables(spark, folder)
+    return AC.reminder_responses(t.send_attempts, t.case_events, t.client_purchases)
+
+
+def activity_rollups(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cases per type in the day, week and month up to each date, from stored daily summaries."""
+    path = new_work_dir(spark, "activity-summaries")
+    AC.daily_summaries(_tables(spark, folder).case_events).write.parquet(path)
+    return AC.active_cases(spark.read.parquet(path))
+
+
 def assignment_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Who was in charge of each case, as consecutive periods."""
     return HI.assignment_periods(_tables(spark, folder).case_events)
@@ -603,7 +612,6 @@ def land_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_stream(spark: SparkSession, folder: str, job: str):
-    from docketflow.session import new_work_dir
     from docketflow.sinks.warehouse import Warehouse
     from docketflow.streaming.ingest import run_stream_ingest
 
@@ -657,9 +665,18 @@ def stream_repeat_signals(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read(SIGNALS)
 
 
+def activity_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each case's bursts of activity, kept current from a stream of its events."""
+    from docketflow.streaming.latest import read_event_stream
+    from docketflow.streaming.sessions import run_activity_sessions
+
+    configure_session(spark)
+    root = new_work_dir(spark, "activity-sessions")
+    return run_activity_sessions(read_event_stream(spark, folder, "case_events.parquet*"), f"{root}/bursts", f"{root}/checkpoint")
+
+
 def stream_unique_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Every pushed record once, unless it comes again after a day."""
-    from docketflow.session import new_work_dir
     from docketflow.streaming.signals import run_unique_deliveries
 
     root = new_work_dir(spark, "unique-deliveries")
@@ -668,7 +685,6 @@ def stream_unique_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_latest_state(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the canonical history into a latest-state table; returns it."""
-    from docketflow.session import new_work_dir
     from docketflow.streaming.latest import read_latest_state_table, run_latest_state_upsert
 
     configure_session(spark)
