@@ -17,16 +17,19 @@ from docketflow import schema as S
 from docketflow.functions.times import micros_of
 from docketflow.operators import activity as AC
 from docketflow.operators import audit as AU
+from docketflow.operators import calibration as CA
 from docketflow.operators import history as HI
 from docketflow.operators import marks as M
 from docketflow.operators import normalize as N
+from docketflow.operators import overview as OV
+from docketflow.operators import people as PE
 from docketflow.operators import records as REC
 from docketflow.operators import reminders as R
 from docketflow.operators import reports as RP
 from docketflow.operators import state as ST
 from docketflow.operators import timeline as TL
 from docketflow.operators import wrap as W
-from docketflow.session import configure_session, new_work_dir
+from docketflow.session import configure_session, new_work_dir, written
 from docketflow.sources.tables import Tables
 
 # The moment the packaged reminder queries are evaluated at.
@@ -37,6 +40,9 @@ PRESENT = datetime(2025, 9, 1, tzinfo=timezone.utc)
 REPLAY_START = datetime(2025, 8, 1, tzinfo=timezone.utc)
 REPLAY_END = datetime(2025, 8, 24, tzinfo=timezone.utc)
 
+# The last event whose purchases of the 30 days after it are all known.
+OUTCOMES_UNTIL = datetime(2025, 8, 1, tzinfo=timezone.utc)
+
 # The moment the audit of reminders looks back from.
 AUDITED_UNTIL = datetime(2025, 9, 10, tzinfo=timezone.utc)
 # Tables that the service stores itself, and those of the source systems.
@@ -559,6 +565,25 @@ def reminder_responses(spark: SparkSession, folder: str) -> DataFrame:
     return AC.reminder_responses(t.send_attempts, t.case_events, t.client_purchases)
 
 
+def case_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per case with its state, activity, reminders, purchases and notes, written as a table."""
+    t = _tables(spark, folder)
+    overview = OV.case_overview(t.case_events, t.reminder_ledger, t.send_attempts, t.client_purchases, t.case_notes)
+    return written(overview, "case-overview")
+
+
+def repeat_score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that a client buys again within 30 days, per confidence score."""
+    t = _tables(spark, folder)
+    return CA.calibrated(CA.purchase_outcomes(t.case_events, t.client_purchases, OUTCOMES_UNTIL))
+
+
+def attorney_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spelling of an attorney's e-mail with the person it belongs to."""
+    t = _tables(spark, folder)
+    return PE.attorney_identities(t.crm_records, t.case_events)
+
+
 def activity_rollups(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct cases per type in the day, week and month up to each date, from stored daily summaries."""
     path = new_work_dir(spark, "activity-summaries")
