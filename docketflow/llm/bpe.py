@@ -1,62 +1,208 @@
-"""Byte-pair encoding through a table of distinct words, and decoding
+"""Byte-pair encoding through one table of distinct words, and decoding
 through a table of pieces.
 
 Texts are split where the tokenizer always splits: before a space that
-follows a visible character.  Each distinct word is encoded once per Python
-process, and the ids join back in the order of the words.  Decoding looks up
-each id's piece and joins the bytes.
+follows a visible character, and between a letter and ASCII punctuation.
+All distinct words of the corpus form one table, in which each is encoded
+once.  The ids of widely used words, a bounded number, are looked up in every
+task.  Those of all other words are joined to the texts by position.
 """
 
 from __future__ import annotations
 
 import json
-import re
+import os
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docketflow.llm.batches import add_columns, word_starts
-from docketflow.llm.wordids import shared_table
-
-BOUNDARY = re.compile(r"(?<=\S)(?= )")
-#: A space after white space belongs to that run, so texts with one take the slower split.
-SPACES_BEFORE = [f"{c} " for c in map(chr, range(0x3001)) if c.isspace()]
-
-
-def split_words(text: str) -> list[str]:
-    """Words with the space before them; joined, they give the text again."""
-    if text.startswith(" ") or any(s in text for s in SPACES_BEFORE):
-        return BOUNDARY.split(text)
-    first, *rest = text.split(" ")
-    return [first, *(" " + w for w in rest)]
-
-
-def encode(docs: DataFrame, tokenizer_json: str, text: str = "text") -> DataFrame:
-    """``docs`` with ``ids``, the token ids of the whole text (null text: none).
-
-    For byte-level tokenizers whose words start at a space.  A text that
-    holds a special token's string is encoded whole by the tokenizer, since
-    such a string may lie across words.  A column named ``ids`` is replaced.
+from docketflow.llm.batches import add_columns, slices, word_starts, written
+
+#: Stands between words while a text is split.  Texts that hold it are encoded as a whole.
+CUT = "\x1f"
+SPACE = r"\pZ\x09-\x0d\x1c-\x1f\x{85}"
+PUNCTUATION = r"!-/:-@\[-`{-~"
+#: Bytes of the longest word in the table.  A text with a longer one is encoded as a whole.
+LONGEST_WORD = 256
+#: Words that every task looks up by itself, at most.
+COMMON_WORDS = 1 << 20
+#: Codes of a text: a common word's number, RARE for a word to be joined, or less for a token id itself.
+RARE = -1
+IDS = T.ArrayType(T.IntegerType())
+
+
+class Encoder:
+    """The tokenizer, and the split of texts into words."""
+
+    def __init__(self, tokenizer_json: str) -> None:
+        self.definition = tokenizer_json
+
+    def __reduce__(self):
+        return type(self), (self.definition,)
+
+    @cached_property
+    def tokenizer(self):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread a task
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def special(self) -> list[str]:
+        return [t["content"] for t in json.loads(self.definition).get("added_tokens", [])]
+
+    def encode(self, texts: list[str]) -> list[list[int]]:
+        return [code.ids for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+        """The words of all texts in a row, where each text's words start and
+        end, and which texts are to be encoded as a whole (their words do not count)."""
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring(texts, CUT)
+        for token in self.special:  # it may lie across words
+            whole = pc.or_(whole, pc.match_substring(texts, token))
+        texts = pc.if_else(whole, "", texts)
+        if pc.any(pc.match_substring_regex(texts, f"[{SPACE}] ")).as_py():  # the last space of a run belongs to the run
+            parted = pc.replace_substring_regex(texts, f"([^{SPACE}]) ", rf"\1{CUT} ")
+        else:
+            parted = pc.replace_substring(texts, " ", f"{CUT} ")
+        parted = pc.replace_substring_regex(parted, rf"(\pL)([{PUNCTUATION}])", rf"\1{CUT}\2")
+        rows = pc.split_pattern(parted, CUT)
+        words, bounds = rows.flatten().dictionary_encode(), rows.offsets.to_numpy()
+        long = pc.greater(pc.binary_length(words.dictionary), LONGEST_WORD).to_numpy(zero_copy_only=False)
+        whole = whole.to_numpy(zero_copy_only=False).copy()
+        if long.any():
+            whole[np.searchsorted(bounds, np.flatnonzero(long[words.indices.to_numpy()]), "right") - 1] = True
+        return words, bounds, whole
+
+
+class Lexicon:
+    """The common words and their ids, as every task holds them."""
+
+    def __init__(self, words: pa.Array, ids: pa.ListArray) -> None:
+        self.words, self.ids = words, ids
+
+    def __reduce__(self):
+        return type(self), (self.words, self.ids)
+
+    @cached_property
+    def number(self) -> dict[str, int]:
+        return {word: i for i, word in enumerate(self.words.to_pylist())}
+
+
+def word_table(docs: DataFrame, encoder: Encoder, text: str) -> DataFrame:
+    """Every distinct word with its number of uses and its ``ids``, each encoded once."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, text):
+                words, bounds, whole = encoder.split(piece.column(text))
+                used = words.indices.to_numpy()[np.repeat(~whole, np.diff(bounds))]
+                uses = np.bincount(used, minlength=len(words.dictionary))
+                table = pa.RecordBatch.from_arrays([words.dictionary, pa.array(uses, pa.int64())], names=["word", "uses"])
+                yield table.filter(pa.array(uses > 0))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.array(encoder.encode(batch.column("word").to_pylist()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=["word", "uses", "ids"])
+
+    counted = docs.select(text).mapInArrow(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+    return written(counted.mapInArrow(encode, "word string, uses long, ids array<int>"), "words")
+
+
+def most_used(words: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The most used words, at most ``most``, and all others."""
+    band = F.floor(8 * F.log2("uses"))  # at most 8 * 63 bands
+    total, least = 0, 1 << 10
+    for row in sorted(words.groupBy(band.alias("band")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > most:
+            break
+        least = row.band
+    return words.filter(band >= least), words.filter(band < least)
+
+
+def encode(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text", most: int = COMMON_WORDS) -> DataFrame:
+    """``docs`` with ``ids``, the token ids of the whole text, in place of the text (null text: none).
+
+    For byte-level tokenizers.  A text that holds a special token's string, or
+    a word of more than 256 bytes, is encoded as a whole where it lies.
+    Repeated rows and repeated or null keys are fine; the key only spreads
+    copies of one text.  A column named ``ids`` is replaced, and names that
+    start with ``_bpe_`` are reserved.
     """
-    special = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])]
-
-    def build():
-        table = shared_table(tokenizer_json)
-
-        def ids(piece: pa.RecordBatch):
-            data = [x or "" for x in piece.column(text).to_pylist()]
-            words = [[x] if any(s in x for s in special) else split_words(x) for x in data]
-            table.add(w for row in words for w in row)
-            joined = [table.join(row) for row in words]
-            flat = pa.array(np.frombuffer(b"".join(joined), "<i4"))
-            starts = pa.array(word_starts([len(x) // 4 for x in joined]), pa.int32())
-            return [pa.ListArray.from_arrays(starts, flat)]
-
-        return ids
-
-    return add_columns(docs, text, build, T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))]))
+    encoder = Encoder(tokenizer_json)
+    common, others = most_used(word_table(docs, encoder, text), most)
+    listed = common.select("word", "ids").toArrow().combine_chunks()
+    column = lambda name, kind: pa.concat_arrays([pa.array([], kind), *(c.cast(kind) for c in listed.column(name).chunks)])
+    lexicon = docs.sparkSession.sparkContext.broadcast(
+        Lexicon(column("word", pa.string()), column("ids", pa.list_(pa.int32())))
+    )
+
+    def look_up(wanted: str):
+        def build():
+            number = lexicon.value.number
+
+            def codes(piece: pa.RecordBatch):
+                texts = piece.column(text)
+                words, bounds, whole = encoder.split(texts)
+                known = np.array([number.get(w, RARE) for w in words.dictionary.to_pylist()], np.int32)
+                flat = known[words.indices.to_numpy()]
+                inside = np.repeat(~whole, np.diff(bounds))
+                if wanted == "_bpe_rare":
+                    rare = (flat == RARE) & inside
+                    starts = np.append(0, np.cumsum(rare))[bounds]
+                    return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words.filter(pa.array(rare)).dictionary_decode())]
+                rows = [flat[a:b] for a, b in zip(bounds, bounds[1:])]
+                own = np.flatnonzero(whole)
+                for i, ids in zip(own, encoder.encode(texts.take(pa.array(own)).to_pylist())):
+                    rows[i] = -2 - np.array(ids, np.int32)
+                starts = pa.array(word_starts([len(r) for r in rows]), pa.int32())
+                return [pa.ListArray.from_arrays(starts, pa.array(np.concatenate(rows)))]
+
+            return codes
+
+        kind = IDS if wanted == "_bpe_codes" else T.ArrayType(T.StringType())
+        return add_columns(marked, text, build, T.StructType([T.StructField(wanted, kind)]))
+
+    digest = F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
+    row = ["_bpe_text", "_bpe_key"]
+    marked = docs.drop("ids").withColumns({"_bpe_text": digest, "_bpe_key": F.xxhash64(key)})
+    rare = look_up("_bpe_rare").select(*row, F.posexplode("_bpe_rare").alias("_bpe_at", "word"))
+    # A set, as repeated rows find the same words.
+    found = rare.join(others.select("word", "ids"), "word").groupBy(*row).agg(
+        F.array_sort(F.collect_set(F.struct("_bpe_at", "ids"))).getField("ids").alias("_bpe_found")
+    )
+
+    def expand():
+        ids = lexicon.value.ids
+
+        def join(piece: pa.RecordBatch):
+            codes = piece.column("_bpe_codes")
+            flat, joined = codes.flatten().to_numpy(), piece.column("_bpe_found").flatten().cast(ids.type)
+            own, rare = flat < RARE, flat == RARE
+            single = pa.ListArray.from_arrays(pa.array(np.arange(own.sum() + 1), pa.int32()), pa.array(-2 - flat[own]))
+            at = flat.astype(np.int64)
+            at[rare] = len(ids) + np.arange(rare.sum())
+            at[own] = len(ids) + len(joined) + np.arange(own.sum())
+            words = pa.concat_arrays([ids, joined, single.cast(ids.type)]).take(pa.array(at))
+            bounds = codes.offsets.to_numpy() - codes.offsets[0].as_py()
+            return [pa.ListArray.from_arrays(words.offsets.take(pa.array(bounds)), words.flatten())]
+
+        return join
+
+    coded = look_up("_bpe_codes").drop(text).join(found, row, "left")
+    return add_columns(coded, "_bpe_codes", expand, T.StructType([T.StructField("ids", IDS)])).drop(*row, "_bpe_codes", "_bpe_found")
 
 
 def pieces(tokenizer_json: str) -> list[bytes]:
@@ -78,17 +224,25 @@ def pieces(tokenizer_json: str) -> list[bytes]:
 
 
 def decode(rows: DataFrame, tokenizer_json: str, ids: str = "ids") -> DataFrame:
-    """``rows`` with ``decoded``, the text of their ids.  Null and empty lists
-    give empty text, unknown ids nothing, and broken UTF-8 the replacement
-    character.  A column named ``decoded`` is replaced."""
+    """``rows`` with ``decoded``, the text of their ids: each id is joined to its
+    piece.  Null and empty lists give empty text, unknown ids nothing, and broken
+    UTF-8 the replacement character.  A column named ``decoded`` is replaced."""
 
     def build():
-        table = pieces(tokenizer_json)
-        known = len(table)
-
-        def join(row: list[int] | None) -> str:
-            return b"".join([table[i] for i in row or () if i is not None and 0 <= i < known]).decode("utf-8", "replace")
-
-        return lambda piece: [[join(x.as_py()) for x in piece.column(ids)]]
+        table = pa.array([*pieces(tokenizer_json), b""], pa.binary())
+        unknown = len(table) - 1
+
+        def join(piece: pa.RecordBatch):
+            lists = piece.column(ids)
+            flat = pc.fill_null(lists.flatten(), unknown).to_numpy()
+            found = table.take(pa.array(np.where((flat < 0) | (flat > unknown), unknown, flat)))
+            starts = word_starts(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), found), b"")
+            try:
+                return [joined.cast(pa.string())]
+            except pa.ArrowInvalid:  # ids that end within a character
+                return [[x.decode("utf-8", "replace") for x in joined.to_pylist()]]
+
+        return join
 
     return add_columns(rows, ids, build, T.StructType([T.StructField("decoded", T.StringType())]))

@@ -134,7 +134,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     tokenizer = tokenizer_json("byte_bpe_50k.json")
-    encoded = bpe.encode(_documents(spark, folder), tokenizer).drop("text")
+    encoded = bpe.encode(_documents(spark, folder), tokenizer)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
     return bpe.decode(encoded, tokenizer).select(
         "doc_id",

@@ -40,14 +40,18 @@ def docs(spark):
     return spark.createDataFrame([*enumerate(TEXTS)], "doc_id long, text string")
 
 
-def test_ids_and_decoded_text_are_the_tokenizers_own(docs):
+@pytest.mark.parametrize("most", [bpe.COMMON_WORDS, 40, 0])  # words looked up in each task; all others are joined
+def test_ids_and_decoded_text_are_the_tokenizers_own(spark, most):
     definition = tokenizer_json("byte_bpe_50k.json")
     own = Tokenizer.from_str(definition)
-    rows = bpe.decode(bpe.encode(docs, definition), definition).collect()
-    assert len(rows) == len(TEXTS)
+    texts = [*TEXTS, *ODD_WORDS, "x" * 300 + " y", "\u3000  b, \x85 c\x1f d", "we'll 'll it's'd (a) b.'s", TEXTS[-1]]
+    twice = spark.createDataFrame([*enumerate(texts), *enumerate(texts)], "doc_id long, text string")
+    rows = bpe.decode(bpe.encode(twice.repartition(3), definition, most=most), definition).collect()
+    assert len(rows) == 2 * len(texts)
     for r in rows:
-        ids = own.encode(r.text or "", add_special_tokens=False).ids
-        assert r.ids == ids, r.text
+        text = texts[r.doc_id]
+        ids = own.encode(text or "", add_special_tokens=False).ids
+        assert r.ids == ids, text
         assert r.decoded == own.decode(ids, skip_special_tokens=False)
 
 
