@@ -3,9 +3,9 @@ through a table of pieces.
 
 Texts are split where the tokenizer always splits: before a space that
 follows a visible character, and between a letter and ASCII punctuation.
-All distinct words of the corpus form one table, in which each is encoded
-once.  The ids of widely used words, a bounded number, are looked up in every
-task.  Those of all other words are joined to the texts by position.
+Spark counts the distinct words of the corpus.  The most used ones, a bounded
+number, form a table in which each is encoded once, and whose ids are joined
+to the texts by position.  Other words are encoded once per batch of texts.
 """
 
 from __future__ import annotations
@@ -30,11 +30,8 @@ SPACE = r"\pZ\x09-\x0d\x1c-\x1f\x{85}"
 PUNCTUATION = r"!-/:-@\[-`{-~"
 #: Bytes of the longest word in the table.  A text with a longer one is encoded as a whole.
 LONGEST_WORD = 256
-#: Words that every task looks up by itself, at most.
-COMMON_WORDS = 1 << 20
-#: Codes of a text: a common word's number, RARE for a word to be joined, or less for a token id itself.
-RARE = -1
-IDS = T.ArrayType(T.IntegerType())
+#: Words in the table, at most.
+COMMON_WORDS = 1 << 18
 
 
 class Encoder:
@@ -99,8 +96,8 @@ class Lexicon:
         return {word: i for i, word in enumerate(self.words.to_pylist())}
 
 
-def word_table(docs: DataFrame, encoder: Encoder, text: str) -> DataFrame:
-    """Every distinct word with its number of uses and its ``ids``, each encoded once."""
+def word_counts(docs: DataFrame, encoder: Encoder, text: str) -> DataFrame:
+    """Every distinct word with its number of uses."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,17 +108,12 @@ def word_table(docs: DataFrame, encoder: Encoder, text: str) -> DataFrame:
                 table = pa.RecordBatch.from_arrays([words.dictionary, pa.array(uses, pa.int64())], names=["word", "uses"])
                 yield table.filter(pa.array(uses > 0))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = pa.array(encoder.encode(batch.column("word").to_pylist()), pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=["word", "uses", "ids"])
-
-    counted = docs.select(text).mapInArrow(count, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    return written(counted.mapInArrow(encode, "word string, uses long, ids array<int>"), "words")
+    counted = docs.select(text).mapInArrow(count, "word string, uses long")
+    return written(counted.groupBy("word").agg(F.sum("uses").alias("uses")), "words")
 
 
-def most_used(words: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """The most used words, at most ``most``, and all others."""
+def most_used(words: DataFrame, most: int) -> DataFrame:
+    """The most used words, at most ``most``.  Words of similar use are taken or left together."""
     band = F.floor(8 * F.log2("uses"))  # at most 8 * 63 bands
     total, least = 0, 1 << 10
     for row in sorted(words.groupBy(band.alias("band")).count().collect(), reverse=True):
@@ -129,80 +121,58 @@ def most_used(words: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
         if total > most:
             break
         least = row.band
-    return words.filter(band >= least), words.filter(band < least)
+    return words.filter(band >= least)
+
+
+def word_table(words: DataFrame, encoder: Encoder) -> Lexicon:
+    """A bounded number of words with their ids, each encoded once."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.array(encoder.encode(batch.column("word").to_pylist()), pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch.column("word"), ids], names=["word", "ids"])
 
+    found = words.select("word").mapInArrow(encode, "word string, ids array<int>").toArrow()
+    column = lambda name, kind: pa.concat_arrays([pa.array([], kind), *(c.cast(kind) for c in found.column(name).chunks)])
+    return Lexicon(column("word", pa.string()), column("ids", pa.list_(pa.int32())))
 
-def encode(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text", most: int = COMMON_WORDS) -> DataFrame:
-    """``docs`` with ``ids``, the token ids of the whole text, in place of the text (null text: none).
+
+def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", most: int = COMMON_WORDS) -> DataFrame:
+    """``docs`` with ``ids``, the token ids of the whole text (null text: none).
 
     For byte-level tokenizers.  A text that holds a special token's string, or
-    a word of more than 256 bytes, is encoded as a whole where it lies.
-    Repeated rows and repeated or null keys are fine; the key only spreads
-    copies of one text.  A column named ``ids`` is replaced, and names that
-    start with ``_bpe_`` are reserved.
+    a word of more than 256 bytes, is encoded as a whole.  A column named
+    ``ids`` is replaced.
     """
     encoder = Encoder(tokenizer_json)
-    common, others = most_used(word_table(docs, encoder, text), most)
-    listed = common.select("word", "ids").toArrow().combine_chunks()
-    column = lambda name, kind: pa.concat_arrays([pa.array([], kind), *(c.cast(kind) for c in listed.column(name).chunks)])
-    lexicon = docs.sparkSession.sparkContext.broadcast(
-        Lexicon(column("word", pa.string()), column("ids", pa.list_(pa.int32())))
-    )
-
-    def look_up(wanted: str):
-        def build():
-            number = lexicon.value.number
-
-            def codes(piece: pa.RecordBatch):
-                texts = piece.column(text)
-                words, bounds, whole = encoder.split(texts)
-                known = np.array([number.get(w, RARE) for w in words.dictionary.to_pylist()], np.int32)
-                flat = known[words.indices.to_numpy()]
-                inside = np.repeat(~whole, np.diff(bounds))
-                if wanted == "_bpe_rare":
-                    rare = (flat == RARE) & inside
-                    starts = np.append(0, np.cumsum(rare))[bounds]
-                    return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words.filter(pa.array(rare)).dictionary_decode())]
-                rows = [flat[a:b] for a, b in zip(bounds, bounds[1:])]
-                own = np.flatnonzero(whole)
-                for i, ids in zip(own, encoder.encode(texts.take(pa.array(own)).to_pylist())):
-                    rows[i] = -2 - np.array(ids, np.int32)
-                starts = pa.array(word_starts([len(r) for r in rows]), pa.int32())
-                return [pa.ListArray.from_arrays(starts, pa.array(np.concatenate(rows)))]
-
-            return codes
-
-        kind = IDS if wanted == "_bpe_codes" else T.ArrayType(T.StringType())
-        return add_columns(marked, text, build, T.StructType([T.StructField(wanted, kind)]))
-
-    digest = F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
-    row = ["_bpe_text", "_bpe_key"]
-    marked = docs.drop("ids").withColumns({"_bpe_text": digest, "_bpe_key": F.xxhash64(key)})
-    rare = look_up("_bpe_rare").select(*row, F.posexplode("_bpe_rare").alias("_bpe_at", "word"))
-    # A set, as repeated rows find the same words.
-    found = rare.join(others.select("word", "ids"), "word").groupBy(*row).agg(
-        F.array_sort(F.collect_set(F.struct("_bpe_at", "ids"))).getField("ids").alias("_bpe_found")
-    )
-
-    def expand():
-        ids = lexicon.value.ids
-
-        def join(piece: pa.RecordBatch):
-            codes = piece.column("_bpe_codes")
-            flat, joined = codes.flatten().to_numpy(), piece.column("_bpe_found").flatten().cast(ids.type)
-            own, rare = flat < RARE, flat == RARE
-            single = pa.ListArray.from_arrays(pa.array(np.arange(own.sum() + 1), pa.int32()), pa.array(-2 - flat[own]))
-            at = flat.astype(np.int64)
-            at[rare] = len(ids) + np.arange(rare.sum())
-            at[own] = len(ids) + len(joined) + np.arange(own.sum())
-            words = pa.concat_arrays([ids, joined, single.cast(ids.type)]).take(pa.array(at))
-            bounds = codes.offsets.to_numpy() - codes.offsets[0].as_py()
-            return [pa.ListArray.from_arrays(words.offsets.take(pa.array(bounds)), words.flatten())]
-
-        return join
+    common = most_used(word_counts(docs, encoder, text), most)
+    table = docs.sparkSession.sparkContext.broadcast(word_table(common, encoder))
 
-    coded = look_up("_bpe_codes").drop(text).join(found, row, "left")
-    return add_columns(coded, "_bpe_codes", expand, T.StructType([T.StructField("ids", IDS)])).drop(*row, "_bpe_codes", "_bpe_found")
+    def build():
+        lexicon = table.value
+
+        def ids(piece: pa.RecordBatch):
+            texts = piece.column(text)
+            words, bounds, whole = encoder.split(texts)
+            listed = words.dictionary.to_pylist()
+            at = np.array([lexicon.number.get(w, -1) for w in listed], np.int64)
+            other = np.flatnonzero(at < 0)
+            at[other] = len(lexicon.ids) + np.arange(len(other))
+            new = pa.array(encoder.encode([listed[i] for i in other]), lexicon.ids.type)
+            known = pa.concat_arrays([lexicon.ids, new]).take(pa.array(at))
+            joined = known.take(words.indices)
+            flat, ends = joined.flatten().to_numpy(), joined.offsets.to_numpy()[bounds]
+            own = np.flatnonzero(whole)
+            if len(own):
+                rows = [flat[a:b] for a, b in zip(ends, ends[1:])]
+                for i, found in zip(own, encoder.encode(texts.take(pa.array(own)).to_pylist())):
+                    rows[i] = np.array(found, np.int32)
+                flat, ends = np.concatenate(rows), word_starts([len(r) for r in rows])
+            return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))]
+
+        return ids
+
+    return add_columns(docs, text, build, T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def pieces(tokenizer_json: str) -> list[bytes]:

@@ -40,7 +40,7 @@ def docs(spark):
     return spark.createDataFrame([*enumerate(TEXTS)], "doc_id long, text string")
 
 
-@pytest.mark.parametrize("most", [bpe.COMMON_WORDS, 40, 0])  # words looked up in each task; all others are joined
+@pytest.mark.parametrize("most", [bpe.COMMON_WORDS, 40, 0])  # all words in the table, some, none
 def test_ids_and_decoded_text_are_the_tokenizers_own(spark, most):
     definition = tokenizer_json("byte_bpe_50k.json")
     own = Tokenizer.from_str(definition)
