@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docketflow.session import new_work_dir
-
 #: Text bytes that one call of a batch function gets at most, beside a single longer text.
 SLICE_BYTES = 4 << 20
 
@@ -93,15 +91,6 @@ def bounded_sample(df: DataFrame, size: int, *keys: str) -> DataFrame:
     return df.orderBy(F.xxhash64(*keys), *keys).limit(size)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """The rows of ``df``, computed once and kept in the shared checkpoint
-    folder, so that lost executors do not cost a recomputation."""
-    spark = df.sparkSession
-    path = new_work_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def word_starts(lengths: Sequence[int]) -> np.ndarray:
     """Start offsets of consecutive runs with these lengths, and the end."""
     return np.concatenate(([0], np.cumsum(np.asarray(lengths, dtype=np.int64))))

@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docketflow.llm.batches import add_columns, slices, word_starts, written
+from docketflow.llm.batches import add_columns, slices, word_starts
+from docketflow.session import written
 
 #: Stands between words while a text is split.  Texts that hold it are encoded as a whole.
 CUT = "\x1f"

@@ -32,7 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docketflow.llm.batches import add_columns, arrow_type, slices, texts, written
+from docketflow.llm.batches import add_columns, arrow_type, slices, texts
+from docketflow.session import written
 
 #: A word is frequent if it makes up this share of all tokens; so at most a million words are.
 FREQUENT_SHARE = 1e-6

@@ -15,8 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketflow.llm.batches import written
-from docketflow.session import path_exists
+from docketflow.session import path_exists, written
 
 ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
 
