@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import json
 
+from pyspark.sql import functions as F
+
 from docketflow import queries as Q
 from docketflow import schema as S
 from docketflow.operators import normalize as N
@@ -94,11 +96,15 @@ def test_clients_are_stored_apart(spark, scratch):
     apart = None
     for _ in range(2):
         apart = CD.separate_by_client(rows, f"{scratch}/events")
-        assert spark_rows(apart.drop("client_folder")) == spark_rows(rows)
+        assert spark_rows(apart.drop(CD.GROUP, CD.CLIENT)) == spark_rows(rows)
+    files = set()
     for i in ids:
-        own = CD.of_client(apart, i)
-        assert own.count() == 1 + (i == "K")
-        assert "PartitionFilters: [isnotnull(client_folder" in own._jdf.queryExecution().toString()
+        own = CD.of_client(spark, f"{scratch}/events", rows.schema, i)
+        assert spark_rows(own) == spark_rows(rows.filter(F.col("client_id") == i))
+        assert files.isdisjoint(own.inputFiles())
+        files.update(own.inputFiles())
+    assert files == set(apart.inputFiles())
+    assert CD.of_client(spark, f"{scratch}/events", rows.schema, "nobody").count() == 0
     sent = CD.separate_by_client(ledger(spark, [{"event_timestamp": "2025-03-01 00:00:00", "client_id": "new"}]), f"{scratch}/ledger")
     found = {r.client_id: (r.events, r.reminders) for r in CD.client_row_counts(apart, sent).collect()}
     assert found == {**{i: (1, 0) for i in ids}, "K": (2, 0), "new": (0, 1)}
