@@ -9,9 +9,10 @@ every context that occurs is a node, however rare it is.
 
 So the tree grows with the corpus, and no process holds it whole.  The nearest
 three classes name a subtree; subtrees are dealt into shards that tasks weigh
-on their own.  Only the few nodes above them are weighed on the driver.  Texts
-are scored in blocks: each asks the shards for the bytes and contexts that it
-has, once each, and gets their log probabilities.
+on their own, the more shards the more text there is.  Only the few nodes above
+them are weighed on the driver.  Texts are scored in blocks: each asks the
+shards for the bytes and contexts that it has, once each, and gets their log
+probabilities.  A shard answers a bounded part of what it is asked at a time.
 
 The baseline needs the count of every word, a table that grows with the
 corpus.  Words so frequent that only a bounded number can exist are looked up
@@ -22,6 +23,8 @@ can skew.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -37,21 +40,25 @@ from docketflow.session import written
 
 #: A word is frequent if it makes up this share of all tokens; so at most a million words are.
 FREQUENT_SHARE = 1e-6
-#: Longer words are never looked up in the tasks, which bounds that table's bytes.
+#: Longer words are looked up by their digest, which bounds that table's bytes.
 FREQUENT_BYTES = 32
 SMOOTHING = 0.1
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 DEPTH, CLASS_BITS = 6, 5
 CLASSES = 1 << CLASS_BITS
-#: Nearest classes that name a subtree, and shards of subtrees; a prime spreads them evenly.
-TOP, SHARDS = 3, 509
+#: Nearest classes that name a subtree, and training bytes for each shard of subtrees.
+TOP, SHARD_BYTES = 3, 2 << 20
+#: A prime above the number of subtrees, by which they are spread over the shards.
+SPREAD, STEP = 32771, 20011
 #: Text bytes of a block, beside a single longer text.
 BLOCK_BYTES = 64 << 20
 #: Follows the last byte of a text; UTF-8 never contains it.
 END = 0xFF
 #: Counted cells that a task holds before it merges them, and from which it hands them on.
 PENDING_CELLS, MOST_CELLS = 1 << 23, 1 << 24
+#: Cells that a shard answers at once, or twice as many as it has itself.
+ASKED_CELLS = 1 << 21
 
 #: Class of a preceding byte: each lower-case letter, then space, other
 #: controls, digits, other ASCII, first and later bytes of longer characters.
@@ -200,9 +207,14 @@ def unpacked_cells(data: bytes) -> np.ndarray:
 PACKETS = "shard int, block long, cells binary, counts binary"
 
 
-def packets(cell: np.ndarray, n: np.ndarray, block: int | None) -> pa.RecordBatch:
+def shard_count(size: int) -> int:
+    """Shards for this many training bytes; at most one for each subtree, which itself is of bounded size."""
+    return max(1, min(CLASSES**TOP, size // SHARD_BYTES))
+
+
+def packets(cell: np.ndarray, n: np.ndarray, block: int | None, shards: int) -> pa.RecordBatch:
     """Counted cells by shard.  A block asks for its cells, so it sends no counts."""
-    shard = (cell >> 8 + CLASS_BITS * (DEPTH - TOP)) % SHARDS
+    shard = (cell >> 8 + CLASS_BITS * (DEPTH - TOP)) * STEP % SPREAD % shards
     order = np.argsort(shard.astype(np.int16), kind="stable")
     cell, n = cell[order], n[order]
     numbers, first = np.unique(shard[order], return_index=True)
@@ -218,7 +230,7 @@ def packets(cell: np.ndarray, n: np.ndarray, block: int | None) -> pa.RecordBatc
     )
 
 
-def cell_packets(docs: DataFrame) -> DataFrame:
+def cell_packets(docs: DataFrame, shards: int) -> DataFrame:
     """Packets of all cells of ``_text``, apart for each ``_block``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,7 +239,7 @@ def cell_packets(docs: DataFrame) -> DataFrame:
             for part in runs(batch, "_block"):
                 here = part.column("_block")[0].as_py()
                 if parts and here != block:
-                    yield packets(*merged(parts), block)
+                    yield packets(*merged(parts), block, shards)
                     parts, size = [], 0
                 block = here
                 for piece in slices(part, "_text"):
@@ -238,10 +250,10 @@ def cell_packets(docs: DataFrame) -> DataFrame:
                         parts = [merged(parts)]
                         size = len(parts[0][0])
                         if size > MOST_CELLS // 2:
-                            yield packets(*parts[0], block)
+                            yield packets(*parts[0], block, shards)
                             parts, size = [], 0
         if parts:
-            yield packets(*merged(parts), block)
+            yield packets(*merged(parts), block, shards)
 
     return docs.select("_block", "_text").mapInArrow(count, PACKETS)
 
@@ -269,36 +281,76 @@ def in_blocks(source: DataFrame) -> DataFrame:
     return add_columns(source, "_text", build, T.StructType([T.StructField("_block", T.LongType())]))
 
 
-def block_logs(blocks: DataFrame, training: DataFrame, text: str = "text") -> DataFrame:
-    """``(_block, cells, logs)``: packed log10 probabilities of the cells of
-    every block, in parts, under a model of all training texts."""
-    counted = cell_packets(training.select(F.lit(None).cast("long").alias("_block"), F.col(text).alias("_text")))
-    sent = written(counted.union(cell_packets(blocks)), "byte-contexts")
+def by_shard(packets: DataFrame) -> DataFrame:
+    """The packets of each shard in one task, one after another, those with counts first."""
+    return packets.repartition("shard").sortWithinPartitions("shard", F.col("block").asc_nulls_first())
 
-    def counts(table: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
-        pairs = zip(table["cells"].to_pylist(), table["counts"].to_pylist())
-        return [(x := unpacked_cells(c), np.zeros(len(x), np.int64) if n is None else unpacked(n)) for c, n in pairs]
 
-    def roots(table: pa.Table) -> pa.Table:
-        key, seen, logs = subtree_roots(*merged(counts(table)))
-        return pa.table({"key": key, "zeros": seen[:, 0], "ones": seen[:, 1], "logs": logs})
+def shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """``(shard, (block, packed cells, cells, counts or None))`` for packets in the order of ``by_shard``."""
+    for batch in batches:
+        for shard, *packet in zip(*(batch.column(c).to_pylist() for c in ("shard", "block", "cells", "counts"))):
+            block, cell, n = packet
+            yield shard, (block, cell, unpacked_cells(cell), None if n is None else unpacked(n))
 
-    # A subtree has a row per bit of the next byte, so the driver gets under 2**23 rows for any corpus.
-    top = (
-        sent.filter("block is null").groupBy("shard").applyInArrow(roots, "key long, zeros double, ones double, logs double").toArrow()
-    )
-    key, zeros, ones, logs = (top[c].to_numpy() for c in ("key", "zeros", "ones", "logs"))
-    above = blocks.sparkSession.sparkContext.broadcast(above_subtrees(key, np.stack((zeros, ones), axis=-1), logs))
 
-    def answers(table: pa.Table) -> pa.Table:
-        cell, n = merged(counts(table))
-        found = cell_logs(cell, n, above.value).astype(np.float32)
-        asked = [(b, c) for b, c in zip(table["block"].to_pylist(), table["cells"].to_pylist()) if b is not None]
-        logs = [packed(found[np.searchsorted(cell, unpacked_cells(c))]) for _, c in asked]
-        columns = [pa.array([b for b, _ in asked], pa.int64()), *(pa.array(x, pa.binary()) for x in ([c for _, c in asked], logs))]
-        return pa.table(columns, names=["_block", "cells", "logs"])
+WEIGHED = "shard int, block long, cells binary, counts binary, keys binary, seen binary, logs binary"
+
 
-    return sent.groupBy("shard").applyInArrow(answers, "_block long, cells binary, logs binary")
+def weigh_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per shard: all its counted cells, and the roots of their subtrees."""
+    for shard, group in groupby(shard_runs(batches), lambda x: x[0]):
+        parts, size, most = [], 0, PENDING_CELLS
+        for _, (_, _, cell, n) in group:
+            parts.append((cell, n))
+            size += len(cell)
+            if size > most:
+                parts = [merged(parts)]
+                size = len(parts[0][0])
+                most = max(PENDING_CELLS, 2 * size)
+        cell, n = merged(parts)
+        columns = packed_cells(cell), packed(n), *(packed(x) for x in subtree_roots(cell, n))
+        row = [pa.array([shard], pa.int32()), pa.array([None], pa.int64()), *(pa.array([x], pa.binary()) for x in columns)]
+        yield pa.RecordBatch.from_arrays(row, names=["shard", "block", "cells", "counts", "keys", "seen", "logs"])
+
+
+def block_logs(blocks: DataFrame, training: DataFrame, size: int, text: str = "text") -> DataFrame:
+    """``(_block, cells, logs)``: packed log10 probabilities of the cells of
+    every block, in parts, under a model of all training texts, ``size`` bytes."""
+    shards = shard_count(size)
+    known = training.select(F.lit(None).cast("long").alias("_block"), F.col(text).alias("_text"))
+    model = written(by_shard(cell_packets(known, shards)).mapInArrow(weigh_shards, WEIGHED), "weighed-contexts")
+    # A subtree has a row per bit of the next byte, so the driver gets under 2**23 nodes for any corpus.
+    roots = model.select("keys", "seen", "logs").toArrow()
+    kinds = {"keys": np.int64, "seen": np.float64, "logs": np.float64}
+    key, seen, logs = (np.concatenate([np.zeros(0, k), *(unpacked(x, k) for x in roots[c].to_pylist())]) for c, k in kinds.items())
+    above = blocks.sparkSession.sparkContext.broadcast(above_subtrees(key, seen.reshape(-1, 2), logs))
+
+    def answers(counted: tuple[np.ndarray, np.ndarray], asked: list[tuple]) -> pa.RecordBatch:
+        cell, n = merged([counted, *((c, np.zeros(len(c), np.int64)) for _, _, c in asked)])
+        found = cell_logs(cell, n, above.value).astype(np.float32)
+        logs = [packed(found[np.searchsorted(cell, c)]) for _, _, c in asked]
+        blocks, packets, _ = zip(*asked)
+        columns = [pa.array(blocks, pa.int64()), pa.array(packets, pa.binary()), pa.array(logs, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names=["_block", "cells", "logs"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, group in groupby(shard_runs(batches), lambda x: x[0]):
+            counted, asked, size = (np.zeros(0, np.int64),) * 2, [], 0
+            for _, (block, packet, cell, n) in group:
+                if n is not None:
+                    counted = cell, n
+                    continue
+                asked.append((block, packet, cell))
+                size += len(cell)
+                if size > max(ASKED_CELLS, 2 * len(counted[0])):
+                    yield answers(counted, asked)
+                    asked, size = [], 0
+            if asked:
+                yield answers(counted, asked)
+
+    questions = cell_packets(blocks, shards).unionByName(model.select("shard", "block", "cells", "counts"))
+    return by_shard(questions).mapInArrow(answer, "_block long, cells binary, logs binary")
 
 
 class ByteLogs:
@@ -315,6 +367,11 @@ class ByteLogs:
         return float(self.logs[self.index.get_indexer(cells(data))].sum(dtype=np.float64))
 
 
+def long_word(word: bytes) -> bytes:
+    """Stands for a word of over ``FREQUENT_BYTES`` bytes, and is no shorter word."""
+    return sha256(word).digest() + b"\0"
+
+
 def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(word, n)`` over all texts, A-Z lower-cased."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -335,13 +392,18 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     """
     spark = docs.sparkSession
     counts = written(word_counts(training, text), "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    size = F.sum(F.col("n") * (F.octet_length("word") + 1))
+    total = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.coalesce(size, F.lit(0)).alias("size")
+    ).first()
     ends = training.count()
     n, vocabulary = total.n + ends, total.v + (ends > 0)
     bound = F.lit(max(1.0, FREQUENT_SHARE * n))
-    is_frequent = (F.col("n") >= bound) & (F.octet_length("word") <= FREQUENT_BYTES)
-    frequent = counts.filter(is_frequent).toArrow()
-    words = frequent["word"].cast(pa.binary()).to_pylist()
+    is_frequent = F.col("n") >= bound
+    digest = F.concat(F.unhex(F.sha2("word", 256)), F.lit(b"\0"))  # as long_word gives it
+    name = F.when(F.octet_length("word") <= FREQUENT_BYTES, F.col("word").cast("binary")).otherwise(digest)
+    frequent = counts.filter(is_frequent).select(name.alias("word"), "n").toArrow()
+    words = frequent["word"].to_pylist()
     known = dict(zip(words, np.log10(frequent["n"].to_numpy() + SMOOTHING).tolist()))
     shared = spark.sparkContext.broadcast(known)
     end_score = float(np.log10(ends + SMOOTHING))
@@ -368,11 +430,15 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
                 words = data.split()
                 found = [table[w] for w in words if w in table]
                 rare = [w for w in words if w not in table]
+                if any(len(w) > FREQUENT_BYTES for w in rare):
+                    names = [long_word(w) if len(w) > FREQUENT_BYTES else w for w in rare]
+                    found += [table[x] for x in names if x in table]
+                    rare = [w for w, x in zip(rare, names) if x not in table]
                 rows.append((len(words) + 1, len(found), sum(found), model.score(data), rare))
         made = [pa.array(x, arrow_type(f.dataType)) for x, f in zip(zip(*rows), fields[1:])]
         return pa.table([block["_key"], *made], names=fields.names)
 
-    logs = block_logs(blocks, training, text)
+    logs = block_logs(blocks, training, total.size + ends, text)
     scored = blocks.groupBy("_block").cogroup(logs.groupBy("_block")).applyInArrow(score, fields)
     rows = written(scored.withColumn("_row", F.monotonically_increasing_id()), "scored-texts")
     rare = (

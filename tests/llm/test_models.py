@@ -44,7 +44,8 @@ def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
 
 
 def test_word_scores_match_their_formula(spark, monkeypatch):
-    texts = [sentence(i, 60).title() for i in range(30)] + ["unseen words only", "", None]
+    texts = [sentence(i, 60).title() + " Long" * 9 + "Long" * 9 for i in range(30)]
+    texts += ["unseen words only " + "unseen" * 9, "", None]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     tokens = lambda t: [*(t or "").lower().split(), None]
     counts = Counter(w for t in texts[:30] for w in tokens(t))
@@ -130,6 +131,17 @@ def test_rare_contexts_are_known_in_a_large_corpus(spark):
     assert np.mean([r.score for r in scored.collect()]) / 3000 > -0.6
 
 
+def test_scores_do_not_depend_on_shards(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, sentence(i % 20, 60)) for i in range(40)], "doc_id long, text string")
+    scores = lambda: [r.score for r in language_model.score_texts(docs, docs.filter("doc_id < 10")).sort("doc_id").collect()]
+    whole = scores()
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 64)
+    monkeypatch.setattr(language_model, "ASKED_CELLS", 0)  # answered in several parts
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 500)
+    assert language_model.shard_count(4000) == 62
+    assert scores() == pytest.approx(whole)
+
+
 def test_held_out_texts_are_likelier_than_by_word_counts(spark, mid_dir):
     docs = spark.read.parquet(str(Path(mid_dir).parent / "sf0.1" / "documents.parquet")).select("doc_id", "text")
     held_out = remainder("doc_id", 10) == 0
