@@ -55,8 +55,8 @@ SPREAD, STEP = 32771, 20011
 BLOCK_BYTES = 64 << 20
 #: Follows the last byte of a text; UTF-8 never contains it.
 END = 0xFF
-#: Counted cells that a task holds before it merges them, and from which it hands them on.
-PENDING_CELLS, MOST_CELLS = 1 << 23, 1 << 24
+#: Counted cells that a task holds before it first merges them, and merged ones from which it hands them on.
+PENDING_CELLS, MOST_CELLS = 1 << 21, 1 << 22
 #: Cells that a shard answers at once, or twice as many as it has itself.
 ASKED_CELLS = 1 << 21
 
@@ -183,8 +183,26 @@ def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
     """Cells in order, with their counts added up."""
     if len(parts) == 1:
         return parts[0]
-    cell, place = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
-    return cell, np.bincount(place, np.concatenate([n for _, n in parts]), len(cell)).astype(np.int64)
+    cell = np.concatenate([c for c, _ in parts])
+    order = np.argsort(cell, kind="stable")
+    cell = cell[order]
+    first = np.flatnonzero(np.diff(cell, prepend=-1))
+    return cell[first], np.add.reduceat(np.concatenate([n for _, n in parts])[order], first) if len(cell) else cell
+
+
+class Counted:
+    """Counted cells, added up whenever as many again have come in."""
+
+    def __init__(self) -> None:
+        self.parts, self.size, self.most = [], 0, PENDING_CELLS
+
+    def add(self, cell: np.ndarray, n: np.ndarray) -> None:
+        self.parts.append((cell, n))
+        self.size += len(cell)
+        if self.size > self.most:
+            self.parts = [merged(self.parts)]
+            self.size = len(self.parts[0][0])
+            self.most = max(PENDING_CELLS, 2 * self.size)
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -234,26 +252,22 @@ def cell_packets(docs: DataFrame, shards: int) -> DataFrame:
     """Packets of all cells of ``_text``, apart for each ``_block``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, size, block = [], 0, None
+        held, block = Counted(), None
         for batch in batches:
             for part in runs(batch, "_block"):
                 here = part.column("_block")[0].as_py()
-                if parts and here != block:
-                    yield packets(*merged(parts), block, shards)
-                    parts, size = [], 0
+                if held.parts and here != block:
+                    yield packets(*merged(held.parts), block, shards)
+                    held = Counted()
                 block = here
                 for piece in slices(part, "_text"):
                     found = np.concatenate([cells(x.lower()) for x in texts(piece.column("_text"))])
-                    parts.append(np.unique(found, return_counts=True))
-                    size += len(parts[-1][0])
-                    if size > PENDING_CELLS:
-                        parts = [merged(parts)]
-                        size = len(parts[0][0])
-                        if size > MOST_CELLS // 2:
-                            yield packets(*parts[0], block, shards)
-                            parts, size = [], 0
-        if parts:
-            yield packets(*merged(parts), block, shards)
+                    held.add(*np.unique(found, return_counts=True))
+                    if held.most > 2 * MOST_CELLS:
+                        yield packets(*merged(held.parts), block, shards)
+                        held = Counted()
+        if held.parts:
+            yield packets(*merged(held.parts), block, shards)
 
     return docs.select("_block", "_text").mapInArrow(count, PACKETS)
 
@@ -300,15 +314,10 @@ WEIGHED = "shard int, block long, cells binary, counts binary, keys binary, seen
 def weigh_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per shard: all its counted cells, and the roots of their subtrees."""
     for shard, group in groupby(shard_runs(batches), lambda x: x[0]):
-        parts, size, most = [], 0, PENDING_CELLS
+        held = Counted()
         for _, (_, _, cell, n) in group:
-            parts.append((cell, n))
-            size += len(cell)
-            if size > most:
-                parts = [merged(parts)]
-                size = len(parts[0][0])
-                most = max(PENDING_CELLS, 2 * size)
-        cell, n = merged(parts)
+            held.add(cell, n)
+        cell, n = merged(held.parts)
         columns = packed_cells(cell), packed(n), *(packed(x) for x in subtree_roots(cell, n))
         row = [pa.array([shard], pa.int32()), pa.array([None], pa.int64()), *(pa.array([x], pa.binary()) for x in columns)]
         yield pa.RecordBatch.from_arrays(row, names=["shard", "block", "cells", "counts", "keys", "seen", "logs"])
