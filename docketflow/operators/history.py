@@ -29,38 +29,28 @@ def status_at_send(attempts: DataFrame, events: DataFrame) -> DataFrame:
     case's events up to the attempt; ``status_time`` is the time of that row.
     """
     day = lambda time: F.date_trunc("day", time).alias("_day")
-    won = F.max(winner()).alias("_won")
-    # The winner of each moment, then of all days before each day.
-    moments = events.groupBy(*CASE, F.col("event_timestamp").alias("_time")).agg(won).withColumn("_day", day("_time"))
-    days = moments.groupBy(*CASE, "_day").agg(F.max("_won").alias("_won"))
-    asked = attempts.select("attempt_id", *CASE, "attempted_at", "ok", day("attempted_at"))
-    wanted = asked.select(*CASE, "_day").distinct().withColumn("_asked", F.lit(True))
-    along = Window.partitionBy(*CASE).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    before = (
-        days.join(wanted, [*CASE, "_day"], "full")
-        .withColumn("_before", F.max("_won").over(along))
-        .where("_asked")
-        .select(*CASE, "_day", "_before")
+    # Later columns of the winner order cannot change which status and time win.
+    order = S.WINNER_ORDER[: max(map(S.WINNER_ORDER.index, ("status", "event_timestamp"))) + 1]
+    happened = events.dropna(subset=[*CASE, "event_timestamp"]).select(
+        *CASE, day("event_timestamp"), F.col("event_timestamp").alias("_time"), F.struct(*order).alias("_won")
     )
-    same_day = (
-        asked.select("attempt_id", *CASE, "_day", "attempted_at")
-        .join(moments, [*CASE, "_day"])
-        .where(F.col("_time") <= F.col("attempted_at"))
-        .groupBy("attempt_id")
-        .agg(F.max("_won").alias("_today"))
-    )
-    known = F.greatest("_before", "_today")
-    return (
-        asked.join(before, [*CASE, "_day"], "left")
-        .join(same_day, "attempt_id", "left")
-        .select(
-            "attempt_id",
-            *CASE,
-            "attempted_at",
-            "ok",
-            known["status"].alias("status"),
-            known["event_timestamp"].alias("status_time"),
-        )
+    asked = attempts.select(*CASE, day("attempted_at"), F.col("attempted_at").alias("_time"), F.struct("attempt_id", "ok").alias("_asked"))
+    points = happened.unionByName(asked, allowMissingColumns=True)
+    # What each day starts with: the winner of all days before it.
+    days = points.groupBy(*CASE, "_day").agg(F.max("_won").alias("_won"), F.count("_asked").alias("_attempts"))
+    earlier = Window.partitionBy(*CASE).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    starts = days.withColumn("_won", F.max("_won").over(earlier)).where("_attempts > 0 and _won is not null")
+    starts = starts.select(*CASE, "_day", F.col("_day").alias("_time"), "_won")
+    # Up to each moment of the day, that moment included.
+    so_far = Window.partitionBy(*CASE, "_day").orderBy("_time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = points.unionByName(starts, allowMissingColumns=True).withColumn("_won", F.max("_won").over(so_far))
+    return known.where("_asked is not null").select(
+        "_asked.attempt_id",
+        *CASE,
+        F.col("_time").alias("attempted_at"),
+        "_asked.ok",
+        F.col("_won.status").alias("status"),
+        F.col("_won.event_timestamp").alias("status_time"),
     )
 
 

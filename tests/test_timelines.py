@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from docketflow import schema as S
+from docketflow.operators.history import status_at_send
 from docketflow.operators.timeline import case_activity_gaps, case_status_transitions, neighbour_times, reminder_replay
 from tests.util import at, events, intervals, ledger
 
@@ -189,3 +190,19 @@ def test_dense_slices_match_a_sorted_scan(spark):
         assert (got[col].fillna(-1).astype("int64") == expected[col].fillna(-1).astype("int64")).all()
     for col in ("prev_status", "next_status"):
         assert list(got[col].fillna("-")) == list(expected[col].fillna("-"))
+
+
+def test_a_busy_day_is_not_paired_with_its_attempts(spark):
+    """20,000 events and as many attempts of one case within a day would make 200 million pairs."""
+    start, count = 1_740_787_200, 20_000
+    moments = spark.range(count).withColumn("event_timestamp", F.timestamp_seconds(F.lit(start) + F.col("id") * 4))
+    plain = {c: F.lit("x") for c in ("case_id", "client_id", "source_system", "case_type", "case_last_action")}
+    rows = moments.withColumns({**plain, "status": F.col("id").cast("string"), "confidence_score": F.lit(0.5), "version": F.lit(1)})
+    later = F.timestamp_seconds(F.lit(start) + F.col("id") * 4 + F.col("id") % 4)
+    attempts = spark.range(-1, count).select(
+        F.col("id").alias("attempt_id"), F.lit("x").alias("case_id"), F.lit("x").alias("client_id"), later.alias("attempted_at"), F.lit(True).alias("ok")
+    )
+    found = status_at_send(attempts, rows)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    wrong = found.where(~F.col("status").eqNullSafe(F.when(F.col("attempt_id") >= 0, F.col("attempt_id").cast("string"))))
+    assert (found.count(), wrong.count()) == (count + 1, 0)
