@@ -9,7 +9,7 @@ from docketflow import schema as S
 from docketflow.operators.records import stream_records
 from docketflow.sinks.warehouse import SIGNALS, Warehouse
 from docketflow.streaming.ingest import stream_identity
-from docketflow.streaming.keyed import DAY, micros, remember, streamed_events, write_each
+from docketflow.streaming.keyed import DAY, Moment, micros, remember, remember_each, streamed_events
 
 CASE_KEY = ["case_id", "client_id", "attorney_email"]
 CLOSURE, LIKELY = "Service Closure", "Likely to Repeat"
@@ -17,8 +17,6 @@ CLOSURE, LIKELY = "Service Closure", "Likely to Repeat"
 SIGNAL_REACH = 30 * DAY
 #: How long a delivered record is remembered.
 REDELIVERY_REACH = DAY
-#: Stands for a missing time where the state needs a number.
-NO_TIME = -(1 << 62)
 
 
 def _signal_step(kept: tuple | None, row: tuple[int, bool, int]) -> tuple[tuple, list[tuple]]:
@@ -38,8 +36,8 @@ def _signal_alarm(kept: tuple) -> int:
     return max(x for x in (kept[0], *kept[2]) if x is not None) + SIGNAL_REACH + 1
 
 
-def repeat_signals(events: DataFrame) -> DataFrame:
-    """A stream's closures that met a likely-to-repeat status of the same case,
+def repeat_signals(events: DataFrame, moment: Moment) -> DataFrame:
+    """A micro-batch's closures that met a likely-to-repeat status of the same case,
     client and attorney within 30 days, by the times they came in.
 
     ``closed_at`` is the closure's event time, ``signalled_at`` when both had come.
@@ -52,6 +50,7 @@ def repeat_signals(events: DataFrame) -> DataFrame:
     )
     met = remember(
         rows,
+        moment,
         CASE_KEY,
         ["known", "closure", "event"],
         "likely long, waiting array<long>, receipts array<long>",
@@ -68,13 +67,13 @@ def run_repeat_signals(warehouse: Warehouse, deliveries: DataFrame, checkpoint:
     closure is written once, with its first signal; a repeated micro-batch replaces its own rows."""
     stream = stream_identity(warehouse.spark, checkpoint)
 
-    def write(batch: DataFrame, number: int) -> None:
-        load = f"signals-{stream}-{number}"
-        first = batch.groupBy(*CASE_KEY, "closed_at").agg(F.min("signalled_at").alias("signalled_at"))
+    def write(batch: DataFrame, moment: Moment) -> None:
+        load = f"signals-{stream}-{moment.number}"
+        first = repeat_signals(streamed_events(batch), moment).groupBy(*CASE_KEY, "closed_at").agg(F.min("signalled_at").alias("signalled_at"))
         known = warehouse.read(SIGNALS, without_load=load).drop("signalled_at")
         warehouse.append(first.join(known, [*CASE_KEY, "closed_at"], "left_anti"), SIGNALS, load)
 
-    write_each(repeat_signals(streamed_events(deliveries)), write, checkpoint)
+    remember_each(deliveries, write, checkpoint)
 
 
 def _delivery_step(kept: tuple | None, row: tuple) -> tuple[tuple, list[tuple]]:
@@ -85,8 +84,8 @@ def _delivery_step(kept: tuple | None, row: tuple) -> tuple[tuple, list[tuple]]:
     return (now, batch), [row[1:]]
 
 
-def unique_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The records of a stream of deliveries without those that passed already
+def unique_deliveries(deliveries: DataFrame, moment: Moment) -> DataFrame:
+    """The records of a micro-batch of deliveries without those that passed already
     in the last 24 hours.  Records without a sequence number always pass."""
     records = stream_records(deliveries)
     alone = F.concat_ws(":", F.lit("none"), "batch_id", "position")
@@ -97,10 +96,11 @@ def unique_deliveries(deliveries: DataFrame) -> DataFrame:
         "batch_id",
         "position",
         "data",
-        F.coalesce(micros("arrived_at"), F.lit(NO_TIME)).alias("arrived"),
+        micros("arrived_at").alias("arrived"),
     )
     passed = remember(
         rows,
+        moment,
         ["record"],
         ["known", "batch_id", "position", "data", "arrived"],
         "passed long, batch_id long",
@@ -110,13 +110,16 @@ def unique_deliveries(deliveries: DataFrame) -> DataFrame:
         lambda kept: (None, []),
     )
     number = F.when(F.col("record").startswith("="), F.substring("record", 2, 2**31 - 1))
-    arrived = F.when(F.col("arrived") != NO_TIME, F.timestamp_micros("arrived"))
-    return passed.select("batch_id", "position", number.alias("sequence_number"), "data", arrived.alias("arrived_at"))
+    arrived = F.timestamp_micros("arrived").alias("arrived_at")
+    return passed.select("batch_id", "position", number.alias("sequence_number"), "data", arrived)
 
 
 def run_unique_deliveries(deliveries: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """Write the unique records of all deliveries that have arrived to ``path``, one folder a micro-batch; returns them."""
-    spark = deliveries.sparkSession
-    stream = unique_deliveries(deliveries)
-    write_each(stream, lambda batch, number: batch.write.mode("overwrite").parquet(f"{path}/batch={number}"), checkpoint)
-    return spark.read.schema(stream.schema).parquet(f"{path}/batch=*")
+
+    def write(batch: DataFrame, moment: Moment) -> None:
+        unique_deliveries(batch, moment).write.mode("overwrite").parquet(f"{path}/batch={moment.number}")
+
+    remember_each(deliveries, write, checkpoint)
+    schema = stream_records(deliveries).drop("received_at").schema
+    return deliveries.sparkSession.read.schema(schema).parquet(f"{path}/batch=*")

@@ -15,7 +15,7 @@ from docketflow.operators.reminders import attach_intervals, build_messages
 from docketflow.plans.reminder_job import with_idempotency_key
 from docketflow.sinks.warehouse import LEDGER, OUTBOX, SENT_TIMES, Warehouse
 from docketflow.streaming.ingest import stream_identity
-from docketflow.streaming.keyed import micros, remember, streamed_events, write_each
+from docketflow.streaming.keyed import Moment, micros, remember, remember_each, streamed_events
 
 #: Newest event, the moment of its reminder, and whether that has passed.
 Pending = tuple[int, int, bool]
@@ -30,10 +30,10 @@ def _step(kept: Pending | None, row: tuple[int, int, int]) -> tuple[Pending, lis
     return (*kept[:2], kept[2] or bool(sent)), sent
 
 
-def timed_reminders(events: DataFrame, intervals: DataFrame) -> DataFrame:
+def timed_reminders(events: DataFrame, intervals: DataFrame, moment: Moment) -> DataFrame:
     """Reminder key and ``sent_at`` of each reminder, put out once its moment has come.
 
-    ``events`` is a stream of canonical events with ``received_at``.  A reminder is
+    ``events`` are a micro-batch's canonical events with ``received_at``.  A reminder is
     sent at its event's time plus the delay of its type, or when the event becomes
     known if that is later, unless its business key has a newer event by then.
     """
@@ -44,6 +44,7 @@ def timed_reminders(events: DataFrame, intervals: DataFrame) -> DataFrame:
     )
     sent = remember(
         rows,
+        moment,
         S.BUSINESS_KEY,
         ["known", "event", "moment"],
         "event long, moment long, passed boolean",
@@ -67,10 +68,11 @@ def run_reminder_timers(warehouse: Warehouse, deliveries: DataFrame, intervals:
     """
     stream = stream_identity(warehouse.spark, checkpoint)
 
-    def write(batch: DataFrame, number: int) -> None:
-        load = f"timers-{stream}-{number}"
+    def write(batch: DataFrame, moment: Moment) -> None:
+        load = f"timers-{stream}-{moment.number}"
+        reminders = timed_reminders(streamed_events(batch), intervals, moment)
         sent = warehouse.read(LEDGER, without_load=load)
-        if not warehouse.append(batch.join(sent, S.REMINDER_KEY, "left_anti"), SENT_TIMES, load):
+        if not warehouse.append(reminders.join(sent, S.REMINDER_KEY, "left_anti"), SENT_TIMES, load):
             return
         due = warehouse.read_load(SENT_TIMES, load)
         age = F.unix_seconds("sent_at") - F.unix_seconds("event_timestamp")
@@ -78,4 +80,4 @@ def run_reminder_timers(warehouse: Warehouse, deliveries: DataFrame, intervals:
         warehouse.append(with_idempotency_key(messages), OUTBOX, load)
         warehouse.append(due, LEDGER, load)
 
-    write_each(timed_reminders(streamed_events(deliveries), intervals), write, checkpoint)
+    remember_each(deliveries, write, checkpoint)

@@ -142,3 +142,19 @@ def test_records_pass_again_only_after_a_day(spark, mid_dir):
     records = stream_records(deliveries).drop("received_at")
     passing = spark.createDataFrame(expected, "batch_id long, position int")
     assert rows_of(found) == rows_of(records.join(passing, ["batch_id", "position"]).select(found.columns))
+
+
+def remembered(spark, checkpoint) -> list[dict[tuple, tuple]]:
+    """The memory by key after each of the micro-batches whose memory is still stored."""
+    folders = sorted(name for name in os.listdir(f"{checkpoint}/memory") if name.startswith("batch="))
+    rows = [spark.read.parquet(f"{checkpoint}/memory/{name}").where("memory is not null").drop("output").collect() for name in folders]
+    return [{tuple(r)[:-1]: tuple(r.memory) for r in batch} for batch in rows]
+
+
+def test_records_are_forgotten_after_a_day(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for i, day in enumerate([0, 0.5, 3, 3.5]):
+        row = made_up_delivery(i, day, "mongo", "Open", i)
+        spark.createDataFrame([row], S.STREAM_BATCH_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        run_unique_deliveries(read_deliveries(spark, f"{scratch}/in", "*"), f"{scratch}/out", f"{scratch}/checkpoint")
+    assert [sorted(k for (k,) in batch) for batch in remembered(spark, f"{scratch}/checkpoint")][-1] == ["=mongoOpen2", "=mongoOpen3"]
