@@ -158,3 +158,15 @@ def test_records_are_forgotten_after_a_day(spark, scratch):
         spark.createDataFrame([row], S.STREAM_BATCH_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{i}")
         run_unique_deliveries(read_deliveries(spark, f"{scratch}/in", "*"), f"{scratch}/out", f"{scratch}/checkpoint")
     assert [sorted(k for (k,) in batch) for batch in remembered(spark, f"{scratch}/checkpoint")][-1] == ["=mongoOpen2", "=mongoOpen3"]
+
+
+def test_only_the_newest_memory_of_a_run_is_kept(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    for i in range(4):
+        row = made_up_delivery(i, i, "mongo", "Open", i)
+        spark.createDataFrame([row], S.STREAM_BATCH_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+    stream = read_deliveries(spark, f"{scratch}/in", "*", 1)
+    run_reminder_timers(Warehouse(spark, scratch), stream, spark.createDataFrame([], S.INTERVALS_SCHEMA), f"{scratch}/checkpoint")
+    kept = remembered(spark, f"{scratch}/checkpoint")
+    assert [len(batch) for batch in kept] == [1, 1]
+    assert list(kept[-1]) == [("t", "C", "K", "e")]
