@@ -110,6 +110,20 @@ def test_clients_are_stored_apart(spark, scratch):
     assert found == {**{i: (1, 0) for i in ids}, "K": (2, 0), "new": (0, 1)}
 
 
+def test_a_group_of_clients_is_written_by_one_task(spark, scratch):
+    rows = events(spark, [{"event_timestamp": "2025-03-01 00:00:00", "client_id": f"K{i}"} for i in range(60)])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        files = CD.separate_by_client(rows, f"{scratch}/events").inputFiles()
+    finally:
+        spark.conf.set(setting, before)
+    places = {(f.split(f"{CD.GROUP}=")[1][:2], f.split("/part-")[1][:5]) for f in files}
+    assert len({task for _, task in places}) > 1
+    assert len(places) == len({group for group, _ in places}) < len(files) == 60
+
+
 def test_erasure_takes_every_mention(spark, scratch):
     hidden = base64.b64encode(b"\xff client-7 \xfe").decode()
     texts = ["CLIENT-7", " client-7x", '{"id": "Client-7"', hidden, "CLIENT-70", "CLIENT-", "", None, None]
