@@ -36,6 +36,16 @@ def texts(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+def frugal(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``run``, after which the Python process gives unused memory back: it stays alive for later tasks."""
+
+    def then(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return then
+
+
 def add_columns(
     df: DataFrame,
     text: str,
@@ -64,7 +74,7 @@ def add_columns(
                     [*(piece.column(n) for n in names), *made], names=[*names, *(f.name for f in fields)]
                 )
 
-    return df.mapInArrow(run, T.StructType([*kept, *fields]))
+    return df.mapInArrow(frugal(run), T.StructType([*kept, *fields]))
 
 
 def arrow_type(kind: T.DataType) -> pa.DataType:

@@ -14,6 +14,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docketflow.llm.batches import add_columns, slices, word_starts
+from docketflow.llm.batches import add_columns, frugal, slices, word_starts
 from docketflow.session import written
 
 #: Stands between words while a text is split.  Texts that hold it are encoded as a whole.
@@ -31,6 +32,8 @@ SPACE = r"\pZ\x09-\x0d\x1c-\x1f\x{85}"
 PUNCTUATION = r"!-/:-@\[-`{-~"
 #: Bytes of the longest word in the table.  A text with a longer one is encoded as a whole.
 LONGEST_WORD = 256
+#: Words, or whole texts, that the tokenizer gets at once.
+TOGETHER = 1000
 #: Words in the table, at most.
 COMMON_WORDS = 1 << 18
 
@@ -38,11 +41,13 @@ COMMON_WORDS = 1 << 18
 class Encoder:
     """The tokenizer, and the split of texts into words."""
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, special: list[str] | None = None) -> None:
         self.definition = tokenizer_json
+        # Read here once: the parsed definition takes many times its size, in every task that parses it.
+        self.special = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])] if special is None else special
 
     def __reduce__(self):
-        return type(self), (self.definition,)
+        return type(self), (self.definition, self.special)
 
     @cached_property
     def tokenizer(self):
@@ -54,12 +59,10 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def special(self) -> list[str]:
-        return [t["content"] for t in json.loads(self.definition).get("added_tokens", [])]
-
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [code.ids for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """The ids of each text.  The tokenizer's own results take far more memory than ids, so few are held at once."""
+        parts = (texts[i : i + TOGETHER] for i in range(0, len(texts), TOGETHER))
+        return [code.ids for part in parts for code in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
         """The words of all texts in a row, where each text's words start and
@@ -83,18 +86,11 @@ class Encoder:
         return words, bounds, whole
 
 
-class Lexicon:
-    """The common words and their ids, as every task holds them."""
+class Lexicon(NamedTuple):
+    """The common words and their ids, as every task holds them: as columns, which take a fraction of a dictionary's memory."""
 
-    def __init__(self, words: pa.Array, ids: pa.ListArray) -> None:
-        self.words, self.ids = words, ids
-
-    def __reduce__(self):
-        return type(self), (self.words, self.ids)
-
-    @cached_property
-    def number(self) -> dict[str, int]:
-        return {word: i for i, word in enumerate(self.words.to_pylist())}
+    words: pa.Array
+    ids: pa.ListArray
 
 
 def word_counts(docs: DataFrame, encoder: Encoder, text: str) -> DataFrame:
@@ -109,7 +105,7 @@ def word_counts(docs: DataFrame, encoder: Encoder, text: str) -> DataFrame:
                 table = pa.RecordBatch.from_arrays([words.dictionary, pa.array(uses, pa.int64())], names=["word", "uses"])
                 yield table.filter(pa.array(uses > 0))
 
-    counted = docs.select(text).mapInArrow(count, "word string, uses long")
+    counted = docs.select(text).mapInArrow(frugal(count), "word string, uses long")
     return written(counted.groupBy("word").agg(F.sum("uses").alias("uses")), "words")
 
 
@@ -133,7 +129,7 @@ def word_table(words: DataFrame, encoder: Encoder) -> Lexicon:
             ids = pa.array(encoder.encode(batch.column("word").to_pylist()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("word"), ids], names=["word", "ids"])
 
-    found = words.select("word").mapInArrow(encode, "word string, ids array<int>").toArrow()
+    found = words.select("word").mapInArrow(frugal(encode), "word string, ids array<int>").toArrow()
     column = lambda name, kind: pa.concat_arrays([pa.array([], kind), *(c.cast(kind) for c in found.column(name).chunks)])
     return Lexicon(column("word", pa.string()), column("ids", pa.list_(pa.int32())))
 
@@ -155,11 +151,10 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", most: int =
         def ids(piece: pa.RecordBatch):
             texts = piece.column(text)
             words, bounds, whole = encoder.split(texts)
-            listed = words.dictionary.to_pylist()
-            at = np.array([lexicon.number.get(w, -1) for w in listed], np.int64)
+            at = pc.fill_null(pc.index_in(words.dictionary, lexicon.words), -1).to_numpy().astype(np.int64)
             other = np.flatnonzero(at < 0)
             at[other] = len(lexicon.ids) + np.arange(len(other))
-            new = pa.array(encoder.encode([listed[i] for i in other]), lexicon.ids.type)
+            new = pa.array(encoder.encode(words.dictionary.take(pa.array(other)).to_pylist()), lexicon.ids.type)
             known = pa.concat_arrays([lexicon.ids, new]).take(pa.array(at))
             joined = known.take(words.indices)
             flat, ends = joined.flatten().to_numpy(), joined.offsets.to_numpy()[bounds]
@@ -198,11 +193,10 @@ def decode(rows: DataFrame, tokenizer_json: str, ids: str = "ids") -> DataFrame:
     """``rows`` with ``decoded``, the text of their ids: each id is joined to its
     piece.  Null and empty lists give empty text, unknown ids nothing, and broken
     UTF-8 the replacement character.  A column named ``decoded`` is replaced."""
+    table = pa.array([*pieces(tokenizer_json), b""], pa.binary())
+    unknown = len(table) - 1
 
     def build():
-        table = pa.array([*pieces(tokenizer_json), b""], pa.binary())
-        unknown = len(table) - 1
-
         def join(piece: pa.RecordBatch):
             lists = piece.column(ids)
             flat = pc.fill_null(lists.flatten(), unknown).to_numpy()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -101,3 +102,17 @@ def test_odd_rows(spark):
     assert packing.pack(no_documents(spark), definition).count() == 0
     assert bpe.encode(odd_documents(spark), definition).count() == 10
     assert bpe.encode(no_documents(spark), definition).count() == 0
+
+
+def test_the_tokenizer_gets_few_words_at_once():
+    sizes = []
+
+    class Counting:
+        def encode_batch_fast(self, texts, add_special_tokens):
+            sizes.append(len(texts))
+            return [SimpleNamespace(ids=[len(text)]) for text in texts]
+
+    encoder = bpe.Encoder('{"added_tokens": []}')
+    encoder.tokenizer = Counting()
+    assert encoder.encode(["a" * (i % 7) for i in range(2500)]) == [[i % 7] for i in range(2500)]
+    assert max(sizes) <= 1000
