@@ -71,21 +71,21 @@ def _per_source(source: Column, mappings: Mapping[str, PayloadMapping], build) -
 def map_payload_columns(
     df: DataFrame,
     source_col: str,
-    text_col: str,
+    payload: Column,
     mappings: Mapping[str, PayloadMapping] = DEFAULT_MAPPINGS,
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Add the eleven canonical columns and a ``reason`` to ``df``.
 
-    ``source_col`` holds the source system as received and ``text_col`` the
-    payload text.  ``reason`` is null for rows that map; canonical columns of
+    ``source_col`` holds the source system as received and ``payload`` is the
+    parsed payload.  ``reason`` is null for rows that map; canonical columns of
     failing rows are undefined.  Columns named in ``keep`` are carried along.
     """
     carried = list(dict.fromkeys([*keep]))
     parsed = df.select(
         *carried,
         source_name(F.col(source_col)).alias("_source"),
-        P.parse(F.col(text_col)).alias("_v"),
+        payload.alias("_v"),
     )
     v = F.col("_v")
     src = F.col("_source")
@@ -172,7 +172,7 @@ def _mapped(landing: DataFrame, mappings: Mapping[str, PayloadMapping]) -> DataF
     return map_payload_columns(
         renamed,
         "_landed_source",
-        "_landed_event",
+        P.parse(F.col("_landed_event")),
         mappings,
         keep=["_landed_source", "_landed_time", "_landed_event"],
     )

@@ -179,7 +179,7 @@ def map_letters(letters: DataFrame, mappings: Mapping[str, N.PayloadMapping] = N
     mapped = N.map_payload_columns(
         staged,
         "_payload_source",
-        "text",
+        P.parse(F.col("text")),
         mappings,
         keep=[*kept, "decode_reason"],
     )

@@ -151,6 +151,13 @@ def remembered(spark, checkpoint) -> list[dict[tuple, tuple]]:
     return [{tuple(r)[:-1]: tuple(r.memory) for r in batch} for batch in rows]
 
 
+def test_each_payload_is_parsed_once(deliveries):
+    plan = streamed_events(deliveries)._jdf.queryExecution().optimizedPlan().toString()
+    steps = [line for line in plan.splitlines() if "parseJson" in line]
+    assert len(steps) == 1
+    assert "schemaOfVariant(_v" not in plan  # naming the types of all fields takes longer than parsing them
+
+
 def test_records_are_forgotten_after_a_day(spark, scratch):
     os.makedirs(f"{scratch}/in")
     for i, day in enumerate([0, 0.5, 3, 3.5]):
