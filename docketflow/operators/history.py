assignment_periods: find periods by day, then join them across days

Symptom: The query shuffled over ten times as much data as it read: 343 MB written and 379 MB read for 29 MB of case events.
Evidence: Its plan scanned and grouped the history three times, and two joins sent every event time through the network again just to count a period's rows.
Fix: Group the history once, reduce each day to one row per stretch under one attorney, carry the row counts along, and let only a day's first and last stretch meet the case's other days.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 813 -> 362 s, shuffle 3.81 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.29 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2785 -> 1220 s, shuffle 23.71 -> 9.45 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 1.74 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 772 -> 671 MB; with hot keys, at 1 GB of input CPU 697 -> 376 s, shuffle 3.96 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.29 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -54,6 +54,20 @@ def status_at_send(attempts: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def _stretches(rows: DataFrame, part: str) -> DataFrame:
+    """The rows of each part of a case at which ``_starts`` holds, ``events``
+    summed up to the next of them; ``_closes`` marks the last one of its part."""
+    along = Window.partitionBy(*CASE, part).orderBy("event_timestamp")
+    whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = rows.withColumn("_before", F.sum("events").over(along) - F.col("events")).withColumn("_total", F.sum("events").over(whole))
+    until = counted.where("_starts").withColumn("_until", F.lead("_before").over(along))
+    return until.select(
+        *[c for c in rows.columns if c not in ("events", "_starts")],
+        (F.coalesce("_until", "_total") - F.col("_before")).alias("events"),
+        F.col("_until").isNull().alias("_closes"),
+    )
+
+
 def assignment_periods(events: DataFrame) -> DataFrame:
     """Who was in charge of each case, as consecutive periods.
 
@@ -62,31 +76,37 @@ def assignment_periods(events: DataFrame) -> DataFrame:
     ``events`` counts the rows of a period; the last one of a case is open.
     """
     attorney = F.btrim(F.lower("attorney_email"), F.lit(" "))
-    order = F.struct(winner().alias("row"), attorney.alias("attorney"))
-    moments = events.groupBy(*CASE, "event_timestamp").agg(F.max(order)["attorney"].alias("attorney"), F.count("*").alias("rows"))
-    known = neighbour_times(moments, CASE, "event_timestamp", carry=["attorney"])
-    changes = known.where(F.col("prev_time").isNull() | (F.col("attorney") != F.col("prev_attorney")))
-    periods = neighbour_times(changes.select(*CASE, "event_timestamp", "attorney"), CASE, "event_timestamp")
-    # Rows up to each change, from daily sums: a period has those up to its end less those up to its start.
-    daily = moments.groupBy(*CASE, F.date_trunc("day", "event_timestamp").alias("_day")).agg(F.sum("rows").alias("_rows"))
-    so_far = F.sum("_rows").over(Window.partitionBy(*CASE).orderBy("_day")) - F.col("_rows")
-    total = F.sum("_rows").over(Window.partitionBy(*CASE))
-    daily = daily.select(*CASE, "_day", so_far.alias("_earlier"), total.alias("_total"))
-    within = Window.partitionBy(*CASE, "_day").orderBy("event_timestamp")
-    placed = (
+    # Rows that compete share their time, so the order does without it.
+    order = F.struct(winner().dropFields("event_timestamp").alias("row"), attorney.alias("attorney"))
+    moments = (
+        events.dropna(subset=[*CASE, "event_timestamp"])
+        .groupBy(*CASE, "event_timestamp")
+        .agg(F.max(order)["attorney"].alias("attorney"), F.count("*").alias("events"))
+    )
+    # First inside each day, which leaves one row per stretch under one attorney.
+    daily = Window.partitionBy(*CASE, "_day").orderBy("event_timestamp")
+    days = (
         moments.withColumn("_day", F.date_trunc("day", "event_timestamp"))
-        .withColumn("_today", F.sum("rows").over(within) - F.col("rows"))
-        .join(daily, [*CASE, "_day"])
-        .select(*CASE, "event_timestamp", (F.col("_earlier") + F.col("_today")).alias("_before"), "_total")
+        .withColumn("_opens", F.lag("event_timestamp").over(daily).isNull())
+        .withColumn("_starts", F.col("_opens") | (F.col("attorney") != F.lag("attorney").over(daily)))
+        .withColumn("_latest", F.last("attorney").over(daily.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    )
+    # Only the first and last stretch of a day can go on in another one, so only they meet across the days.
+    edge = F.col("_opens") | F.col("_closes")
+    across = Window.partitionBy(*CASE, "_inside").orderBy("event_timestamp")
+    first = F.lag("event_timestamp").over(across).isNull()
+    stretches = (
+        _stretches(days, "_day")
+        .withColumn("_inside", F.when(~edge, F.col("_day")))
+        .withColumn("_starts", ~F.col("_opens") | first | (F.col("attorney") != F.lag("_latest").over(across)))
     )
-    starts = periods.join(placed, [*CASE, "event_timestamp"])
-    ends = placed.select(*CASE, F.col("event_timestamp").alias("next_time"), F.col("_before").alias("_until"))
-    return starts.join(ends, [*CASE, "next_time"], "left").select(
+    periods = _stretches(stretches.drop("_day", "_closes"), "_inside").select(*CASE, "attorney", "event_timestamp", "events")
+    return neighbour_times(periods, CASE, "event_timestamp").select(
         *CASE,
         "attorney",
         F.col("event_timestamp").alias("assigned_from"),
         F.col("next_time").alias("assigned_until"),
-        (F.coalesce("_until", "_total") - F.col("_before")).alias("events"),
+        "events",
     )
 
 

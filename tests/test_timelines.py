@@ -9,9 +9,9 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from docketflow import schema as S
-from docketflow.operators.history import status_at_send
+from docketflow.operators.history import assignment_periods, status_at_send
 from docketflow.operators.timeline import case_activity_gaps, case_status_transitions, neighbour_times, reminder_replay
-from tests.util import at, events, intervals, ledger
+from tests.util import at, events, intervals, ledger, plan_of
 
 
 def test_neighbour_times_match_a_sorted_scan_with_a_hot_key(spark):
@@ -206,3 +206,45 @@ def test_a_busy_day_is_not_paired_with_its_attempts(spark):
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
     wrong = found.where(~F.col("status").eqNullSafe(F.when(F.col("attempt_id") >= 0, F.col("attempt_id").cast("string"))))
     assert (found.count(), wrong.count()) == (count + 1, 0)
+
+
+def test_periods_match_a_sorted_scan(spark):
+    rng = random.Random(11)
+    start = at("2025-01-01 00:00:00")
+    emails = ["a@example.com", " A@example.com ", "b@example.com", "c@example.com", None]
+    rows = [
+        {
+            "case_id": rng.choice(["CASE-1", "CASE-2", "CASE-3", None]),
+            "attorney_email": rng.choice(emails),
+            "event_timestamp": start + timedelta(hours=rng.choice([3, 24, 200]) * rng.randrange(60)),
+            "version": n,
+        }
+        for n in range(400)
+    ]
+    rows += rows[:50] + [{"case_id": "CASE-1", "event_timestamp": None}]
+    expected = []
+    for case in ("CASE-1", "CASE-2", "CASE-3"):
+        before = None
+        of_case = [r for r in rows if r["case_id"] == case and r["event_timestamp"]]
+        for time in sorted({r["event_timestamp"] for r in of_case}):
+            same = [r for r in of_case if r["event_timestamp"] == time]
+            email = max(same, key=lambda r: r["version"])["attorney_email"]
+            attorney = email and email.lower().strip(" ")
+            # A moment without an address neither starts nor ends a period.
+            if time == min(r["event_timestamp"] for r in of_case) or (attorney and before and attorney != before):
+                if expected and expected[-1][0] == case:
+                    expected[-1][3] = time.timestamp()
+                expected.append([case, attorney, time.timestamp(), None, 0])
+            expected[-1][4] += len(same)
+            before = attorney
+    got = assignment_periods(events(spark, rows)).select(
+        "case_id", "attorney", F.unix_seconds("assigned_from"), F.unix_seconds("assigned_until"), "events"
+    )
+    assert sorted(map(list, got.collect()), key=lambda r: (r[0], r[2])) == expected
+
+
+def test_periods_read_and_group_the_history_once(spark):
+    plan = plan_of(assignment_periods(events(spark, [{"event_timestamp": "2025-01-01 10:00:00"}])))
+    assert plan.count("Scan ExistingRDD") == 1
+    # Event times, days, cases, and two for the neighbours of the periods.
+    assert plan.count("Exchange hashpartitioning") == 5

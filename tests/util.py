@@ -56,3 +56,8 @@ def landing(spark: SparkSession, rows: list[tuple[str, str, str]]) -> DataFrame:
 
 def seconds(df: DataFrame, column: str) -> list[int]:
     return [r[0] for r in df.select(F.unix_seconds(column)).collect()]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan before it runs, with every scan and exchange."""
+    return df._jdf.queryExecution().executedPlan().toString()
