reminder_responses: look up next events and purchases without joins

Symptom: The query wrote 237 MB and read 245 MB of shuffle data for about 30 MB of input.
Evidence: Each lookup sent every event time through the network for its hour, again to fetch what follows the hour, and once more to join the answers to the reminders, though few of those times belong to a reminder.
Fix: Reminders now travel with the event times of their day, and each day with a reminder gets the first point that comes after it, so the answer is found in place and nothing is joined back. Purchases, the smaller table, are looked up first.
Effect: at 1 GB of input CPU 638 -> 379 s, shuffle 2.60 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 336 MB; at 6 GB of input CPU 1959 -> 1125 s, shuffle 16.02 -> 7.11 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 1.87 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 436 MB; with hot keys, at 1 GB of input CPU 614 -> 459 s, shuffle 2.60 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.30 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 336 MB.

@@ -66,30 +66,34 @@ def next_times(asked: DataFrame, points: DataFrame, keys: list[str], at: str, ti
     """``asked`` with ``name``: the first ``time`` among ``points`` with the
     same keys that is later than ``at``, or null.
 
-    Times meet inside hours; the hours of a key then tell what comes after each.
+    Times meet inside days.  A day with questions also gets the first point
+    that comes after it.
     """
-    hour = F.date_trunc("hour", "_time").alias("_hour")
-    moments = (
-        points.where(F.col(time).isNotNull()).select(*keys, F.col(time).alias("_time"), F.col(time).alias("_point"))
-        .unionByName(asked.select(*keys, F.col(at).alias("_time")), allowMissingColumns=True)
-        .groupBy(*keys, "_time").agg(F.max("_point").alias("_point"))
-        .select("*", hour)
+    day = utc_date(F.timestamp_micros("_at")).alias("_day")
+    times = points.select(*keys, F.unix_micros(time).alias("_at")).dropna()
+    rest = [c for c in asked.columns if c not in keys]
+    questions = asked.select(*keys, F.unix_micros(at).alias("_at"), F.struct(*rest).alias("_asked"))
+    point = F.when(F.col("_asked").isNull(), F.col("_at"))
+    days = (
+        times.unionByName(questions, allowMissingColumns=True)
+        .groupBy(*keys, day)
+        .agg(F.min(point).alias("_first"), F.count("_asked").alias("_questions"))
     )
-    later = Window.partitionBy(*keys, "_hour").orderBy(F.desc("_time")).rowsBetween(Window.unboundedPreceding, -1)
-    hours = moments.groupBy(*keys, "_hour").agg(F.min("_point").alias("_first"))
-    following = Window.partitionBy(*keys).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
-    after = hours.select(*keys, "_hour", F.min("_first").over(following).alias("_after"))
-    found = (
-        moments.withColumn("_soon", F.min("_point").over(later))
-        .join(after, [*keys, "_hour"])
-        .select(*keys, F.col("_time").alias(at), F.coalesce("_soon", "_after").alias(name))
+    following = Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    after = days.withColumn("_at", F.min("_first").over(following)).where("_questions > 0 and _day is not null and _at is not null")
+    moments = times.distinct().unionByName(questions, allowMissingColumns=True).select("*", day)
+    later = Window.partitionBy(*keys, "_day").orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        moments.unionByName(after.select(*keys, "_at", "_day"), allowMissingColumns=True)
+        .withColumn("_next", F.min(point).over(later))
+        .where("_asked is not null")
+        .select(*keys, "_asked.*", F.timestamp_micros("_next").alias(name))
     )
-    return asked.join(found, [*keys, at], "left")
 
 
 def reminder_responses(attempts: DataFrame, events: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each delivered reminder with the case's next event and the client's next purchase."""
     sent = attempts.where("ok").groupBy(*S.REMINDER_KEY).agg(F.min("attempted_at").alias("sent_at"))
-    answered = next_times(sent, events, CASE, "sent_at", "event_timestamp", "next_event_at")
-    bought = next_times(answered, purchases, ["client_id"], "sent_at", "purchased_at", "next_purchase_at")
-    return bought.select(*S.REMINDER_KEY, "sent_at", "next_event_at", "next_purchase_at")
+    bought = next_times(sent, purchases, ["client_id"], "sent_at", "purchased_at", "next_purchase_at")
+    answered = next_times(bought, events, CASE, "sent_at", "event_timestamp", "next_event_at")
+    return answered.select(*S.REMINDER_KEY, "sent_at", "next_event_at", "next_purchase_at")

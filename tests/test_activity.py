@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from docketflow.operators.activity import active_cases, daily_summaries, merge_summaries, reminder_responses
+from docketflow.operators.activity import active_cases, daily_summaries, merge_summaries, next_times, reminder_responses
 from docketflow.sources.tables import Tables
 from docketflow.streaming.latest import read_event_stream
 from docketflow.streaming.sessions import WHOLE_EVERY, add_events, read_bursts, run_activity_sessions
-from tests.util import at, events
+from tests.util import at, events, plan_of
 
 
 def test_periods_from_daily_summaries_match_exact_counts(spark, mid_dir):
@@ -67,3 +68,34 @@ def test_what_follows_a_reminder_comes_strictly_later(spark):
         *(F.date_format(c, "dd HH:mm:ss.SSSSSS").alias(c) for c in ("sent_at", "next_event_at", "next_purchase_at"))
     )
     assert [tuple(r) for r in row.collect()] == [("01 10:05:00.000000", "03 08:00:00.000000", "01 10:05:00.000001")]
+
+
+def test_next_times_match_a_search_through_all_points(spark):
+    rng = random.Random(5)
+    start = at("2025-01-01 00:00:00")
+    some_time = lambda: rng.choice([None, start + timedelta(hours=rng.choice([1, 30, 400]) * rng.randrange(20))])
+    some_key = lambda: (rng.choice(["CASE-1", "CASE-2", None]), rng.choice(["CLIENT-1", None]))
+    asked = [(*some_key(), some_time(), n) for n in range(150)]
+    points = [(*some_key(), some_time()) for _ in range(60)]
+    keys = "case_id string, client_id string"
+    questions = spark.createDataFrame(asked + asked[:20], f"{keys}, sent_at timestamp, n int")
+    found = next_times(questions, spark.createDataFrame(points + points, f"{keys}, seen_at timestamp"), ["case_id", "client_id"], "sent_at", "seen_at", "next_at")
+    assert found.columns == [*questions.columns, "next_at"]
+
+    def answer(case, client, time, n):
+        if None in (case, client, time):
+            return n, None
+        later = [p for c, k, p in points if (c, k) == (case, client) and p and p > time]
+        return n, min(later).timestamp() if later else None
+
+    got = [tuple(r) for r in found.select("n", F.unix_seconds("next_at")).collect()]
+    assert sorted(got, key=str) == sorted((answer(*a) for a in asked + asked[:20]), key=str)
+
+
+def test_next_times_need_no_join(spark):
+    asked = spark.createDataFrame([("CLIENT-1", at("2025-01-01 10:00:00"))], "client_id string, sent_at timestamp")
+    bought = spark.createDataFrame([("CLIENT-1", at("2025-01-02 10:00:00"))], "client_id string, purchased_at timestamp")
+    plan = plan_of(next_times(asked, bought, ["client_id"], "sent_at", "purchased_at", "next_at"))
+    assert "Join" not in plan
+    # Distinct points, days, clients, and the moments of each day.
+    assert plan.count("Exchange hashpartitioning") == 4
