@@ -41,20 +41,24 @@ def follow_up_audit(
     the ledger holds them and ``missing`` if not.
     """
     now = F.timestamp_micros(F.lit(micros_of(as_of)))
-    points = neighbour_times(events.select(*S.REMINDER_KEY).distinct(), S.BUSINESS_KEY, "event_timestamp")
+    delivered = attempts.where(F.col("ok") & (F.col("attempted_at") <= now)).select(*S.REMINDER_KEY, "attempted_at")
+    # A ledger row is a send of unknown time.  Sends with a null in their key match no event.
+    sends = delivered.unionByName(ledger.select(*S.REMINDER_KEY), allowMissingColumns=True).dropna(subset=S.REMINDER_KEY)
+    # Events and sends have the same key, so one aggregation finds the distinct event times and their sends.
+    points = (
+        events.select(*S.REMINDER_KEY, F.lit(True).alias("_happened"))
+        .unionByName(sends.withColumn("_known", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*S.REMINDER_KEY)
+        .agg(F.min("attempted_at").alias("sent_at"), F.max("_known").alias("_known"), F.max("_happened").alias("_happened"))
+        .where("_happened")
+    )
+    timed = neighbour_times(points.drop("_happened"), S.BUSINESS_KEY, "event_timestamp")
     delay = F.greatest(F.col("interval_minutes"), F.lit(0)).cast("long")
     expected = (
-        attach_intervals(points.select(*S.REMINDER_KEY, "next_time"), intervals)
+        attach_intervals(timed.drop("prev_time"), intervals)
         .withColumn("due_at", _after("event_timestamp", delay))
         .where((F.col("due_at") <= now) & (F.col("next_time").isNull() | (F.col("next_time") > F.col("due_at"))))
     )
-    delivered = attempts.where(F.col("ok") & (F.col("attempted_at") <= now)).select(*S.REMINDER_KEY, "attempted_at")
-    # A ledger row is a send of unknown time, so one aggregation and one join serve both tables.
-    sends = (
-        delivered.unionByName(ledger.select(*S.REMINDER_KEY), allowMissingColumns=True)
-        .groupBy(*S.REMINDER_KEY)
-        .agg(F.min("attempted_at").alias("sent_at"), F.lit(True).alias("_known"))
-    )
     sent = F.col("sent_at")
     outcome = (
         F.when(sent < F.col("due_at"), "early")
@@ -63,9 +67,7 @@ def follow_up_audit(
         .when(F.col("_known"), "recorded")
         .otherwise("missing")
     )
-    return expected.join(sends, S.REMINDER_KEY, "left").select(
-        *S.REMINDER_KEY, "due_at", "sent_at", outcome.alias("outcome")
-    )
+    return expected.select(*S.REMINDER_KEY, "due_at", "sent_at", outcome.alias("outcome"))
 
 
 def personal_data_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:

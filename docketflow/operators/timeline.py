@@ -50,12 +50,15 @@ def neighbour_times(
     carry = list(carry)
     width = int(slice_seconds) * 1_000_000
     micros = F.unix_micros(ts)
-    # A point's time and carried values travel as one struct; times are
-    # distinct per key, so the struct orders like the time.
-    row = F.struct(F.col(ts).alias("t"), *[F.col(c).alias(c) for c in carry]) if carry else F.col(ts)
-    sliced = points.withColumn("_slice", _cut(micros, width)).withColumn("_row", row)
+    sliced = points.withColumn("_slice", _cut(micros, width))
+    row = ts
+    if carry:
+        # A point's time and carried values travel as one struct; times are
+        # distinct per key, so the struct orders like the time.
+        row = "_row"
+        sliced = sliced.withColumn(row, F.struct(F.col(ts).alias("t"), *[F.col(c).alias(c) for c in carry]))
     inner = Window.partitionBy(*keys, "_slice").orderBy(ts)
-    local = sliced.withColumn("_prev", F.lag("_row").over(inner)).withColumn("_next", F.lead("_row").over(inner))
+    local = sliced.withColumn("_prev", F.lag(row).over(inner)).withColumn("_next", F.lead(row).over(inner))
     # Points with both neighbours in their own slice are done.  The others
     # (at most the first and last of each slice) find the missing neighbour
     # among themselves: ordered by time per key, the point before a slice's
@@ -67,8 +70,8 @@ def neighbour_times(
     across = Window.partitionBy(*keys, "_bucket").orderBy(ts)
     joined = bucketed.select(
         *points.columns,
-        F.coalesce(F.col("_prev"), F.lag("_row").over(across)).alias("_p"),
-        F.coalesce(F.col("_next"), F.lead("_row").over(across)).alias("_n"),
+        F.coalesce(F.col("_prev"), F.lag(row).over(across)).alias("_p"),
+        F.coalesce(F.col("_next"), F.lead(row).over(across)).alias("_n"),
     )
     if not carry:
         return joined.withColumnRenamed("_p", "prev_time").withColumnRenamed("_n", "next_time")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from docketflow import schema as S
 from docketflow.functions.messages import minutes_text
 from docketflow.operators import reminders as R
+from docketflow.operators.audit import follow_up_audit
 from docketflow.operators.state import dedup_versions, latest_state
-from tests.util import at, events, intervals, ledger, seconds
+from tests.util import at, events, intervals, ledger, plan_of, seconds
 
 
 def test_time_and_attributes_come_from_different_rows(spark):
@@ -172,3 +174,39 @@ def test_purchase_after_event_suppresses(spark):
     )
     rows = R.purchase_suppressions(ev).collect()
     assert [(r.type, r.client_id) for r in rows] == [("client call", "CLIENT-1")]
+
+
+def audit(spark, history, attempts=(), recorded=()):
+    """The audit at noon; ``attempts`` holds (case, event time, attempt time, whether it succeeded)."""
+    sent = [(n, "attorney actions", case, "CLIENT-1", "a@example.com", at(time), "a@example.com", at(tried), ok, None)
+            for n, (case, time, tried, ok) in enumerate(attempts)]
+    sent = spark.createDataFrame(sent, S.SEND_ATTEMPTS_SCHEMA)
+    return follow_up_audit(events(spark, history), intervals(spark), ledger(spark, list(recorded)), sent, at("2025-01-01 12:00:00"))
+
+
+def test_audit_tells_what_became_of_each_expected_reminder(spark):
+    time = "2025-01-01 08:00:00"
+    history = [{"event_timestamp": time, "case_id": case} for case in ("early", "in time", "late", "failed", "recorded", None)]
+    history += [{"event_timestamp": "2025-01-01 08:30:00", "case_id": "late"}, {"event_timestamp": "2025-01-01 11:30:00", "case_id": "not due"}]
+    attempts = [
+        ("early", time, "2025-01-01 08:59:59", True),
+        ("in time", time, "2025-01-01 09:05:00", True),
+        ("in time", time, "2025-01-01 09:06:00", True),
+        ("late", "2025-01-01 08:30:00", "2025-01-01 09:35:01", True),
+        ("failed", time, "2025-01-01 09:00:00", False),
+        ("failed", time, "2025-01-01 12:00:01", True),
+        ("no event", time, "2025-01-01 09:00:00", True),
+        (None, time, "2025-01-01 09:00:00", True),
+    ]
+    recorded = [{"event_timestamp": time, "case_id": case} for case in ("recorded", "early", "no event", None)]
+    rows = audit(spark, history + history, attempts + attempts, recorded + recorded).select("case_id", "outcome").collect()
+    # A key with a null matches no send.
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [("early", "early"), ("in time", "on_time"), ("late", "late"), ("failed", "missing"), ("recorded", "recorded"), (None, "missing")], key=str
+    )
+
+
+def test_audit_groups_events_and_sends_together(spark):
+    plan = plan_of(audit(spark, [{"event_timestamp": "2025-01-01 08:00:00"}]))
+    # Reminder keys with their sends, and two for the neighbouring times.
+    assert plan.count("Exchange hashpartitioning") == 3
